@@ -88,3 +88,58 @@ def norm(v):
 
 def norm_rows(rows) -> list[tuple]:
     return sorted((tuple(norm(x) for x in r) for r in rows), key=repr)
+
+
+def kind(v):
+    if v is None:
+        return "null"
+    if isinstance(v, bool):
+        return "boolean"
+    if isinstance(v, int):
+        return "bigint"
+    if isinstance(v, float):
+        return "double"
+    if isinstance(v, list):
+        return "array"
+    if isinstance(v, dict):
+        return "struct"
+    return "string"
+
+
+def inferred_fields(tables_dir: str) -> list[tuple]:
+    sp = specs(tables_dir)
+    acc = {}
+    for _, r in chosen(tables_dir).iterrows():
+        d = parse(r["body"])
+        if not isinstance(d, dict):
+            continue
+        arr = d.get(sp[r["dataset"]]["record_path"])
+        if not isinstance(arr, list):
+            continue
+        for rec in arr:
+            if not isinstance(rec, dict):
+                continue
+            for k, v in rec.items():
+                key = (r["run_id"], r["source"], r["dataset"], k)
+                e = acc.setdefault(key, {"present": 0, "nulls": 0, "kinds": set()})
+                e["present"] += 1
+                kd = kind(v)
+                if kd == "null":
+                    e["nulls"] += 1
+                else:
+                    e["kinds"].add(kd)
+    out = []
+    for key, e in acc.items():
+        ks = e["kinds"]
+        if not ks:
+            t = "null"
+        elif "string" in ks:
+            t = "string"
+        elif len(ks) == 1:
+            t = next(iter(ks))
+        elif ks == {"bigint", "double"}:
+            t = "double"
+        else:
+            t = "string"
+        out.append((*key, t, e["present"], e["nulls"]))
+    return out

@@ -94,3 +94,75 @@ def corrupt_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
                     F.when(F.col("parsed"), F.lit("bad_value")).otherwise(F.lit("unparsable")).alias("reason"),
                     F.when(F.col("parsed"), F.col("bad_fields"))
                     .otherwise(F.array().cast("array<string>")).alias("bad_fields")))
+
+
+def _kind_of(v):
+    """JSON kind of a VARIANT leaf as a reader inferring a schema would name it."""
+    k = F.schema_of_variant(v)
+    return (F.when(F.is_variant_null(v), "null")
+            .when(k == "BIGINT", "bigint")
+            .when(k.startswith("DECIMAL") & k.endswith(",0)"), "bigint")
+            .when(k.isin("DOUBLE", "FLOAT") | k.startswith("DECIMAL"), "double")
+            .when(k == "BOOLEAN", "boolean")
+            .when(k.startswith("ARRAY"), "array")
+            .when(k.startswith("OBJECT"), "struct")
+            .otherwise("string"))
+
+
+def inferred_fields(chosen: DataFrame, specs) -> DataFrame:
+    """(run_id, source, dataset, field, inferred_type, present, nulls) from every record key.
+
+    Records are parsed as maps so every key is seen; kinds are counted per
+    field in one keyed aggregation, then widened: integers and fractions
+    give double, any string or other conflict gives string.
+    """
+    records = explode_records(parse_envelopes(chosen, specs, records_as_maps=True)).filter(F.col("rec").isNotNull())
+    entries = records.select("run_id", "source", "dataset", F.explode("rec").alias("field", "v"))
+    kinds = entries.select("run_id", "source", "dataset", "field", _kind_of(F.col("v")).alias("kind"))
+    names = ["bigint", "double", "boolean", "array", "struct", "string"]
+    g = kinds.groupBy("run_id", "source", "dataset", "field").agg(
+        F.count("*").cast("bigint").alias("present"),
+        F.count_if(F.col("kind") == "null").cast("bigint").alias("nulls"),
+        *[F.count_if(F.col("kind") == n).alias(f"_{n}") for n in names])
+    has = {n: F.col(f"_{n}") > 0 for n in names}
+    n_kinds = sum(F.when(has[n], 1).otherwise(0) for n in names)
+    inferred = (F.when(n_kinds == 0, "null")
+                .when(has["string"], "string")
+                .when(n_kinds == 1, F.coalesce(*[F.when(has[n], F.lit(n)) for n in names]))
+                .when((n_kinds == 2) & has["bigint"] & has["double"], "double")
+                .otherwise("string"))
+    return g.select("run_id", "source", "dataset", "field", inferred.alias("inferred_type"), "present", "nulls")
+
+
+def infer_record_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The type a schema-inferring reader would give each top-level record field, per run."""
+    inp = Inputs(spark, tables_dir)
+    return inferred_fields(inp.chosen(), inp.specs)
+
+
+def drift(inferred: DataFrame) -> DataFrame:
+    """Fields added, removed or retyped since the previous run of each source and dataset.
+
+    The previous run comes from ``lag`` over the distinct runs of a series
+    (one row per run); field sets are then matched by a full outer join.
+    """
+    from pyspark.sql import Window
+    runs = inferred.select("source", "dataset", "run_id").distinct()
+    w = Window.partitionBy("source", "dataset").orderBy("run_id")
+    pairs = runs.withColumn("prev_run", F.lag("run_id").over(w)).filter(F.col("prev_run").isNotNull())
+    cur = inferred.join(pairs, ["source", "dataset", "run_id"]) \
+        .select("source", "dataset", "run_id", "field", F.col("inferred_type").alias("new_type"))
+    prev = (inferred.withColumnRenamed("run_id", "prev_run")
+            .join(pairs, ["source", "dataset", "prev_run"])
+            .select("source", "dataset", "run_id", "field", F.col("inferred_type").alias("old_type")))
+    both = cur.join(prev, ["source", "dataset", "run_id", "field"], "full_outer")
+    change = (F.when(F.col("old_type").isNull(), "added").when(F.col("new_type").isNull(), "removed")
+              .when(F.col("old_type") != F.col("new_type"), "type_changed"))
+    return (both.withColumn("change", change).filter(F.col("change").isNotNull())
+            .select("run_id", "source", "dataset", "field", "change", "old_type", "new_type"))
+
+
+def schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Record fields whose inferred type changed, appeared or disappeared since the previous run."""
+    inp = Inputs(spark, tables_dir)
+    return drift(inferred_fields(inp.chosen(), inp.specs))
