@@ -85,3 +85,9 @@ def html_escape(text: Column) -> Column:
 def safe_rate(num: Column, den: Column) -> Column:
     """num / den as double, NULL when den is 0 or NULL."""
     return F.try_divide(num.cast("double"), den.cast("double"))
+
+
+def utc_midnight(day: Column) -> Column:
+    """The instant 00:00 UTC of a date, whatever the session time zone."""
+    return F.make_timestamp(F.year(day), F.month(day), F.dayofmonth(day), F.lit(0), F.lit(0), F.lit(0),
+                            F.lit("UTC"))

@@ -87,7 +87,8 @@ def _selected(checks: list[CheckSpec], specs: list[DatasetSpec], kinds=None, ena
 
 
 def _meta(c: CheckSpec) -> list[Column]:
-    return [F.lit(c.spec_id).cast("bigint").alias("spec_id"), F.lit(c.dataset).alias("check_dataset"),
+    return [F.lit(c.spec_id).cast("bigint").alias("spec_id"), F.lit(c.kind).alias("kind"),
+            F.lit(c.dataset).alias("check_dataset"),
             F.lit(c.check_name).alias("check_name"), F.lit(c.column_name).cast("string").alias("column_name"),
             F.lit(float(c.max_rate)).alias("threshold")]
 
@@ -152,7 +153,7 @@ def run_checks(wide: DataFrame, run_grid: DataFrame, specs: list[DatasetSpec],
     return (long.withColumn("failed_rows", failed.cast("bigint"))
             .withColumn("observed", observed)
             .withColumn("passed", F.col("observed").isNull() | (F.col("observed") <= F.col("threshold")))
-            .select(*RESULT_COLUMNS, "spec_id"))
+            .select(*RESULT_COLUMNS, "spec_id", "kind"))
 
 
 def failing_record_ids(wide: DataFrame, specs: list[DatasetSpec], checks: list[CheckSpec]) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.functions.values import utc_midnight
 from tidewater.sources.responses import PAGE_KEY
 
 # The fetch log as SQL over a view named api_responses: one outcome per page.
@@ -98,7 +99,7 @@ def ingest_manifest(responses: DataFrame) -> DataFrame:
         F.count_if(~F.col("ok")).cast("bigint").alias("pages_missing"),
         F.max("fin").alias("finished_at"))
     late = F.when(F.col("finished_at").isNotNull(),
-                  F.to_date(F.col("finished_at")) > F.to_date(F.col("run_id")))
+                  F.col("finished_at") >= utc_midnight(F.date_add(F.to_date(F.col("run_id")), 1)))
     return g.withColumn("late", late)
 
 

@@ -32,7 +32,7 @@ def _by_dataset(specs: list[DatasetSpec], value) -> Column:
 
 
 def label_row_counts(counts: DataFrame, specs: list[DatasetSpec], lookback: int = 7,
-                     min_history: int = 3, tolerance_pct: int = 20) -> DataFrame:
+                     min_history: int = 3, tolerance_pct: int = 20, keep: tuple[str, ...] = ()) -> DataFrame:
     """Label each count 'low', 'high', 'ok' or 'no_baseline'.
 
     Fixed bounds from the dataset spec apply first.  Otherwise ``s`` and ``k``
@@ -60,4 +60,5 @@ def label_row_counts(counts: DataFrame, specs: list[DatasetSpec], lookback: int
             .withColumn("baseline_sum", F.sum("row_count").over(w).cast("bigint"))
             .withColumn("label", label)
             .withColumn("passed", F.col("label").isin("ok", "no_baseline"))
-            .select("run_id", "source", "dataset", "row_count", "baseline_runs", "baseline_sum", "label", "passed"))
+            .select("run_id", "source", "dataset", "row_count", "baseline_runs", "baseline_sum", "label", "passed",
+                    *keep))

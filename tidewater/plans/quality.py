@@ -21,27 +21,27 @@ def suite_results(inp: Inputs, kinds=None, enabled_only: bool = True) -> DataFra
 
 def expectation_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every enabled declared check for every run and source, from one scan of bronze."""
-    return suite_results(Inputs(spark, tables_dir)).drop("spec_id")
+    return suite_results(Inputs(spark, tables_dir)).select(*C.RESULT_COLUMNS)
 
 
 def check_missing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Missing-value checks (NULL, blank after trimming, NaN), enabled or not."""
-    return suite_results(Inputs(spark, tables_dir), ["missing"], False).drop("spec_id")
+    return suite_results(Inputs(spark, tables_dir), ["missing"], False).select(*C.RESULT_COLUMNS)
 
 
 def check_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Inclusive-bound checks on numeric columns, enabled or not."""
-    return suite_results(Inputs(spark, tables_dir), ["range"], False).drop("spec_id")
+    return suite_results(Inputs(spark, tables_dir), ["range"], False).select(*C.RESULT_COLUMNS)
 
 
 def check_format(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Full-match pattern checks (email by default), enabled or not."""
-    return suite_results(Inputs(spark, tables_dir), ["format"], False).drop("spec_id")
+    return suite_results(Inputs(spark, tables_dir), ["format"], False).select(*C.RESULT_COLUMNS)
 
 
 def check_in_set(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Allowed-value checks, such as known categories, enabled or not."""
-    return suite_results(Inputs(spark, tables_dir), ["in_set"], False).drop("spec_id")
+    return suite_results(Inputs(spark, tables_dir), ["in_set"], False).select(*C.RESULT_COLUMNS)
 
 
 def labelled_row_counts(inp: Inputs) -> DataFrame:
