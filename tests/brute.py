@@ -143,3 +143,368 @@ def inferred_fields(tables_dir: str) -> list[tuple]:
             t = "string"
         out.append((*key, t, e["present"], e["nulls"]))
     return out
+
+
+# ---- checks, profiles and silver, row at a time ---------------------------------
+
+TRIM = " \t\r\n"
+
+
+def is_missing(v, dtype):
+    if v is None:
+        return True
+    if dtype == "string":
+        return v.strip(TRIM) == ""
+    if dtype == "double":
+        return isinstance(v, float) and math.isnan(v)
+    return False
+
+
+def bronze_dicts(tables_dir: str, dataset: str) -> list[dict]:
+    spec = specs(tables_dir)[dataset]
+    cols = ["run_id", "source"] + [c for _, c, _ in spec["fields"]]
+    return [dict(zip(cols, r)) for r in bronze(tables_dir, dataset)]
+
+
+def types_of(tables_dir: str, dataset: str) -> dict:
+    return {c: t for _, c, t in specs(tables_dir)[dataset]["fields"]}
+
+
+def runs(tables_dir: str) -> list[tuple]:
+    r = load(tables_dir, "api_responses")
+    return sorted(set(zip(r["run_id"], r["source"])))
+
+
+def check_specs(tables_dir: str) -> list[dict]:
+    return [r._asdict() if hasattr(r, "_asdict") else dict(r) for _, r in load(tables_dir, "check_specs").iterrows()]
+
+
+def extra_values(tables_dir: str, dataset: str, key: str) -> list:
+    """A raw record key read as a string, aligned with bronze rows."""
+    spec = specs(tables_dir)[dataset]
+    out = []
+    for _, r in chosen(tables_dir, dataset).iterrows():
+        d = parse(r["body"])
+        if not isinstance(d, dict):
+            continue
+        arr = d.get(spec["record_path"])
+        if not isinstance(arr, list):
+            continue
+        for rec in arr:
+            out.append(typed(rec.get(key) if isinstance(rec, dict) else None, "string"))
+    return out
+
+
+def eval_rule(pred: str, row: dict):
+    """The two rule shapes the declared specs use: 'a <= b' and 'a >= <number>'."""
+    import re
+    m = re.fullmatch(r"\s*(\w+)\s*(<=|>=|<|>|=)\s*(\w+|-?[0-9.]+)\s*", pred)
+    if not m:
+        raise ValueError(pred)
+    a, op, b = m.groups()
+    x = row.get(a)
+    y = row.get(b) if b in row else float(b)
+    if x is None or y is None:
+        return None
+    if (isinstance(x, float) and math.isnan(x)) or (isinstance(y, float) and math.isnan(y)):
+        return op in ("<=", ">=", "=") and math.isnan(x) and math.isnan(y) if op != "=" else False
+    return {"<=": x <= y, ">=": x >= y, "<": x < y, ">": x > y, "=": x == y}[op]
+
+
+def suite(tables_dir: str, kinds=None, enabled_only=True) -> list[tuple]:
+    import re
+    out = []
+    for c in check_specs(tables_dir):
+        if enabled_only and not c["enabled"]:
+            continue
+        if kinds and c["kind"] not in kinds:
+            continue
+        ds = c["dataset"]
+        rows = bronze_dicts(tables_dir, ds)
+        types = types_of(tables_dir, ds)
+        col = c["column_name"]
+        if col is None and c["kind"] != "rule":
+            col_key = "__none__"
+            for r in rows:
+                r[col_key] = None
+            types[col_key] = "string"
+        if col and col not in types:
+            vals = extra_values(tables_dir, ds, col)
+            for r, v in zip(rows, vals):
+                r[col] = v
+            types[col] = "string"
+        name = col if col is not None or c["kind"] == "rule" else "__none__"
+        per_run = {}
+        for r in rows:
+            per_run.setdefault((r["run_id"], r["source"]), []).append(r)
+        for run in runs(tables_dir):
+            rs = per_run.get(run, [])
+            kind = c["kind"]
+            col_out, col = col, name
+            if kind == "missing":
+                failed = sum(is_missing(r[col], types[col]) for r in rs)
+            elif kind == "range":
+                lo, hi = c["min_value"], c["max_value"]
+                lo = None if lo is None or (isinstance(lo, float) and math.isnan(lo)) else lo
+                hi = None if hi is None or (isinstance(hi, float) and math.isnan(hi)) else hi
+                failed = sum(1 for r in rs if not is_missing(r[col], types[col])
+                             and ((lo is not None and r[col] < lo) or (hi is not None and r[col] > hi)))
+            elif kind == "format":
+                pat = c["pattern"] or r"\A[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}\z"
+                p = re.compile(pat.replace(r"\z", r"\Z"))
+                failed = sum(1 for r in rs if not is_missing(r[col], types[col]) and not p.fullmatch(str(r[col])))
+            elif kind == "in_set":
+                allowed = set(c["allowed"]) if c["allowed"] is not None else set()
+                failed = sum(1 for r in rs if not is_missing(r[col], types[col]) and r[col] not in allowed)
+            elif kind == "rule":
+                failed = sum(1 for r in rs if c["predicate"] and eval_rule(c["predicate"], r) is False)
+            elif kind == "unique":
+                counts = {}
+                for r in rs:
+                    if r[col] is not None:
+                        counts[r[col]] = counts.get(r[col], 0) + 1
+                failed = sum(n for n in counts.values() if n > 1)
+            total = len(rs)
+            observed = failed / total if total else None
+            col = col_out
+            out.append((run[0], run[1], ds, c["check_name"], col, total, failed, observed,
+                        float(c["max_rate"]), observed is None or observed <= c["max_rate"]))
+    return out
+
+
+def row_count_labels(tables_dir: str, lookback=7, min_history=3, tol=20) -> list[tuple]:
+    sp = specs(tables_dir)
+    out = []
+    for ds, spec in sp.items():
+        counts = {}
+        for r in bronze_dicts(tables_dir, ds):
+            counts[(r["run_id"], r["source"])] = counts.get((r["run_id"], r["source"]), 0) + 1
+        by_source = {}
+        for run in runs(tables_dir):
+            by_source.setdefault(run[1], []).append(run[0])
+        for source, rids in by_source.items():
+            series = [(rid, counts.get((rid, source), 0)) for rid in sorted(rids)]
+            for i, (rid, n) in enumerate(series):
+                prev = [c for _, c in series[max(0, i - lookback):i]]
+                k, s = len(prev), (sum(prev) if prev else None)
+                mx = spec["max_rows"]
+                mx = None if mx is None or (isinstance(mx, float) and math.isnan(mx)) else mx
+                if n < spec["min_rows"]:
+                    label = "low"
+                elif mx is not None and n > mx:
+                    label = "high"
+                elif k < min_history:
+                    label = "no_baseline"
+                elif 100 * n * k < s * (100 - tol):
+                    label = "low"
+                elif 100 * n * k > s * (100 + tol):
+                    label = "high"
+                else:
+                    label = "ok"
+                out.append((rid, source, ds, n, k, s, label, label in ("ok", "no_baseline")))
+    return out
+
+
+def null_rates(tables_dir: str) -> list[tuple]:
+    out = []
+    for ds, spec in specs(tables_dir).items():
+        rows = bronze_dicts(tables_dir, ds)
+        per_run = {}
+        for r in rows:
+            per_run.setdefault((r["run_id"], r["source"]), []).append(r)
+        for run in runs(tables_dir):
+            rs = per_run.get(run, [])
+            for _, c, _ in spec["fields"]:
+                nulls = sum(r[c] is None for r in rs)
+                out.append((run[0], run[1], ds, c, len(rs), nulls, nulls / len(rs) if rs else None))
+    return out
+
+
+def _key(v):
+    if isinstance(v, float) and math.isnan(v):
+        return "NaN"
+    return v
+
+
+def column_profile(tables_dir: str) -> list[tuple]:
+    out = []
+    for ds, spec in specs(tables_dir).items():
+        per_run = {}
+        for r in bronze_dicts(tables_dir, ds):
+            per_run.setdefault((r["run_id"], r["source"]), []).append(r)
+        for (rid, src), rs in per_run.items():
+            for _, c, t in spec["fields"]:
+                vals = [r[c] for r in rs if r[c] is not None]
+                distinct = len({_key(v) for v in vals})
+                if t == "string":
+                    lens = [len(v) for v in vals]
+                    out.append((rid, src, ds, c, len(rs), len(rs) - len(vals), distinct, None, None, None,
+                                min(lens) if lens else None, max(lens) if lens else None))
+                else:
+                    nums = [float(v) for v in vals if not (isinstance(v, float) and math.isnan(v))]
+                    out.append((rid, src, ds, c, len(rs), len(rs) - len(vals), distinct,
+                                min(nums) if nums else None, max(nums) if nums else None,
+                                sum(nums) / len(nums) if nums else None, None, None))
+    return out
+
+
+def duplicate_records(tables_dir: str) -> list[tuple]:
+    out = []
+    for ds, spec in specs(tables_dir).items():
+        idc = spec["keys"][0]
+        cols = [c for _, c, _ in spec["fields"]]
+        groups = {}
+        for r in bronze_dicts(tables_dir, ds):
+            if r[idc] is not None:
+                groups.setdefault((r["run_id"], r["source"], r[idc]), []).append(tuple(_key(r[c]) for c in cols))
+        for (rid, src, i), recs in groups.items():
+            if len(recs) > 1:
+                out.append((rid, src, ds, i, len(recs), len(set(recs)) == 1))
+    return out
+
+
+def top_values(tables_dir: str, k=5) -> list[tuple]:
+    out = []
+    for ds, spec in specs(tables_dir).items():
+        rows = bronze_dicts(tables_dir, ds)
+        for _, c, t in spec["fields"]:
+            if t != "string":
+                continue
+            counts = {}
+            for r in rows:
+                if r[c] is not None:
+                    counts[r[c]] = counts.get(r[c], 0) + 1
+            ranked = sorted(counts.items(), key=lambda kv: (-kv[1], [ord(ch) for ch in kv[0]]))[:k]
+            for i, (v, n) in enumerate(ranked, 1):
+                out.append((ds, c, i, v, n))
+    return out
+
+
+def min_record(recs: list[tuple]):
+    """Smallest tuple with NULLs first and NaN largest, like Spark's struct ordering."""
+    def key(rec):
+        out = []
+        for v in rec:
+            if v is None:
+                out.append((0, 0))
+            elif isinstance(v, float) and math.isnan(v):
+                out.append((2, 0))
+            elif isinstance(v, str):
+                out.append((1, v.encode("utf-8")))
+            else:
+                out.append((1, v))
+        return out
+    return min(recs, key=key)
+
+
+def silver(tables_dir: str, dataset: str) -> list[tuple]:
+    sp = specs(tables_dir)[dataset]
+    types = types_of(tables_dir, dataset)
+    idc = sp["keys"][0]
+    cols = [c for _, c, _ in sp["fields"]]
+    others = [c for c in cols if c != idc]
+    rules = [c for c in check_specs(tables_dir) if c["dataset"] == dataset and c["kind"] == "rule" and c["enabled"]]
+    per_run = {}
+    for r in bronze_dicts(tables_dir, dataset):
+        if any(is_missing(r[c], types[c]) for c in sp["required"]):
+            continue
+        if any(eval_rule(c["predicate"], r) is False for c in rules):
+            continue
+        per_run.setdefault((r["source"], r[idc], r["run_id"]), []).append(tuple(r[c] for c in others))
+    table = {}
+    for (src, i, rid) in sorted(per_run, key=lambda k: k[2]):
+        rec = min_record(per_run[(src, i, rid)])
+        first = table.get((src, i), (None, rid))[1]
+        table[(src, i)] = (rec, first, rid)
+    return [(src, i, *rec, first, last) for (src, i), (rec, first, last) in table.items()]
+
+
+def rejection_summary(tables_dir: str) -> list[tuple]:
+    counts = {}
+    cs = check_specs(tables_dir)
+    for ds, spec in specs(tables_dir).items():
+        types = types_of(tables_dir, ds)
+        rules = [c for c in cs if c["dataset"] == ds and c["kind"] == "rule" and c["enabled"]]
+        for r in bronze_dicts(tables_dir, ds):
+            reasons = [f"missing:{c}" for c in spec["required"] if is_missing(r[c], types[c])]
+            reasons += [f"rule:{c['check_name']}" for c in rules if eval_rule(c["predicate"], r) is False]
+            if reasons:
+                reasons.append("*")
+            for reason in reasons:
+                k = (r["run_id"], r["source"], ds, reason)
+                counts[k] = counts.get(k, 0) + 1
+    return [(*k, n) for k, n in counts.items()]
+
+
+def run_over_run(tables_dir: str) -> list[tuple]:
+    out = []
+    for ds, spec in specs(tables_dir).items():
+        idc = spec["keys"][0]
+        cols = [c for _, c, _ in spec["fields"]]
+        others = [c for c in cols if c != idc]
+        snap = {}
+        for r in bronze_dicts(tables_dir, ds):
+            if r[idc] is None:
+                continue
+            snap.setdefault(r["source"], {}).setdefault(r["run_id"], {}).setdefault(r[idc], []).append(
+                tuple(r[c] for c in others))
+        for src, by_run in snap.items():
+            order = sorted(by_run)
+            for prev, cur in zip(order, order[1:]):
+                a = {i: tuple(_key(v) for v in min_record(v)) for i, v in by_run[prev].items()}
+                b = {i: tuple(_key(v) for v in min_record(v)) for i, v in by_run[cur].items()}
+                shared = set(a) & set(b)
+                changed = sum(a[i] != b[i] for i in shared)
+                out.append((cur, src, ds, prev, len(set(b) - set(a)), len(set(a) - set(b)), changed,
+                            len(shared) - changed))
+    return out
+
+
+def envelopes(tables_dir: str) -> list[tuple]:
+    sp = specs(tables_dir)
+    r = load(tables_dir, "api_responses")
+    r = r[r["http_status"] == 200].drop_duplicates("response_id")
+    out = []
+    for _, x in r.iterrows():
+        d = parse(x["body"])
+        ok = isinstance(d, dict)
+        def num(k):
+            v = d.get(k) if ok else None
+            return v if isinstance(v, int) and not isinstance(v, bool) else None
+        arr = d.get(sp[x["dataset"]]["record_path"]) if ok else None
+        out.append((x["response_id"], x["run_id"], x["source"], x["dataset"], x["page"], ok,
+                    num("total"), num("skip"), num("limit"), len(arr) if isinstance(arr, list) else None))
+    return out
+
+
+def completeness(tables_dir: str) -> list[tuple]:
+    sp = specs(tables_dir)
+    acc = {}
+    for _, x in chosen(tables_dir).iterrows():
+        d = parse(x["body"])
+        if not isinstance(d, dict):
+            continue
+        key = (x["run_id"], x["source"], x["dataset"])
+        e = acc.setdefault(key, [None, 0])
+        t = d.get("total")
+        if isinstance(t, int) and not isinstance(t, bool):
+            e[0] = t if e[0] is None else max(e[0], t)
+        arr = d.get(sp[x["dataset"]]["record_path"])
+        e[1] += len(arr) if isinstance(arr, list) else 0
+    r = load(tables_dir, "api_responses")
+    out = []
+    for key in sorted(set(zip(r["run_id"], r["source"], r["dataset"]))):
+        exp, landed = acc.get(key, [None, 0])
+        out.append((*key, exp, landed, exp is not None and landed == exp))
+    return out
+
+
+def references(tables_dir: str) -> list[tuple]:
+    users = {(r["run_id"], r["source"], r["user_id"]) for r in bronze_dicts(tables_dir, "users")}
+    out = []
+    orders = bronze_dicts(tables_dir, "orders")
+    for run in runs(tables_dir):
+        rs = [o for o in orders if (o["run_id"], o["source"]) == run]
+        orphans = [o for o in rs if o["user_id"] is not None and (run[0], run[1], o["user_id"]) not in users]
+        out.append((run[0], run[1], len(rs), len(orphans), len({o["user_id"] for o in orphans}), not orphans))
+    return out

@@ -57,11 +57,21 @@ def column_type(specs: list[DatasetSpec], checks: list[CheckSpec], dataset: str,
     return "string"
 
 
+EMAIL_PATTERN = r"\A[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}\z"
+
+
 def failing(check: CheckSpec, dtype: str) -> Column:
-    """Row-level test: does this row fail the check?  Never NULL."""
+    """Row-level test: does this row fail the check?  Never NULL.
+
+    A check whose column is not declared sees NULL in every row; a format
+    check without a pattern uses the email pattern; an in_set check without
+    a list allows nothing; a rule without a predicate never fails.
+    """
     if check.kind == "rule":
+        if not check.predicate:
+            return F.lit(False)
         return F.coalesce(~F.expr(check.predicate), F.lit(False))
-    c = F.col(check.column_name)
+    c = F.col(check.column_name) if check.column_name else F.lit(None).cast(dtype)
     present = ~is_missing(c, dtype)
     if check.kind == "missing":
         return is_missing(c, dtype)
@@ -73,7 +83,7 @@ def failing(check: CheckSpec, dtype: str) -> Column:
             out = out | (c > F.lit(check.max_value))
         return present & out
     if check.kind == "format":
-        full = r"\A(?:" + check.pattern + r")\z"
+        full = r"\A(?:" + (check.pattern or EMAIL_PATTERN) + r")\z"
         return present & ~c.cast("string").rlike(full)
     if check.kind == "in_set":
         return present & ~c.cast("string").isin(list(check.allowed or ()))
@@ -95,7 +105,7 @@ def _meta(c: CheckSpec) -> list[Column]:
 
 def _unique_failures(wide: DataFrame, checks: list[CheckSpec]) -> Optional[DataFrame]:
     """(run_id, source, spec_id, failed) for unique checks: rows whose value repeats."""
-    uniq = [c for c in checks if c.kind == "unique"]
+    uniq = [c for c in checks if c.kind == "unique" and c.column_name]
     if not uniq:
         return None
     pairs = F.array(*[F.when((F.col("dataset") == c.dataset) & F.col(c.column_name).isNotNull(),
@@ -173,7 +183,7 @@ def failing_record_ids(wide: DataFrame, specs: list[DatasetSpec], checks: list[C
                 else rec_id.when(F.col("dataset") == d, F.col(col))
         parts.append(wide.select("run_id", "source", rec_id.cast("bigint").alias("record_id"),
                                  F.explode(flags).alias("spec_id")).filter(F.col("spec_id").isNotNull()))
-    for c in [c for c in chosen if c.kind == "unique"]:
+    for c in [c for c in chosen if c.kind == "unique" and c.column_name]:
         rows = wide.filter((F.col("dataset") == c.dataset) & F.col(c.column_name).isNotNull()) \
             .select("run_id", "source", F.col(c.column_name).cast("string").alias("v"),
                     F.col(ids[c.dataset]).cast("bigint").alias("record_id"))

@@ -39,9 +39,10 @@ def paging_gaps(spark: SparkSession, tables_dir: str, page_size: int = PAGE_SIZE
     chosen = parse_envelopes(inp.chosen(), inp.specs).select(*R.PAGE_KEY, "parsed", "total")
     expected = (chosen.filter("parsed").groupBy("run_id", "source", "dataset")
                 .agg(F.max("total").alias("expected")).filter(F.col("expected").isNotNull()))
+    # sequence(0, -1) counts down, so an expected total of 0 must give no pages at all
+    last = (F.ceil(F.col("expected") / page_size) - 1).cast("bigint")
     needed = expected.select("run_id", "source", "dataset", F.explode(
-        F.sequence(F.lit(0).cast("bigint"), (F.ceil(F.col("expected") / page_size) - 1).cast("bigint"))).alias("page"))
-    needed = needed.filter(F.col("page") >= 0)
+        F.when(last >= 0, F.sequence(F.lit(0).cast("bigint"), last))).alias("page"))
     ok = F.col("http_status") == 200
     status = (inp.responses.select(*R.PAGE_KEY, "http_status")
               .groupBy(*R.PAGE_KEY)

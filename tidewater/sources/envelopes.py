@@ -19,6 +19,7 @@ from tidewater.functions.values import fits_type, typed_value
 from tidewater.specs import DatasetSpec, Field
 
 ENVELOPE_PAGING = ("total", "skip", "limit")
+CORRUPT = "_corrupt_record"
 
 
 def _q(name: str) -> str:
@@ -52,6 +53,7 @@ def envelope_schema(specs: list[DatasetSpec], extra: Optional[dict[str, list[Fie
             paths.append(s.record_path)
     parts = [f"{p}: variant" for p in ENVELOPE_PAGING if p not in paths]
     parts += [f"{_q(p)}: array<{elem}>" for p in paths]
+    parts.append(f"{CORRUPT}: string")
     return "struct<" + ", ".join(parts) + ">"
 
 
@@ -74,18 +76,28 @@ def parse_envelopes(responses: DataFrame, specs: list[DatasetSpec],
     ``parsed`` is false for a body that is not valid JSON (or is NULL);
     paging fields are integers or NULL; ``records`` is the dataset's record
     array, NULL when absent or not parsed.
+
+    The declared parse flags anything it cannot read in ``_corrupt_record``
+    (truncated text, but also valid JSON of another shape).  Only those rare
+    rows are parsed a second time, as a plain VARIANT, which is NULL exactly
+    for text that is not JSON; their paging fields come from that value.
     """
     schema = envelope_schema(specs, extra, records_as_maps)
-    env = F.from_json(F.col("body"), schema)
+    env = F.from_json(F.col("body"), schema, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
     df = responses.withColumn("_env", env)
-    paging = {p: typed_value(F.col("_env")[p], "bigint") for p in ENVELOPE_PAGING}
+    corrupt = F.col("_env")[CORRUPT].isNotNull()
+    loose = F.when(corrupt, F.from_json(F.col("body"), "variant"))
+    df = df.withColumn("_loose", loose)
+    paging = {p: F.when(corrupt, typed_value(F.variant_get(F.col("_loose"), f"$.{p}", "variant"), "bigint"))
+              .otherwise(typed_value(F.col("_env")[p], "bigint")) for p in ENVELOPE_PAGING}
+    ok = F.col("_env").isNotNull() & (~corrupt | F.col("_loose").isNotNull())
     return (df
-            .withColumn("parsed", F.col("_env").isNotNull())
+            .withColumn("parsed", F.coalesce(ok, F.lit(False)))
             .withColumn("total", paging["total"])
             .withColumn("skip", paging["skip"])
             .withColumn("limit", paging["limit"])
-            .withColumn("records", _by_dataset(specs, lambda s: F.col("_env")[s.record_path]))
-            .drop("_env"))
+            .withColumn("records", F.when(~corrupt, _by_dataset(specs, lambda s: F.col("_env")[s.record_path])))
+            .drop("_env", "_loose"))
 
 
 def explode_records(parsed: DataFrame) -> DataFrame:
