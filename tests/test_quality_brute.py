@@ -96,3 +96,88 @@ def test_check_completeness(spark, request, which):
 def test_check_references(spark, request, which):
     d = request.getfixturevalue(which)
     same(quality.check_references(spark, d), brute.references(d))
+
+
+@pytest.mark.parametrize("which", ["small", "odd", "medium"])
+def test_approx_distinct_within_five_percent(spark, request, which):
+    d = request.getfixturevalue(which)
+    exact = {}
+    for r in brute.column_profile(d):
+        key = (r[2], r[3])
+        exact.setdefault(key, set())
+    values = {}
+    for ds, spec in brute.specs(d).items():
+        for row in brute.bronze_dicts(d, ds):
+            for _, c, _ in spec["fields"]:
+                v = row[c]
+                if v is not None:
+                    values.setdefault((ds, c), set()).add(brute._key(v))
+    for r in quality.approx_distinct_values(spark, d).collect():
+        n = len(values.get((r["dataset"], r["column_name"]), ()))
+        assert abs(r["approx_distinct"] - n) <= round(0.05 * n), (r, n)
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_approx_quantiles_rank_error(spark, request, which):
+    import math
+    d = request.getfixturevalue(which)
+    for r in quality.approx_quantiles(spark, d).collect():
+        ds, c = r["dataset"], r["column_name"]
+        vals = sorted(float(x[c]) for x in brute.bronze_dicts(d, ds)
+                      if x[c] is not None and not (isinstance(x[c], float) and math.isnan(x[c])))
+        assert r["n"] == len(vals)
+        for q, got in ((0.5, r["p50"]), (0.9, r["p90"]), (0.99, r["p99"])):
+            if not vals:
+                assert got is None
+                continue
+            target = math.ceil(q * len(vals))
+            ranks = [i + 1 for i, v in enumerate(vals) if v == got]
+            assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * len(vals)
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_approx_frequent_values_bounds(spark, request, which):
+    d = request.getfixturevalue(which)
+    counts, totals = {}, {}
+    for ds, spec in brute.specs(d).items():
+        for row in brute.bronze_dicts(d, ds):
+            for _, c, t in spec["fields"]:
+                if t == "double" or row[c] is None:
+                    continue
+                k = (ds, c, str(row[c]))
+                counts[k] = counts.get(k, 0) + 1
+                totals[(ds, c)] = totals.get((ds, c), 0) + 1
+    got = {(r["dataset"], r["column_name"], r["value"]): r for r in quality.approx_frequent_values(spark, d).collect()}
+    for k, n in counts.items():
+        total = totals[k[:2]]
+        if n >= 0.01 * total:
+            assert k in got
+        if n < 0.009 * total:
+            assert k not in got
+        if k in got:
+            assert abs(got[k]["approx_count"] - n) <= 0.001 * total
+            assert got[k]["n"] == total
+
+
+def test_frequent_values_bound_holds_when_counters_are_cut(spark, small):
+    """With few counters the summaries are reduced; counts stay upper bounds within n/(k+1)."""
+    from tidewater.operators import profile as P
+    from tidewater.plans.inputs import Inputs
+    inp = Inputs(spark, small)
+    k, support = 20, 0.1
+    got = {(r["dataset"], r["column_name"], r["value"]): r
+           for r in P.approx_frequent_values(inp.wide(), inp.specs, support=support, k=k).collect()}
+    counts, totals = {}, {}
+    for ds, spec in brute.specs(small).items():
+        for row in brute.bronze_dicts(small, ds):
+            for _, c, t in spec["fields"]:
+                if t != "double" and row[c] is not None:
+                    key = (ds, c, str(row[c]))
+                    counts[key] = counts.get(key, 0) + 1
+                    totals[(ds, c)] = totals.get((ds, c), 0) + 1
+    for key, n in counts.items():
+        total = totals[key[:2]]
+        if n >= support * total:
+            assert key in got
+        if key in got:
+            assert n <= got[key]["approx_count"] <= n + total / (k + 1)

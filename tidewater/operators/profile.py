@@ -131,71 +131,108 @@ def top_values(wide: DataFrame, specs: list[DatasetSpec], k: int = 5) -> DataFra
             .select("dataset", "column_name", F.col("rank").cast("int"), "value", F.col("count").cast("bigint")))
 
 
-def duplicate_records(wide: DataFrame, specs: list[DatasetSpec]) -> DataFrame:
-    """Record ids on more than one bronze row of a run, and whether the copies agree.
+def _every_dataset(per_dataset: DataFrame, specs: list[DatasetSpec]) -> DataFrame:
+    """Per-dataset aggregates with a row for every declared dataset, even one without rows.
 
-    Copies agree when the smallest and the largest record struct are equal
-    (null-safe, NaN equal to NaN), which needs only min/max partial
-    aggregates rather than collecting the copies.
+    The join runs after the aggregation, on at most one row per dataset.
     """
+    names = per_dataset.sparkSession.createDataFrame([(s.dataset,) for s in specs], "dataset string")
+    return names.join(per_dataset, "dataset", "left")
+
+
+def record_id(specs: list[DatasetSpec]) -> Column:
+    """Each row's record id: its dataset's id column."""
     out = None
     for s in specs:
-        rec = F.struct(*[F.col(c) for c in s.columns])
-        idc = F.col(s.id_column)
-        part = (wide.filter(F.col("dataset") == s.dataset).filter(idc.isNotNull())
-                .groupBy("run_id", "source", "dataset", idc.cast("bigint").alias("record_id"))
-                .agg(F.count("*").alias("copies"), F.min(rec).alias("_lo"), F.max(rec).alias("_hi"))
-                .filter(F.col("copies") > 1)
-                .select("run_id", "source", "dataset", "record_id", F.col("copies").cast("bigint"),
-                        F.col("_lo").eqNullSafe(F.col("_hi")).alias("identical")))
-        out = part if out is None else out.unionByName(part)
+        v = F.col(s.id_column).cast("bigint")
+        out = F.when(F.col("dataset") == s.dataset, v) if out is None else out.when(F.col("dataset") == s.dataset, v)
     return out
 
 
-def approx_distinct_values(wide: DataFrame, specs: list[DatasetSpec], rsd: float = 0.01) -> DataFrame:
+def record_struct(specs: list[DatasetSpec]) -> Column:
+    """A row's record columns other than its id, as one struct over all datasets' columns.
+
+    A slot is NULL for datasets that lack the column or use it as their id,
+    so within one dataset structs compare in that dataset's column order.
+    """
+    names: list[str] = []
+    for s in specs:
+        for c in s.columns:
+            if c not in names:
+                names.append(c)
+    fields = []
+    for c in names:
+        owners = [s.dataset for s in specs if c in s.columns and c != s.id_column]
+        fields.append(F.when(F.col("dataset").isin(owners), F.col(c)).alias(c))
+    return F.struct(*fields)
+
+
+def duplicate_records(wide: DataFrame, specs: list[DatasetSpec]) -> DataFrame:
+    """Record ids on more than one bronze row of a run, and whether the copies agree.
+
+    One keyed aggregation over all datasets.  Copies agree when the smallest
+    and the largest record struct are equal (null-safe, NaN equal to NaN),
+    which needs only min/max partial aggregates rather than the copies.
+    """
+    rows = wide.select("run_id", "source", "dataset", record_id(specs).alias("record_id"),
+                       record_struct(specs).alias("_rec")).filter(F.col("record_id").isNotNull())
+    g = (rows.groupBy("run_id", "source", "dataset", "record_id")
+         .agg(F.count("*").alias("copies"), F.min("_rec").alias("_lo"), F.max("_rec").alias("_hi"))
+         .filter(F.col("copies") > 1))
+    return g.select("run_id", "source", "dataset", "record_id", F.col("copies").cast("bigint"),
+                    F.col("_lo").eqNullSafe(F.col("_hi")).alias("identical"))
+
+
+def approx_distinct_values(wide: DataFrame, specs: list[DatasetSpec], rsd: float = 0.02) -> DataFrame:
     """HyperLogLog++ estimate of distinct non-NULL values per column, over all runs.
 
-    One aggregation per dataset with fixed-size sketches per column; -0.0 is
-    folded into 0.0 and NaN hashes as one value.
+    Values are unpivoted to (dataset, column_name, 64-bit hash of the value)
+    and sketched with one HyperLogLog++ per column group, so long strings are
+    not carried and each aggregation holds a single small sketch.  Typed
+    values hash by their exact string form; -0.0 is folded into 0.0 and every
+    NaN is the one string 'NaN'.  Below a few thousand values the sketch
+    counts linearly and is near exact; above, rsd is its standard error.
     """
-    out = None
+    def arr(s):
+        return F.array(*[F.struct(F.lit(f.column_name).alias("column_name"),
+                                  (F.col(f.column_name) + F.lit(0.0) if f.data_type == "double"
+                                   else F.col(f.column_name)).cast("string").alias("value"))
+                         for f in s.fields])
+    entries = None
     for s in specs:
-        aggs = [F.count("*").alias("_rows")]
-        for f in s.fields:
-            c = F.col(f.column_name)
-            if f.data_type == "double":
-                c = c + F.lit(0.0)
-            aggs.append(F.approx_count_distinct(c, rsd).alias(f"_d_{f.column_name}"))
-        g = wide.filter(F.col("dataset") == s.dataset).agg(*aggs)
-        part = g.select(F.lit(s.dataset).alias("dataset"), F.col("_rows").cast("bigint").alias("rows"),
-                        F.inline(F.array(*[F.struct(F.lit(f.column_name).alias("column_name"),
-                                                    F.col(f"_d_{f.column_name}").cast("bigint").alias("approx_distinct"))
-                                           for f in s.fields])))
-        part = part.select("dataset", "column_name", "rows", "approx_distinct")
-        out = part if out is None else out.unionByName(part)
-    return out
+        entries = F.when(F.col("dataset") == s.dataset, arr(s)) if entries is None \
+            else entries.when(F.col("dataset") == s.dataset, arr(s))
+    long = wide.select("dataset", F.inline(entries))
+    hashed = F.when(F.col("value").isNotNull(), F.xxhash64("value"))
+    g = long.groupBy("dataset", "column_name").agg(
+        F.count("*").cast("bigint").alias("rows"),
+        F.approx_count_distinct(hashed, rsd).cast("bigint").alias("approx_distinct"))
+    names = wide.sparkSession.createDataFrame(
+        [(s.dataset, f.column_name) for s in specs for f in s.fields], "dataset string, column_name string")
+    out = names.join(g, ["dataset", "column_name"], "left")
+    return out.select("dataset", "column_name", F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"),
+                      F.coalesce(F.col("approx_distinct"), F.lit(0)).cast("bigint").alias("approx_distinct"))
 
 
 def approx_quantiles(wide: DataFrame, specs: list[DatasetSpec], accuracy: int = 10000) -> DataFrame:
     """Median, 90th and 99th percentile of every numeric column (Greenwald-Khanna sketches)."""
+    nums = {c: t for c, t in _columns(specs).items() if t in ("bigint", "double")}
+    aggs = []
+    for c in nums:
+        v = F.col(c).cast("double")
+        v = F.when(~F.isnan(v), v)
+        aggs += [F.count(v).alias(f"_n_{c}"), F.percentile_approx(v, [0.5, 0.9, 0.99], accuracy).alias(f"_q_{c}")]
+    g = _every_dataset(wide.groupBy("dataset").agg(*aggs), specs)
     out = None
     for s in specs:
-        nums = [f for f in s.fields if f.data_type in ("bigint", "double")]
-        if not nums:
-            continue
-        aggs = []
-        for f in nums:
-            v = F.col(f.column_name).cast("double")
-            v = F.when(~F.isnan(v), v)
-            aggs += [F.count(v).alias(f"_n_{f.column_name}"),
-                     F.percentile_approx(v, [0.5, 0.9, 0.99], accuracy).alias(f"_q_{f.column_name}")]
-        g = wide.filter(F.col("dataset") == s.dataset).agg(*aggs)
-        part = g.select(F.lit(s.dataset).alias("dataset"), F.inline(F.array(*[
-            F.struct(F.lit(f.column_name).alias("column_name"), F.col(f"_n_{f.column_name}").cast("bigint").alias("n"),
-                     F.col(f"_q_{f.column_name}")[0].alias("p50"), F.col(f"_q_{f.column_name}")[1].alias("p90"),
-                     F.col(f"_q_{f.column_name}")[2].alias("p99")) for f in nums])))
-        out = part if out is None else out.unionByName(part)
-    return out
+        arr = F.array(*[F.struct(F.lit(f.column_name).alias("column_name"),
+                                 F.coalesce(F.col(f"_n_{f.column_name}"), F.lit(0)).cast("bigint").alias("n"),
+                                 F.col(f"_q_{f.column_name}")[0].alias("p50"),
+                                 F.col(f"_q_{f.column_name}")[1].alias("p90"),
+                                 F.col(f"_q_{f.column_name}")[2].alias("p99"))
+                        for f in s.fields if f.data_type in ("bigint", "double")])
+        out = F.when(F.col("dataset") == s.dataset, arr) if out is None else out.when(F.col("dataset") == s.dataset, arr)
+    return g.select("dataset", F.inline(out))
 
 
 # Counters kept per column and task by the frequent-values summary.  With k
@@ -204,17 +241,15 @@ FREQUENT_COUNTERS = 2000
 
 
 def _frequent_partials(batches, k: int = FREQUENT_COUNTERS):
-    """Per task: a bounded summary (Misra-Gries reduction) of value counts per column."""
+    """Per task: a bounded summary (Misra-Gries reduction) of value counts per column.
+
+    Besides the counters, each column reports its value count ``n`` and
+    ``bound``, the total subtracted by reductions: every count in the summary
+    is at most ``bound`` below the task's true count (0 when nothing was cut).
+    """
     counts: dict[tuple[str, str], pd.Series] = {}
     totals: dict[tuple[str, str], int] = {}
-
-    def reduce(s: pd.Series) -> pd.Series:
-        if len(s) <= k:
-            return s
-        s = s.sort_values(ascending=False)
-        cut = s.iloc[k]
-        s = s.iloc[:k] - cut
-        return s[s > 0]
+    cuts: dict[tuple[str, str], int] = {}
 
     for pdf in batches:
         for key, grp in pdf.groupby(["dataset", "column_name"], sort=False):
@@ -222,12 +257,18 @@ def _frequent_partials(batches, k: int = FREQUENT_COUNTERS):
             totals[key] = totals.get(key, 0) + int(len(grp))
             prev = counts.get(key)
             merged = vc if prev is None else prev.add(vc, fill_value=0)
-            counts[key] = reduce(merged)
+            if len(merged) > k:
+                merged = merged.sort_values(ascending=False)
+                cut = int(merged.iloc[k])
+                merged = merged.iloc[:k] - cut
+                merged = merged[merged > 0]
+                cuts[key] = cuts.get(key, 0) + cut
+            counts[key] = merged
     for (ds, col), s in counts.items():
         yield pd.DataFrame({"dataset": ds, "column_name": col, "value": s.index.astype(str),
-                            "est": s.values.astype("int64"), "n": 0})
+                            "est": s.values.astype("int64"), "n": 0, "bound": 0})
         yield pd.DataFrame({"dataset": [ds], "column_name": [col], "value": [None], "est": [0],
-                            "n": [totals[(ds, col)]]})
+                            "n": [totals[(ds, col)]], "bound": [cuts.get((ds, col), 0)]})
 
 
 def approx_frequent_values(wide: DataFrame, specs: list[DatasetSpec], support: float = 0.01,
@@ -237,18 +278,22 @@ def approx_frequent_values(wide: DataFrame, specs: list[DatasetSpec], support: f
     Each task keeps at most ``k`` counters per column (vectorized pandas
     counting, Misra-Gries reduction), so the shuffle carries at most k
     values per task and column, never every distinct value.  Summing the
-    task summaries undercounts any value by at most n / (k + 1); reporting
-    that upper bound, a value is returned when it can reach ``support``·n.
-    Double columns are left out; bigints count as their digits.
+    task summaries undercounts any value by at most the summed reductions
+    ``B`` <= n / (k + 1); the reported count adds ``B`` back (an upper bound
+    within ``B`` of the truth, exact when nothing was cut), and a value is
+    returned when it can reach ``support``·n.  Double columns are left out;
+    bigints count as their digits.
     """
     values = string_values(wide, specs, include_bigint=True)
     partial = values.mapInPandas(lambda it: _frequent_partials(it, k),
-                                 "dataset string, column_name string, value string, est bigint, n bigint")
-    summed = partial.groupBy("dataset", "column_name", "value").agg(F.sum("est").alias("est"), F.sum("n").alias("n"))
-    totals = summed.filter(F.col("value").isNull()).select("dataset", "column_name", F.col("n").alias("total"))
-    cands = summed.filter(F.col("value").isNotNull()).drop("n")
-    bound = F.ceil(F.col("total") / F.lit(k + 1))
-    out = cands.join(totals, ["dataset", "column_name"]).withColumn("approx_count", F.col("est") + bound)
+                                 "dataset string, column_name string, value string, est bigint, n bigint, "
+                                 "bound bigint")
+    summed = partial.groupBy("dataset", "column_name", "value").agg(
+        F.sum("est").alias("est"), F.sum("n").alias("n"), F.sum("bound").alias("bound"))
+    totals = summed.filter(F.col("value").isNull()).select("dataset", "column_name", F.col("n").alias("total"),
+                                                             "bound")
+    cands = summed.filter(F.col("value").isNotNull()).drop("n", "bound")
+    out = cands.join(totals, ["dataset", "column_name"]).withColumn("approx_count", F.col("est") + F.col("bound"))
     return (out.filter(F.col("approx_count") >= F.lit(support) * F.col("total"))
             .select("dataset", "column_name", "value", F.col("approx_count").cast("bigint"),
                     F.col("total").cast("bigint").alias("n")))

@@ -47,6 +47,16 @@ class Inputs:
         return R.latest_success_per_page(resp)
 
     def wide(self, datasets: Optional[list[str]] = None, with_check_columns: bool = False) -> DataFrame:
-        specs = self.specs if datasets is None else [self.spec(d) for d in datasets]
-        extra = extra_fields_for_checks(specs, self.checks) if with_check_columns else None
-        return wide_bronze(self.chosen([s.dataset for s in specs]), specs, extra)
+        """The multi-dataset bronze frame.
+
+        Memoized per selection, so every consumer within one job shares the
+        same plan subtree and Spark reuses its shuffle.  Check-only columns
+        are always carried for the full selection, which keeps one subtree.
+        """
+        key = tuple(datasets) if datasets is not None else None
+        cache = self.__dict__.setdefault("_wide", {})
+        if key not in cache:
+            specs = self.specs if datasets is None else [self.spec(d) for d in datasets]
+            extra = extra_fields_for_checks(specs, self.checks) if datasets is None or with_check_columns else None
+            cache[key] = wide_bronze(self.chosen([s.dataset for s in specs]), specs, extra)
+        return cache[key]
