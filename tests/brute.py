@@ -508,3 +508,92 @@ def references(tables_dir: str) -> list[tuple]:
         orphans = [o for o in rs if o["user_id"] is not None and (run[0], run[1], o["user_id"]) not in users]
         out.append((run[0], run[1], len(rs), len(orphans), len({o["user_id"] for o in orphans}), not orphans))
     return out
+
+
+# ---- streams --------------------------------------------------------------------
+
+def counted(tables_dir: str):
+    import datetime
+    r = load(tables_dir, "api_responses")
+    r = r[r["http_status"] == 200].drop_duplicates("response_id")
+    out = []
+    for _, x in r.iterrows():
+        day = datetime.date.fromisoformat(x["run_id"]) + datetime.timedelta(days=4)
+        deadline = datetime.datetime(day.year, day.month, day.day, tzinfo=datetime.timezone.utc)
+        if x["requested_at"].to_pydatetime() < deadline:
+            out.append(x)
+    return out
+
+
+def stream_row_counts(tables_dir: str) -> list[tuple]:
+    sp = specs(tables_dir)
+    acc = {}
+    for x in counted(tables_dir):
+        d = parse(x["body"])
+        arr = d.get(sp[x["dataset"]]["record_path"]) if isinstance(d, dict) else None
+        e = acc.setdefault((x["run_id"], x["source"], x["dataset"]), [set(), 0, None])
+        e[0].add(x["page"])
+        e[1] += len(arr) if isinstance(arr, list) else 0
+        t = x["requested_at"].to_pydatetime().astimezone(datetime_utc()).replace(tzinfo=None)
+        e[2] = t if e[2] is None else max(e[2], t)
+    return [(*k, len(v[0]), v[1], v[2]) for k, v in acc.items()]
+
+
+def datetime_utc():
+    import datetime
+    return datetime.timezone.utc
+
+
+def stream_check_missing(tables_dir: str) -> list[tuple]:
+    sp = specs(tables_dir)
+    acc = {}
+    for x in counted(tables_dir):
+        spec = sp[x["dataset"]]
+        d = parse(x["body"])
+        arr = d.get(spec["record_path"]) if isinstance(d, dict) else None
+        if not isinstance(arr, list):
+            continue
+        types = {c: t for _, c, t in spec["fields"]}
+        paths = {c: p for p, c, _ in spec["fields"]}
+        for rec in arr:
+            for c in spec["required"]:
+                v = typed(rec.get(paths[c]) if isinstance(rec, dict) else None, types[c])
+                e = acc.setdefault((x["run_id"], x["source"], x["dataset"], c), [0, 0])
+                e[0] += 1
+                e[1] += is_missing(v, types[c])
+    return [(*k, v[0], v[1]) for k, v in acc.items()]
+
+
+def incremental_records(tables_dir: str) -> list[tuple]:
+    sp = specs(tables_dir)
+    r = load(tables_dir, "api_responses")
+    r = r[r["http_status"] == 200].drop_duplicates("response_id")
+    out = []
+    for _, x in r.iterrows():
+        spec = sp[x["dataset"]]
+        d = parse(x["body"])
+        arr = d.get(spec["record_path"]) if isinstance(d, dict) else None
+        if not isinstance(arr, list):
+            continue
+        idp = [p for p, c, _ in spec["fields"] if c == spec["keys"][0]][0]
+        for pos, rec in enumerate(arr):
+            rid = typed(rec.get(idp), "bigint") if isinstance(rec, dict) else None
+            out.append((x["run_id"], x["source"], x["dataset"], x["page"], pos, rid, x["response_id"]))
+    return out
+
+
+def stream_alerts(tables_dir: str, recipients=("alerts@example.com",)) -> list[tuple]:
+    s = load(tables_dir, "run_summaries")
+    best = {}
+    for _, x in s.iterrows():
+        if x["summary"] is None or "ISSUES_FOUND=True" not in x["summary"]:
+            continue
+        k = (x["run_id"], x["source"])
+        cand = (x["created_at"], x["summary_id"], x["summary"])
+        if k not in best or cand[:2] < best[k][:2]:
+            best[k] = cand
+    out = []
+    for (rid, src), (_, sid, text) in best.items():
+        html = "<p>" + text.replace("&", "&amp;").replace("<", "&lt;").replace(">", "&gt;") + "</p>"
+        out.append((rid, src, sid, list(recipients), "Data Quality Issue Detected", html))
+    return out

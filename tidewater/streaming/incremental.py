@@ -21,6 +21,7 @@ from typing import Optional
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidewater.functions.values import is_missing, utc_midnight
 from tidewater.operators.report import alert_messages
@@ -74,8 +75,12 @@ def _latest_per_key(spark: SparkSession, path: str, keys: list[str], values: lis
     return g.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
-def run_incremental_bronze(spark: SparkSession, tables_dir: str, out: str, lateness: str = DEFAULT_LATENESS) -> None:
-    """Append each new page's records to the bronze tables under ``out/bronze`` (exactly once)."""
+def run_incremental_bronze(spark: SparkSession, tables_dir: str, out: str,
+                           lateness: str = DEFAULT_LATENESS) -> StructType:
+    """Append each new page's records to the bronze tables under ``out/bronze`` (exactly once).
+
+    Returns the schema of the appended rows, for reading them back.
+    """
     inp = Inputs(spark, tables_dir)
     specs = inp.specs
     resp = stream_table(spark, tables_dir, "api_responses").filter(F.col("http_status") == 200) \
@@ -91,13 +96,19 @@ def run_incremental_bronze(spark: SparkSession, tables_dir: str, out: str, laten
                        rec_id.alias("record_id"), "response_id", *typed_columns(specs))
     _run(rows.writeStream.format("parquet").option("path", f"{out}/bronze")
          .partitionBy("dataset", "run_id").outputMode("append"), f"{out}/_checkpoint", "incremental_bronze")
+    return rows.schema
+
+
+def read_incremental_bronze(spark: SparkSession, out: str, schema: StructType) -> DataFrame:
+    """The appended bronze rows, read through the sink's commit log with their declared schema."""
+    return spark.read.schema(schema).parquet(f"{out}/bronze")
 
 
 def incremental_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every record landed, appended by a restartable stream over the fetch log."""
     out = work_dir(spark, "incremental_bronze")
-    run_incremental_bronze(spark, tables_dir, out)
-    return (spark.read.parquet(f"{out}/bronze")
+    schema = run_incremental_bronze(spark, tables_dir, out)
+    return (read_incremental_bronze(spark, out, schema)
             .select("run_id", "source", "dataset", "page", "pos", "record_id", "response_id"))
 
 
