@@ -597,3 +597,136 @@ def stream_alerts(tables_dir: str, recipients=("alerts@example.com",)) -> list[t
         html = "<p>" + text.replace("&", "&amp;").replace("<", "&lt;").replace(">", "&gt;") + "</p>"
         out.append((rid, src, sid, list(recipients), "Data Quality Issue Detected", html))
     return out
+
+
+# ---- landing quarantine, gaps, examples, rules ---------------------------------
+
+def misfit(v, dtype):
+    if v is None:
+        return False
+    if isinstance(v, bool):
+        return True
+    if dtype == "bigint":
+        return not isinstance(v, int)
+    if dtype == "double":
+        return not isinstance(v, (int, float))
+    return not isinstance(v, str)
+
+
+def corrupt(tables_dir: str) -> list[tuple]:
+    sp = specs(tables_dir)
+    r = load(tables_dir, "api_responses")
+    r = r[r["http_status"] == 200].drop_duplicates("response_id")
+    out = []
+    for _, x in r.iterrows():
+        spec = sp[x["dataset"]]
+        d = parse(x["body"])
+        if d is None:
+            out.append((x["response_id"], x["run_id"], x["source"], x["dataset"], x["page"], "unparsable", ()))
+            continue
+        arr = d.get(spec["record_path"]) if isinstance(d, dict) else None
+        bad = set()
+        for rec in arr if isinstance(arr, list) else []:
+            if isinstance(rec, dict):
+                for p, c, t in spec["fields"]:
+                    if misfit(rec.get(p), t):
+                        bad.add(c)
+        if bad:
+            out.append((x["response_id"], x["run_id"], x["source"], x["dataset"], x["page"], "bad_value",
+                        tuple(sorted(bad))))
+    return out
+
+
+def gaps(tables_dir: str, page_size=30) -> list[tuple]:
+    r = load(tables_dir, "api_responses")
+    ch = chosen(tables_dir)
+    parsed_pages = set()
+    for _, x in ch.iterrows():
+        if parse(x["body"]) is not None:
+            parsed_pages.add((x["run_id"], x["source"], x["dataset"], x["page"]))
+    any_row = set(zip(r["run_id"], r["source"], r["dataset"], r["page"]))
+    ok200 = set(zip(*[r[r["http_status"] == 200][c] for c in ("run_id", "source", "dataset", "page")]))
+    out = []
+    for run_id, source, dataset, expected, _, _ in completeness(tables_dir):
+        if expected is None:
+            continue
+        for page in range(0, -(-expected // page_size)):
+            k = (run_id, source, dataset, page)
+            if k in parsed_pages:
+                continue
+            reason = "unparsable" if k in ok200 else ("failed" if k in any_row else "not_requested")
+            out.append((*k, reason))
+    return out
+
+
+def failure_examples(tables_dir: str) -> list[tuple]:
+    import re
+    results = suite(tables_dir)
+    sp = specs(tables_dir)
+    cs = {c["check_name"]: c for c in check_specs(tables_dir)}
+    out = []
+    for run_id, source, ds, name, col, total, failed, obs, thr, passed in results:
+        if passed:
+            continue
+        c = cs[name]
+        idc = sp[ds]["keys"][0]
+        types = types_of(tables_dir, ds)
+        rows = [r for r in bronze_dicts(tables_dir, ds) if (r["run_id"], r["source"]) == (run_id, source)]
+        if col and col not in types:
+            vals = extra_values(tables_dir, ds, col)
+            allrows = bronze_dicts(tables_dir, ds)
+            keep = [(r, v) for r, v in zip(allrows, vals) if (r["run_id"], r["source"]) == (run_id, source)]
+            rows = []
+            for r, v in keep:
+                r[col] = v
+                rows.append(r)
+            types[col] = "string"
+        kind = c["kind"]
+        if kind == "missing":
+            bad = [r for r in rows if is_missing(r[col] if col else None, types.get(col, "string"))]
+        elif kind == "range":
+            lo, hi = c["min_value"], c["max_value"]
+            lo = None if lo is None or (isinstance(lo, float) and math.isnan(lo)) else lo
+            hi = None if hi is None or (isinstance(hi, float) and math.isnan(hi)) else hi
+            bad = [r for r in rows if not is_missing(r[col], types[col])
+                   and ((lo is not None and r[col] < lo) or (hi is not None and r[col] > hi))]
+        elif kind == "format":
+            p = re.compile((c["pattern"] or r"\A[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}\z").replace(r"\z", r"\Z"))
+            bad = [r for r in rows if not is_missing(r[col], types[col]) and not p.fullmatch(str(r[col]))]
+        elif kind == "in_set":
+            allowed = set(c["allowed"] or ())
+            bad = [r for r in rows if not is_missing(r[col], types[col]) and r[col] not in allowed]
+        elif kind == "rule":
+            bad = [r for r in rows if c["predicate"] and eval_rule(c["predicate"], r) is False]
+        else:
+            counts = {}
+            for r in rows:
+                if r[col] is not None:
+                    counts[r[col]] = counts.get(r[col], 0) + 1
+            bad = [r for r in rows if r[col] is not None and counts[r[col]] > 1]
+        ids = sorted({r[idc] for r in bad if r[idc] is not None})[:5]
+        out.append((run_id, source, ds, name, failed, tuple(ids)))
+    return out
+
+
+def rules_applied(tables_dir: str) -> list[tuple]:
+    rules = [c for c in check_specs(tables_dir) if c["dataset"] == "orders" and c["kind"] == "rule" and c["enabled"]]
+    out = []
+    for r in bronze(tables_dir, "orders"):
+        d = dict(zip(["run_id", "source", "cart_id", "user_id", "cart_total", "cart_discounted_total",
+                      "total_products", "total_quantity"], r))
+        broken = tuple(sorted(c["check_name"] for c in rules if c["predicate"] and eval_rule(c["predicate"], d) is False))
+        out.append((*r, broken, not broken))
+    return out
+
+
+def unusable_users(tables_dir: str) -> list[tuple]:
+    spec = specs(tables_dir)["users"]
+    types = types_of(tables_dir, "users")
+    out = []
+    cols = ["run_id", "source"] + [c for _, c, _ in spec["fields"]]
+    for r in bronze(tables_dir, "users"):
+        d = dict(zip(cols, r))
+        reasons = tuple(sorted(f"missing:{c}" for c in spec["required"] if is_missing(d[c], types[c])))
+        out.append((*r, reasons, not reasons))
+    return out
