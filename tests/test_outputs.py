@@ -148,3 +148,43 @@ def test_write_runs_replaces_only_present_runs(spark):
     replace_run(spark.createDataFrame([], "run_id string, v int"), path, "r1")
     back = read_runs(spark, path, df.schema)
     assert sorted(tuple(r) for r in back.select("run_id", "v").collect()) == [("r2", 5)]
+
+
+def test_missing_run_log_reads_empty(spark):
+    from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+    from tidewater.sources.sinks import read_runs_or_empty
+    schema = StructType([StructField("run_id", StringType()), StructField("orders_rows", LongType())])
+    assert read_runs_or_empty(spark, _scratch() + "/never_written", schema).count() == 0
+
+
+def test_text_documents_are_read_whole(spark):
+    from tidewater.sources.sinks import read_text_documents
+    root = _scratch()
+    # made-up summary text for the test
+    with open(f"{root}/a.txt", "w", encoding="utf-8") as fh:
+        fh.write("line one\nline two\n\nISSUES_FOUND=True")
+    rows = read_text_documents(spark, root).collect()
+    assert len(rows) == 1 and rows[0]["text"].endswith("ISSUES_FOUND=True")
+
+
+def test_ingest_records_attempts_and_raises_on_lost_pages(spark):
+    from tidewater.sources.http import PagesExhausted, ingest
+    reqs = spark.createDataFrame([("2026-01-01", "shop-a", "orders", 0, "u0"), ("2026-01-01", "shop-a", "orders", 1, "u1")],
+                                 "run_id string, source string, dataset string, page bigint, url string")
+
+    def flaky(request, attempt, timeout):
+        # made-up replies: page 0 succeeds on the second attempt, page 1 always times out
+        if request["page"] == 0 and attempt == 2:
+            return 200, '{"carts": [], "total": 0, "skip": 0, "limit": 30}'
+        if request["page"] == 0:
+            return 503, '{"message": "busy"}'
+        raise TimeoutError("slow")
+
+    path = _scratch() + "/attempts"
+    with pytest.raises(PagesExhausted):
+        ingest(reqs, path, transport=flaky, sleep=lambda s: None)
+    got = spark.read.parquet(path).orderBy("page", "attempt").select("page", "attempt", "http_status", "error").collect()
+    assert [tuple(r) for r in got] == [(0, 1, 503, "HTTP 503"), (0, 2, 200, None),
+                                        (1, 1, None, "timeout after 10s"), (1, 2, None, "timeout after 10s"),
+                                        (1, 3, None, "timeout after 10s")]

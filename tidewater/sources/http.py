@@ -98,5 +98,30 @@ def fetch_pages(requests: DataFrame, transport: Transport = urllib_transport, at
 def exhausted_pages(attempts: DataFrame) -> DataFrame:
     """Pages whose every attempt failed."""
     return (attempts.groupBy("run_id", "source", "dataset", "page")
-            .agg(F.bool_or(F.col("http_status") == 200).alias("ok"), F.count("*").alias("attempts"))
+            .agg(F.coalesce(F.bool_or(F.col("http_status") == 200), F.lit(False)).alias("ok"),
+                 F.count("*").alias("attempts"))
             .filter(~F.col("ok")))
+
+
+class PagesExhausted(RuntimeError):
+    """Raised by ``ingest`` when some page failed every attempt."""
+
+
+def ingest(requests: DataFrame, path: str, transport: Transport = urllib_transport, **fetch_options) -> DataFrame:
+    """Fetch pages, record every attempt under ``path`` by run, then check for lost pages.
+
+    Attempts are written before anything reads them, so a task Spark reruns
+    cannot make the recorded attempts disagree with what later stages see.
+    Raises ``PagesExhausted`` (after recording) when a page used up its
+    attempts; returns the recorded attempts otherwise.
+    """
+    from tidewater.sources.sinks import write_runs
+    attempts = fetch_pages(requests, transport=transport, **fetch_options)
+    write_runs(attempts, path)
+    spark = requests.sparkSession
+    recorded = spark.read.schema(attempts.schema).option("basePath", path).parquet(path).select(*attempts.columns)
+    lost = exhausted_pages(recorded)
+    n = lost.count()
+    if n:
+        raise PagesExhausted(f"{n} page(s) failed every attempt; see {path}")
+    return recorded

@@ -41,3 +41,24 @@ def read_runs(spark: SparkSession, path: str, schema: StructType, fmt: str = "pa
     if run_ids is not None:
         df = df.filter(F.col("run_id").isin(run_ids))
     return df
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS, object store)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def read_runs_or_empty(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
+    """Like ``read_runs``, but a table that was never written reads as an empty frame."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return read_runs(spark, path, schema, fmt).select(*schema.fieldNames())
+
+
+def read_text_documents(spark: SparkSession, path: str) -> DataFrame:
+    """Each file under ``path`` as one row (path, text): loose summaries or reports written as text."""
+    from pyspark.sql import functions as F
+    return (spark.read.text(path, wholetext=True)
+            .select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("text")))

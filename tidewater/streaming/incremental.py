@@ -166,11 +166,17 @@ def stream_check_missing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_stream_alerts(spark: SparkSession, tables_dir: str, out: str,
-                      recipients: Optional[list[str]] = None) -> None:
-    """Queue one alert per run and source as summaries carrying the issue tag arrive."""
+                      recipients: Optional[list[str]] = None, lateness: str = "30 days") -> None:
+    """Queue one alert per run and source as summaries carrying the issue tag arrive.
+
+    State is one row per (run, source), keyed with the run's start day under
+    a watermark, so runs older than ``lateness`` behind the newest are closed.
+    """
     from tidewater.functions.values import alert_flag
-    summaries = stream_table(spark, tables_dir, "run_summaries").filter(alert_flag(F.col("summary")))
-    first = (summaries.groupBy("run_id", "source")
+    summaries = (stream_table(spark, tables_dir, "run_summaries").filter(alert_flag(F.col("summary")))
+                 .withColumn("run_start", utc_midnight(F.to_date("run_id")))
+                 .withWatermark("run_start", lateness))
+    first = (summaries.groupBy("run_start", "run_id", "source")
              .agg(F.min(F.struct("created_at", "summary_id", "summary")).alias("_s"))
              .select("run_id", "source", "_s.summary_id", "_s.summary"))
     rcpt = list(recipients or DEFAULT_RECIPIENTS)
