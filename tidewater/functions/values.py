@@ -38,21 +38,26 @@ def fits_type(v: Column, data_type: str) -> Column:
     only JSON strings fit string.  NULL for an absent key or a JSON null.
     """
     kind = json_kind(v)
-    present = v.isNotNull() & ~F.is_variant_null(v)
+    return F.when(kind.isNotNull() & (kind != "VOID"), _kind_fits(kind, data_type))
+
+
+def _kind_fits(kind: Column, data_type: str) -> Column:
     if data_type == "bigint":
-        ok = kind == "BIGINT"
-    elif data_type == "double":
-        ok = _is_number(kind)
-    elif data_type == "string":
-        ok = kind == "STRING"
-    else:
-        raise ValueError(f"unsupported data type {data_type!r}")
-    return F.when(present, ok)
+        return kind == "BIGINT"
+    if data_type == "double":
+        return _is_number(kind)
+    if data_type == "string":
+        return kind == "STRING"
+    raise ValueError(f"unsupported data type {data_type!r}")
 
 
 def typed_value(v: Column, data_type: str) -> Column:
-    """The leaf as a value of the declared type, or NULL when it does not fit."""
-    return F.when(fits_type(v, data_type), F.variant_get(v, "$", data_type))
+    """The leaf as a value of the declared type, or NULL when it does not fit.
+
+    An absent key has no kind and a JSON null has kind VOID, so one kind
+    test covers them.
+    """
+    return F.when(_kind_fits(json_kind(v), data_type), F.variant_get(v, "$", data_type))
 
 
 def is_missing(c: Column, data_type: str) -> Column:

@@ -72,13 +72,39 @@ def etl_stats(null_rate_rows: DataFrame, snapshot: DataFrame) -> DataFrame:
                     "rows", "nulls", "null_rate"))
 
 
+def column_values(wide: DataFrame, specs: list[DatasetSpec]) -> DataFrame:
+    """Long form (run_id, source, dataset, column_name, value) of every non-NULL bronze value.
+
+    Values become their exact string form: doubles after folding -0.0 into
+    0.0, so NaN is the single value 'NaN'.
+    """
+    def arr(s):
+        return F.array(*[F.struct(F.lit(f.column_name).alias("column_name"),
+                                  (F.col(f.column_name) + F.lit(0.0) if f.data_type == "double"
+                                   else F.col(f.column_name)).cast("string").alias("value"))
+                         for f in s.fields])
+    entries = None
+    for s in specs:
+        entries = F.when(F.col("dataset") == s.dataset, arr(s)) if entries is None \
+            else entries.when(F.col("dataset") == s.dataset, arr(s))
+    return (wide.select("run_id", "source", "dataset", F.inline(entries))
+            .filter(F.col("value").isNotNull()))
+
+
 def column_profile(wide: DataFrame, specs: list[DatasetSpec]) -> DataFrame:
-    """Per run, source, dataset and column: counts, distinct values, numeric range and mean, lengths."""
+    """Per run, source, dataset and column: counts, distinct values, numeric range and mean, lengths.
+
+    Plain statistics come from one wide aggregation.  Exact distinct counts
+    come from the long form of the values: a keyed aggregation on
+    (run, source, dataset, column, value) removes repeats map-side, and a
+    second one counts what is left; this avoids expanding every row once
+    per column for many DISTINCT aggregates.
+    """
     cols = _columns(specs)
     aggs = [F.count("*").alias("_rows")]
     for c, t in cols.items():
         col = F.col(c)
-        aggs += [F.count_if(col.isNull()).alias(f"_n_{c}"), F.count_distinct(col).alias(f"_d_{c}")]
+        aggs.append(F.count_if(col.isNull()).alias(f"_n_{c}"))
         if t == "string":
             aggs += [F.min(F.length(col)).alias(f"_lo_{c}"), F.max(F.length(col)).alias(f"_hi_{c}")]
         else:
@@ -91,15 +117,19 @@ def column_profile(wide: DataFrame, specs: list[DatasetSpec]) -> DataFrame:
         return F.struct(
             F.lit(c).alias("column_name"),
             F.col(f"_n_{c}").cast("bigint").alias("nulls"),
-            F.col(f"_d_{c}").cast("bigint").alias("distinct_values"),
             (F.col(f"_lo_{c}") if isnum else F.lit(None)).cast("double").alias("min_num"),
             (F.col(f"_hi_{c}") if isnum else F.lit(None)).cast("double").alias("max_num"),
             (F.col(f"_m_{c}") if isnum else F.lit(None)).cast("double").alias("mean_num"),
             (F.lit(None) if isnum else F.col(f"_lo_{c}")).cast("int").alias("min_len"),
             (F.lit(None) if isnum else F.col(f"_hi_{c}")).cast("int").alias("max_len"))
-    return (g.select("run_id", "source", "dataset", F.col("_rows").cast("bigint").alias("rows"),
+    stats = g.select("run_id", "source", "dataset", F.col("_rows").cast("bigint").alias("rows"),
                      _inline_per_dataset(specs, entry))
-            .select("run_id", "source", "dataset", "column_name", "rows", "nulls", "distinct_values",
+    key = ["run_id", "source", "dataset", "column_name"]
+    distinct = (column_values(wide, specs).select(*key, "value").distinct()
+                .groupBy(*key).agg(F.count("*").cast("bigint").alias("distinct_values")))
+    return (stats.join(distinct, key, "left")
+            .select(*key, "rows", "nulls",
+                    F.coalesce(F.col("distinct_values"), F.lit(0)).cast("bigint").alias("distinct_values"),
                     "min_num", "max_num", "mean_num", "min_len", "max_len"))
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import Optional
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,7 +13,9 @@ from tidewater.operators import report as RP
 from tidewater.operators.row_count import label_row_counts, row_counts
 from tidewater.plans.inputs import Inputs
 from tidewater.sources import responses as R
+from tidewater.session import work_dir
 from tidewater.sources.envelopes import bronze_of, parse_envelopes
+from tidewater.sources.sinks import read_runs, write_runs
 
 
 def suite_results(inp: Inputs, kinds=None, enabled_only: bool = True) -> DataFrame:
@@ -19,9 +23,18 @@ def suite_results(inp: Inputs, kinds=None, enabled_only: bool = True) -> DataFra
     return C.run_checks(wide, R.runs(inp.responses), inp.specs, inp.checks, kinds, enabled_only)
 
 
-def expectation_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every enabled declared check for every run and source, from one scan of bronze."""
-    return suite_results(Inputs(spark, tables_dir)).select(*C.RESULT_COLUMNS)
+def expectation_suite(spark: SparkSession, tables_dir: str, history_path: Optional[str] = None) -> DataFrame:
+    """Every enabled declared check for every run and source, from one scan of bronze.
+
+    Checks read bronze as landed, before any row is rejected.  The results
+    are appended to the quality history (partitioned by run, so a rerun
+    replaces its own run's results) and read back from it.
+    """
+    results = suite_results(Inputs(spark, tables_dir)).select(*C.RESULT_COLUMNS) \
+        .withColumn("written_at", F.current_timestamp())
+    path = history_path or work_dir(spark, "quality_history")
+    write_runs(results, path)
+    return read_runs(spark, path, results.schema).select(*C.RESULT_COLUMNS)
 
 
 def check_missing(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -138,11 +151,18 @@ def schema_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.schema_snapshot(Inputs(spark, tables_dir).table("dataset_specs"))
 
 
-def etl_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The documented run log: per run, source, dataset and column, position, type and null statistics."""
+def etl_stats(spark: SparkSession, tables_dir: str, log_path: Optional[str] = None) -> DataFrame:
+    """The documented run log: per run, source, dataset and column, position, type and null statistics.
+
+    Each bronze table is read once per run (one aggregation over all of
+    them); the statistics are written with the run log, by run.
+    """
     inp = Inputs(spark, tables_dir)
-    return P.etl_stats(P.null_rates(inp.wide(), R.runs(inp.responses), inp.specs),
-                       P.schema_snapshot(inp.table("dataset_specs")))
+    stats = P.etl_stats(P.null_rates(inp.wide(), R.runs(inp.responses), inp.specs),
+                        P.schema_snapshot(inp.table("dataset_specs")))
+    path = log_path or work_dir(spark, "run_log")
+    write_runs(stats, f"{path}/column_stats")
+    return read_runs(spark, f"{path}/column_stats", stats.schema).select(*stats.columns)
 
 
 def column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

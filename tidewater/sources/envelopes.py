@@ -133,7 +133,7 @@ def typed_columns(specs: list[DatasetSpec], extra: Optional[dict[str, list[Field
                 if f.column_name == name:
                     return typed_value(F.col("rec")[f.source_path], dtype)
             return None
-        cols.append(_by_dataset(specs, pick).cast(dtype).alias(name))
+        cols.append(_by_dataset(specs, pick).alias(name))
     return cols
 
 
