@@ -127,6 +127,13 @@ def run_checks(wide: DataFrame, run_grid: DataFrame, specs: list[DatasetSpec],
     ``wide`` is the multi-dataset bronze frame (``wide_bronze``), read before
     any row is rejected.  ``run_grid`` holds (run_id, source) pairs; runs
     with no bronze rows get total_rows 0 and pass every row check.
+
+    One pass: the first aggregation is keyed by (run, source, dataset) and
+    the value of each dataset's first ``unique`` check, summing every row
+    check's failures; the second drops that value, adding the rows of values
+    seen more than once.  A repeated value therefore costs one partial row,
+    and the landed bodies are scanned and parsed once.  Further ``unique``
+    checks on the same dataset take one extra keyed count each.
     """
     chosen = _selected(checks, specs, kinds, enabled_only)
     datasets = [s.dataset for s in specs]
@@ -139,28 +146,50 @@ def run_checks(wide: DataFrame, run_grid: DataFrame, specs: list[DatasetSpec],
                        *[c for c in needed if c in wide.columns])
     data = rows.unionByName(placeholders, allowMissingColumns=True)
 
-    aggs = [F.count_if(F.col("_row")).alias("total_rows")]
-    for c in chosen:
-        if c.kind == "unique":
-            continue
+    uniq = [c for c in chosen if c.kind == "unique" and c.column_name]
+    primary: dict[str, CheckSpec] = {}
+    for c in uniq:
+        primary.setdefault(c.dataset, c)
+    extra_uniq = [c for c in uniq if primary[c.dataset] is not c]
+    uv = None
+    for d, c in primary.items():
+        v = F.col(c.column_name).cast("string")
+        uv = F.when(F.col("dataset") == d, v) if uv is None else uv.when(F.col("dataset") == d, v)
+    data = data.withColumn("_uv", uv if uv is not None else F.lit(None).cast("string"))
+
+    first = [F.count_if(F.col("_row")).alias("total_rows"),
+             F.count_if(F.col("_row") & F.col("_uv").isNotNull()).alias("_uv_rows")]
+    row_checks = [c for c in chosen if c.kind != "unique"]
+    for c in row_checks:
         dtype = column_type(specs, checks, c.dataset, c.column_name) if c.column_name else "string"
-        aggs.append(F.count_if(F.col("_row") & (F.col("dataset") == c.dataset)
-                               & failing(c, dtype)).alias(f"_f{c.spec_id}"))
-    grouped = data.groupBy("run_id", "source", "dataset").agg(*aggs)
-
-    per_check = F.array(*[F.struct(*_meta(c), (F.lit(0) if c.kind == "unique" else F.col(f"_f{c.spec_id}"))
-                                   .cast("bigint").alias("row_failed")) for c in chosen])
+        first.append(F.count_if(F.col("_row") & (F.col("dataset") == c.dataset)
+                                & failing(c, dtype)).alias(f"_f{c.spec_id}"))
+    per_value = data.groupBy("run_id", "source", "dataset", "_uv").agg(*first)
+    second = [F.sum("total_rows").alias("total_rows"),
+              F.sum(F.when(F.col("_uv").isNotNull() & (F.col("_uv_rows") > 1), F.col("_uv_rows"))
+                    .otherwise(0)).alias("_dup_rows")]
+    second += [F.sum(f"_f{c.spec_id}").alias(f"_f{c.spec_id}") for c in row_checks]
+    grouped = per_value.groupBy("run_id", "source", "dataset").agg(*second)
+
+    def failed_of(c: CheckSpec):
+        if c.kind != "unique":
+            return F.col(f"_f{c.spec_id}")
+        if primary.get(c.dataset) is c:
+            return F.col("_dup_rows")
+        return F.lit(0)
+    per_check = F.array(*[F.struct(*_meta(c), failed_of(c).cast("bigint").alias("row_failed")) for c in chosen])
     long = (grouped.select("run_id", "source", "dataset", "total_rows", F.inline(per_check))
             .filter(F.col("check_dataset") == F.col("dataset")).drop("check_dataset"))
 
-    uniq = _unique_failures(wide, chosen)
-    if uniq is not None:
-        long = long.join(uniq, ["run_id", "source", "spec_id"], "left")
+    more = _unique_failures(wide, extra_uniq)
+    if more is not None:
+        long = long.join(more, ["run_id", "source", "spec_id"], "left")
         failed = F.col("row_failed") + F.coalesce(F.col("unique_failed"), F.lit(0))
     else:
         failed = F.col("row_failed")
     observed = safe_rate(F.col("failed_rows"), F.col("total_rows"))
     return (long.withColumn("failed_rows", failed.cast("bigint"))
+            .withColumn("total_rows", F.col("total_rows").cast("bigint"))
             .withColumn("observed", observed)
             .withColumn("passed", F.col("observed").isNull() | (F.col("observed") <= F.col("threshold")))
             .select(*RESULT_COLUMNS, "spec_id", "kind"))
