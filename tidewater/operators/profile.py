@@ -216,30 +216,33 @@ def duplicate_records(wide: DataFrame, specs: list[DatasetSpec]) -> DataFrame:
 def approx_distinct_values(wide: DataFrame, specs: list[DatasetSpec], rsd: float = 0.02) -> DataFrame:
     """HyperLogLog++ estimate of distinct non-NULL values per column, over all runs.
 
-    Values are unpivoted to (dataset, column_name, 64-bit hash of the value)
-    and sketched with one HyperLogLog++ per column group, so long strings are
-    not carried and each aggregation holds a single small sketch.  Typed
-    values hash by their exact string form; -0.0 is folded into 0.0 and every
-    NaN is the one string 'NaN'.  Below a few thousand values the sketch
-    counts linearly and is near exact; above, rsd is its standard error.
+    Values are unpivoted to (dataset, column_name, 64-bit hash of the typed
+    value) and sketched with one HyperLogLog++ per column group, so long
+    strings are not carried and each aggregation holds a single small
+    sketch.  Strings hash their exact bytes; doubles hash their canonical
+    bits after folding -0.0 into 0.0, so every NaN is one value.  Below a
+    few thousand values the sketch counts linearly and is near exact; above,
+    ``rsd`` is its standard error.
     """
+    def hashed(c: str, t: str):
+        v = F.col(c) + F.lit(0.0) if t == "double" else F.col(c)
+        return F.when(F.col(c).isNotNull(), F.xxhash64(v))
+
     def arr(s):
         return F.array(*[F.struct(F.lit(f.column_name).alias("column_name"),
-                                  (F.col(f.column_name) + F.lit(0.0) if f.data_type == "double"
-                                   else F.col(f.column_name)).cast("string").alias("value"))
+                                  hashed(f.column_name, f.data_type).alias("h"))
                          for f in s.fields])
     entries = None
     for s in specs:
         entries = F.when(F.col("dataset") == s.dataset, arr(s)) if entries is None \
             else entries.when(F.col("dataset") == s.dataset, arr(s))
     long = wide.select("dataset", F.inline(entries))
-    hashed = F.when(F.col("value").isNotNull(), F.xxhash64("value"))
     g = long.groupBy("dataset", "column_name").agg(
         F.count("*").cast("bigint").alias("rows"),
-        F.approx_count_distinct(hashed, rsd).cast("bigint").alias("approx_distinct"))
+        F.approx_count_distinct("h", rsd).cast("bigint").alias("approx_distinct"))
     names = wide.sparkSession.createDataFrame(
         [(s.dataset, f.column_name) for s in specs for f in s.fields], "dataset string, column_name string")
-    out = names.join(g, ["dataset", "column_name"], "left")
+    out = names.join(F.broadcast(g), ["dataset", "column_name"], "left")
     return out.select("dataset", "column_name", F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"),
                       F.coalesce(F.col("approx_distinct"), F.lit(0)).cast("bigint").alias("approx_distinct"))
 
