@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidewater.operators.checks import extra_fields_for_checks
 from tidewater.sources import responses as R
 from tidewater.sources import tables
-from tidewater.sources.envelopes import wide_bronze
+from tidewater.sources.envelopes import bronze_from_responses
 from tidewater.specs import CheckSpec, DatasetSpec, spec_for
 
 
@@ -58,5 +58,8 @@ class Inputs:
         if key not in cache:
             specs = self.specs if datasets is None else [self.spec(d) for d in datasets]
             extra = extra_fields_for_checks(specs, self.checks) if datasets is None or with_check_columns else None
-            cache[key] = wide_bronze(self.chosen([s.dataset for s in specs]), specs, extra)
+            resp = self.responses
+            if datasets is not None:
+                resp = resp.filter(resp["dataset"].isin([s.dataset for s in specs]))
+            cache[key] = bronze_from_responses(resp, specs, extra)
         return cache[key]

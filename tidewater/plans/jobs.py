@@ -23,7 +23,7 @@ from tidewater.plans.inputs import Inputs
 from tidewater.plans.summaries import DEFAULT_RECIPIENTS
 from tidewater.session import work_dir
 from tidewater.sources import responses as R
-from tidewater.sources.envelopes import column_types, wide_bronze
+from tidewater.sources.envelopes import bronze_from_responses, column_types, wide_bronze
 from tidewater.sources.landing import landed_pages, read_landing, write_landing
 from tidewater.sources.sinks import read_runs, replace_run, write_runs
 from tidewater.specs import CheckSpec, DatasetSpec
@@ -103,7 +103,7 @@ def transform_to_bronze(spark: SparkSession, responses: DataFrame, specs: list[D
     datasets = [s.dataset for s in specs]
     grid = R.runs(responses)
     try:
-        wide = wide_bronze(R.latest_success_per_page(responses), specs, extra_fields_for_checks(specs, checks))
+        wide = bronze_from_responses(responses, specs, extra_fields_for_checks(specs, checks))
         write_bronze(wide, f"{out}/bronze")
         log = run_log(bronze_counts(spark, f"{out}/bronze", specs), grid, datasets)
         write_runs(log, f"{out}/run_log")

@@ -162,3 +162,49 @@ def wide_bronze(chosen: DataFrame, specs: list[DatasetSpec],
 def bronze_of(wide: DataFrame, spec: DatasetSpec) -> DataFrame:
     """One dataset's bronze table: run_id, source and its record columns in order."""
     return wide.filter(F.col("dataset") == spec.dataset).select("run_id", "source", *spec.columns)
+
+
+def typed_records(specs: list[DatasetSpec], extra: Optional[dict[str, list[Field]]] = None) -> Column:
+    """The ``records`` array with each element reduced to its typed bronze columns.
+
+    A null element stays a struct of NULLs, so it still gives a bronze row.
+    """
+    types = column_types(specs, extra)
+
+    def one(rec):
+        fields = []
+        for name, dtype in types.items():
+            expr = None
+            for s in specs:
+                for f in list(s.fields) + list((extra or {}).get(s.dataset, [])):
+                    if f.column_name == name:
+                        v = typed_value(rec[f.source_path], dtype)
+                        expr = F.when(F.col("dataset") == s.dataset, v) if expr is None \
+                            else expr.when(F.col("dataset") == s.dataset, v)
+            fields.append((expr if expr is not None else F.lit(None).cast(dtype)).alias(name))
+        return F.struct(*fields)
+    return F.transform(F.col("records"), one)
+
+
+def bronze_from_responses(responses: DataFrame, specs: list[DatasetSpec],
+                          extra: Optional[dict[str, list[Field]]] = None) -> DataFrame:
+    """The multi-dataset bronze frame straight from the fetch log.
+
+    Successful bodies are parsed and typed where they are read; only the
+    compact typed record arrays cross the shuffle that picks each page's
+    latest successful response (``row_number() == 1``, limited per task
+    before the shuffle).  A page whose chosen body is not valid JSON gives
+    no rows.
+    """
+    from tidewater.sources.responses import PAGE_KEY, successful
+    from pyspark.sql import Window
+    parsed = parse_envelopes(successful(responses), specs, extra)
+    slim = parsed.select(*PAGE_KEY, "response_id", "requested_at", typed_records(specs, extra).alias("typed"))
+    w = Window.partitionBy(*PAGE_KEY).orderBy(F.col("requested_at").desc(), F.col("response_id").desc())
+    chosen = slim.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1)
+    rows = (chosen.select("run_id", "source", "dataset", "page", "response_id",
+                          F.posexplode_outer("typed").alias("pos", "_r"))
+            .filter(F.col("pos").isNotNull()))
+    cols = list(column_types(specs, extra))
+    return rows.select("run_id", "source", "dataset", "page", "response_id", "pos",
+                       *[F.col("_r")[c].alias(c) for c in cols])
