@@ -181,3 +181,35 @@ def test_frequent_values_bound_holds_when_counters_are_cut(spark, small):
             assert key in got
         if key in got:
             assert n <= got[key]["approx_count"] <= n + total / (k + 1)
+
+
+@pytest.mark.parametrize("which", WHICH)
+def test_record_value_drift(spark, request, which):
+    import math
+    d = request.getfixturevalue(which)
+    series = {}
+    for ds, spec in brute.specs(d).items():
+        rows = brute.bronze_dicts(d, ds)
+        for _, c, t in spec["fields"]:
+            if t == "string":
+                continue
+            per_run = {}
+            for r in rows:
+                v = r[c]
+                if v is not None and not (isinstance(v, float) and math.isnan(v)):
+                    per_run.setdefault((r["run_id"], r["source"]), []).append(float(v))
+                else:
+                    per_run.setdefault((r["run_id"], r["source"]), [])
+            for (rid, src), vals in per_run.items():
+                series[(rid, src, ds, c)] = vals
+    got = {(r["run_id"], r["source"], r["dataset"], r["column_name"]): r
+           for r in quality.record_value_drift(spark, d).collect()}
+    assert set(got) == set(series)
+    for k, vals in series.items():
+        r = got[k]
+        assert r["n"] == len(vals)
+        if vals:
+            assert abs(r["mean"] - sum(vals) / len(vals)) < 1e-6 * max(1.0, abs(r["mean"]))
+            assert r["p50"] in vals
+        prev = sorted(x[0] for x in series if x[1:] == k[1:] and x[0] < k[0])
+        assert r["previous_run"] == (prev[-1] if prev else None)

@@ -330,3 +330,38 @@ def approx_frequent_values(wide: DataFrame, specs: list[DatasetSpec], support: f
     return (out.filter(F.col("approx_count") >= F.lit(support) * F.col("total"))
             .select("dataset", "column_name", "value", F.col("approx_count").cast("bigint"),
                     F.col("total").cast("bigint").alias("n")))
+
+
+def value_drift(wide: DataFrame, specs: list[DatasetSpec], accuracy: int = 10000) -> DataFrame:
+    """Per run, source, dataset and numeric column: mean and median against the previous run.
+
+    A silent change of unit or currency (cents for dollars, a new default)
+    keeps row counts and null rates intact but moves the centre of a column.
+    Means and approximate medians (non-NULL, non-NaN values) come from one
+    aggregation per run; the previous run of each (source, dataset, column)
+    series comes from ``lag`` over one row per run.
+    """
+    nums = {c: t for c, t in _columns(specs).items() if t in ("bigint", "double")}
+    aggs = []
+    for c in nums:
+        v = F.col(c).cast("double")
+        v = F.when(~F.isnan(v), v)
+        aggs += [F.count(v).alias(f"_n_{c}"), F.avg(v).alias(f"_m_{c}"),
+                 F.percentile_approx(v, 0.5, accuracy).alias(f"_q_{c}")]
+    g = wide.groupBy("run_id", "source", "dataset").agg(*aggs)
+    out = None
+    for s in specs:
+        arr = F.array(*[F.struct(F.lit(f.column_name).alias("column_name"),
+                                 F.col(f"_n_{f.column_name}").cast("bigint").alias("n"),
+                                 F.col(f"_m_{f.column_name}").alias("mean"),
+                                 F.col(f"_q_{f.column_name}").cast("double").alias("p50"))
+                        for f in s.fields if f.data_type in ("bigint", "double")])
+        out = F.when(F.col("dataset") == s.dataset, arr) if out is None else out.when(F.col("dataset") == s.dataset, arr)
+    long = g.select("run_id", "source", "dataset", F.inline(out))
+    w = Window.partitionBy("source", "dataset", "column_name").orderBy("run_id")
+    return (long.withColumn("previous_run", F.lag("run_id").over(w))
+            .withColumn("previous_mean", F.lag("mean").over(w))
+            .withColumn("previous_p50", F.lag("p50").over(w))
+            .withColumn("mean_change", safe_rate(F.col("mean") - F.col("previous_mean"), F.abs(F.col("previous_mean"))))
+            .select("run_id", "source", "dataset", "column_name", "n", "mean", "p50", "previous_run",
+                    "previous_mean", "previous_p50", "mean_change"))

@@ -199,3 +199,9 @@ def approx_frequent_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Heavy-hitter values (at least 1% of a column) from bounded per-task summaries."""
     inp = Inputs(spark, tables_dir)
     return P.approx_frequent_values(inp.wide(), inp.specs)
+
+
+def record_value_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean and median of every numeric bronze column per run, with the change since the previous run."""
+    inp = Inputs(spark, tables_dir)
+    return P.value_drift(inp.wide(), inp.specs)
