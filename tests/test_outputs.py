@@ -1,7 +1,6 @@
 """Sinks, reruns, silver merges and verdict strings."""
 
 import json
-import math
 import os
 import tempfile
 

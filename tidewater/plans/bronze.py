@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from tidewater.plans.inputs import Inputs
 from tidewater.sources import responses as R
-from tidewater.sources.envelopes import (bronze_of, explode_records, misfit_fields,
-                                         parse_envelopes, typed_value)
+from tidewater.sources.envelopes import bronze_of, explode_records, misfit_fields, parse_envelopes
 
 
 def _bronze(spark: SparkSession, tables_dir: str, dataset: str) -> DataFrame:
@@ -49,24 +48,22 @@ def flatten_by_spec(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per record and declared field, typed by the spec, in long form.
 
     New datasets need only a dataset_specs row: the field list drives the
-    unpivot, so no code names a column.
+    unpivot of the typed bronze frame, so no code names a column.
     """
     inp = Inputs(spark, tables_dir)
     specs = inp.specs
-    records = explode_records(parse_envelopes(inp.chosen(), specs))
     entries = None
     for s in specs:
         arr = F.array(*[
             F.struct(F.lit(f.column_name).alias("column_name"),
-                     typed_value(F.col("rec")[f.source_path], f.data_type).cast("string").alias("_s")
-                     if f.data_type == "string" else F.lit(None).cast("string").alias("_s"),
-                     typed_value(F.col("rec")[f.source_path], f.data_type).cast("double").alias("num_value")
-                     if f.data_type != "string" else F.lit(None).cast("double").alias("num_value"))
+                     (F.col(f.column_name) if f.data_type == "string" else F.lit(None)).cast("string").alias("_s"),
+                     (F.col(f.column_name) if f.data_type != "string" else F.lit(None)).cast("double")
+                     .alias("num_value"))
             for f in s.fields])
         entries = F.when(F.col("dataset") == s.dataset, arr) if entries is None \
             else entries.when(F.col("dataset") == s.dataset, arr)
-    out = records.select("run_id", "source", "dataset", "page", F.col("pos").cast("int").alias("pos"),
-                         F.inline(entries))
+    out = inp.wide().select("run_id", "source", "dataset", "page", F.col("pos").cast("int").alias("pos"),
+                            F.inline(entries))
     return out.select("run_id", "source", "dataset", "page", "pos", "column_name",
                       (F.col("_s").isNull() & F.col("num_value").isNull()).alias("is_null"),
                       "num_value", F.col("_s").alias("str_value"))

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tidewater.operators import fetch_log as FL
 from tidewater.plans.inputs import Inputs
 from tidewater.sources import responses as R
-from tidewater.sources.envelopes import parse_envelopes
 
 PAGE_SIZE = 30
 
@@ -36,7 +35,7 @@ def paging_gaps(spark: SparkSession, tables_dir: str, page_size: int = PAGE_SIZE
     has is one keyed aggregation over the fetch log.
     """
     inp = Inputs(spark, tables_dir)
-    chosen = parse_envelopes(inp.chosen(), inp.specs).select(*R.PAGE_KEY, "parsed", "total")
+    chosen = inp.chosen_envelopes().select(*R.PAGE_KEY, "parsed", "total")
     expected = (chosen.filter("parsed").groupBy("run_id", "source", "dataset")
                 .agg(F.max("total").alias("expected")).filter(F.col("expected").isNotNull()))
     # sequence(0, -1) counts down, so an expected total of 0 must give no pages at all

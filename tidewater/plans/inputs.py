@@ -46,6 +46,24 @@ class Inputs:
             resp = resp.filter(resp["dataset"].isin(datasets))
         return R.latest_success_per_page(resp)
 
+    def chosen_envelopes(self) -> DataFrame:
+        """Per page, the envelope summary of its latest successful response.
+
+        Columns: run_id, source, dataset, page, response_id, parsed, total,
+        skip, limit, n_records.  Bodies are parsed where they are read, so
+        only these narrow columns cross the page-choice shuffle.
+        """
+        from pyspark.sql import functions as F
+
+        from tidewater.sources.envelopes import parse_envelopes
+        parsed = parse_envelopes(R.successful(self.responses), self.specs)
+        n = F.size("records")
+        slim = parsed.select(*R.PAGE_KEY, "response_id", "requested_at", "parsed", "total", "skip", "limit",
+                             F.when(n >= 0, n).cast("bigint").alias("n_records"))
+        from pyspark.sql import Window
+        w = Window.partitionBy(*R.PAGE_KEY).orderBy(F.col("requested_at").desc(), F.col("response_id").desc())
+        return slim.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
+
     def wide(self, datasets: Optional[list[str]] = None, with_check_columns: bool = False) -> DataFrame:
         """The multi-dataset bronze frame.
 

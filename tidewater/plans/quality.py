@@ -14,7 +14,7 @@ from tidewater.operators.row_count import label_row_counts, row_counts
 from tidewater.plans.inputs import Inputs
 from tidewater.sources import responses as R
 from tidewater.session import work_dir
-from tidewater.sources.envelopes import bronze_of, parse_envelopes
+from tidewater.sources.envelopes import bronze_of
 from tidewater.sources.sinks import read_runs, write_runs
 
 
@@ -105,10 +105,10 @@ def failure_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
 def check_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records each envelope promises (its total) against the records landed."""
     inp = Inputs(spark, tables_dir)
-    parsed = parse_envelopes(inp.chosen(), inp.specs).filter(F.col("parsed"))
+    parsed = inp.chosen_envelopes().filter(F.col("parsed"))
     agg = (parsed.groupBy("run_id", "source", "dataset")
            .agg(F.max("total").alias("expected"),
-                F.sum(F.coalesce(F.size("records"), F.lit(0)).cast("bigint")).alias("landed")))
+                F.sum(F.coalesce(F.col("n_records"), F.lit(0))).alias("landed")))
     keys = inp.responses.select("run_id", "source", "dataset").distinct()
     out = keys.join(agg, ["run_id", "source", "dataset"], "left")
     landed = F.coalesce(F.when(F.col("landed") > 0, F.col("landed")), F.lit(0)).cast("bigint")
