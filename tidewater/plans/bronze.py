@@ -106,18 +106,28 @@ def _kind_of(v):
             .otherwise("string"))
 
 
-def inferred_fields(chosen: DataFrame, specs) -> DataFrame:
+def inferred_fields(responses: DataFrame, specs) -> DataFrame:
     """(run_id, source, dataset, field, inferred_type, present, nulls) from every record key.
 
-    Records are parsed as maps so every key is seen; kinds are counted per
-    field in one keyed aggregation, then widened: integers and fractions
-    give double, any string or other conflict gives string.
+    Records are parsed as maps so every key is seen.  Where a body is read,
+    each record is reduced to its (field, JSON kind) pairs; only those cross
+    the shuffle that picks each page's latest successful response.  Kinds
+    are then counted per field in one keyed aggregation and widened:
+    integers and fractions give double, any string or other conflict gives
+    string.
     """
-    records = explode_records(parse_envelopes(chosen, specs, records_as_maps=True)).filter(F.col("rec").isNotNull())
-    entries = records.select("run_id", "source", "dataset", F.explode("rec").alias("field", "v"))
-    kinds = entries.select("run_id", "source", "dataset", "field", _kind_of(F.col("v")).alias("kind"))
+    from pyspark.sql import Window
+    parsed = parse_envelopes(R.successful(responses), specs, records_as_maps=True)
+    kinds = F.transform(F.filter(F.col("records"), lambda r: r.isNotNull()),
+                        lambda r: F.transform(F.map_entries(r), lambda e: F.struct(
+                            e["key"].alias("field"), _kind_of(e["value"]).alias("kind"))))
+    slim = parsed.select(*R.PAGE_KEY, "response_id", "requested_at", kinds.alias("_k"))
+    w = Window.partitionBy(*R.PAGE_KEY).orderBy(F.col("requested_at").desc(), F.col("response_id").desc())
+    chosen = slim.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1)
+    entries = (chosen.select("run_id", "source", "dataset", F.explode(F.flatten("_k")).alias("e"))
+               .select("run_id", "source", "dataset", "e.field", "e.kind"))
     names = ["bigint", "double", "boolean", "array", "struct", "string"]
-    g = kinds.groupBy("run_id", "source", "dataset", "field").agg(
+    g = entries.groupBy("run_id", "source", "dataset", "field").agg(
         F.count("*").cast("bigint").alias("present"),
         F.count_if(F.col("kind") == "null").cast("bigint").alias("nulls"),
         *[F.count_if(F.col("kind") == n).alias(f"_{n}") for n in names])
@@ -134,7 +144,7 @@ def inferred_fields(chosen: DataFrame, specs) -> DataFrame:
 def infer_record_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The type a schema-inferring reader would give each top-level record field, per run."""
     inp = Inputs(spark, tables_dir)
-    return inferred_fields(inp.chosen(), inp.specs)
+    return inferred_fields(inp.responses, inp.specs)
 
 
 def drift(inferred: DataFrame) -> DataFrame:
@@ -162,4 +172,4 @@ def drift(inferred: DataFrame) -> DataFrame:
 def schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Record fields whose inferred type changed, appeared or disappeared since the previous run."""
     inp = Inputs(spark, tables_dir)
-    return drift(inferred_fields(inp.chosen(), inp.specs))
+    return drift(inferred_fields(inp.responses, inp.specs))
