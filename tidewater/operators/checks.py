@@ -2,10 +2,10 @@
 
 Every row check of every dataset is one ``count_if`` in a single grouped
 aggregation, so any number of checks costs one scan and one small shuffle
-of partial counts.  ``unique`` checks need the count of each value and run
-as one extra keyed aggregation.  Each (run, source) of the fetch log gets a
-result row for every check of its dataset, including runs whose bronze
-table is empty.
+of partial counts.  Each dataset's first ``unique`` check rides along: the
+aggregation runs in two levels, first keyed also by the checked value.
+Each (run, source) of the fetch log gets a result row for every check of
+its dataset, including runs whose bronze table is empty.
 
 Result columns: run_id, source, dataset, check_name, column_name,
 total_rows, failed_rows, observed, threshold, passed.

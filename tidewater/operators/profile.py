@@ -242,6 +242,7 @@ def approx_distinct_values(wide: DataFrame, specs: list[DatasetSpec], rsd: float
         F.approx_count_distinct("h", rsd).cast("bigint").alias("approx_distinct"))
     names = wide.sparkSession.createDataFrame(
         [(s.dataset, f.column_name) for s in specs for f in s.fields], "dataset string, column_name string")
+    # g has one row per declared (dataset, column): bounded by the spec tables
     out = names.join(F.broadcast(g), ["dataset", "column_name"], "left")
     return out.select("dataset", "column_name", F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"),
                       F.coalesce(F.col("approx_distinct"), F.lit(0)).cast("bigint").alias("approx_distinct"))

@@ -15,6 +15,17 @@ from pyspark.sql import DataFrame
 
 DATA_TYPES = ("bigint", "double", "string")
 
+# Spec tables are configuration: they are read on the driver and drive the
+# plan, so their size is capped; anything larger is refused, not truncated.
+MAX_SPEC_ROWS = 10_000
+
+
+def _config_rows(df: DataFrame, order: str):
+    rows = df.orderBy(order).limit(MAX_SPEC_ROWS + 1).collect()
+    if len(rows) > MAX_SPEC_ROWS:
+        raise ValueError(f"spec table has more than {MAX_SPEC_ROWS} rows; it is configuration, not data")
+    return rows
+
 
 @dataclass(frozen=True)
 class Field:
@@ -100,7 +111,7 @@ PRESETS: dict[str, DatasetSpec] = {
 def dataset_specs_from(df: DataFrame) -> list[DatasetSpec]:
     """Read a dataset_specs table (a few configuration rows) into specs."""
     specs = []
-    for r in df.orderBy("dataset").collect():
+    for r in _config_rows(df, "dataset"):
         fields = tuple(Field(f["source_path"], f["column_name"], f["data_type"]) for f in r["fields"])
         for f in fields:
             if f.data_type not in DATA_TYPES:
@@ -116,7 +127,7 @@ def dataset_specs_from(df: DataFrame) -> list[DatasetSpec]:
 def check_specs_from(df: DataFrame) -> list[CheckSpec]:
     """Read a check_specs table (a few configuration rows) into checks."""
     out = []
-    for r in df.orderBy("spec_id").collect():
+    for r in _config_rows(df, "spec_id"):
         out.append(CheckSpec(
             int(r["spec_id"]), r["dataset"], r["check_name"], r["kind"], r["column_name"],
             r["min_value"], r["max_value"], r["pattern"],
