@@ -187,3 +187,37 @@ def test_ingest_records_attempts_and_raises_on_lost_pages(spark):
     assert [tuple(r) for r in got] == [(0, 1, 503, "HTTP 503"), (0, 2, 200, None),
                                         (1, 1, None, "timeout after 10s"), (1, 2, None, "timeout after 10s"),
                                         (1, 3, None, "timeout after 10s")]
+
+
+def test_daily_run_rerun_changes_nothing(spark, small):
+    out = _scratch() + "/daily"
+    first = sorted(tuple(r) for r in jobs.daily_quality_run(spark, small, out=out).collect())
+    again = sorted(tuple(r) for r in jobs.daily_quality_run(spark, small, out=out).collect())
+    assert first == again
+    outbox = spark.read.parquet(f"{out}/outbox")
+    assert outbox.count() == outbox.select("run_id", "source").distinct().count()
+    assert outbox.count() == sum(1 for r in first if r[-1])
+
+
+def test_summaries_from_a_model_callable(spark, small):
+    from tidewater.operators.report import audit_prompts
+    inp = Inputs(spark, small)
+    log = spark.createDataFrame([("2026-10-01", "shop-a", "SUCCESS", 3, 0, 2)],
+                                "run_id string, source string, status string, orders_rows bigint, "
+                                "products_rows bigint, users_rows bigint")
+    prompts = audit_prompts(log, [s.dataset for s in inp.specs])
+
+    def complete(system, prompt, max_tokens):
+        # a made-up model reply for the test
+        if '"products_rows":0' in prompt.replace(" ", ""):
+            return "  Products are empty.\nISSUES_FOUND=True  ", "stop"
+        raise RuntimeError("unreachable model")
+
+    got = jobs.summarize(prompts, complete, "stub").collect()
+    assert [(r["model"], r["summary"], r["finish_reason"]) for r in got] == \
+        [("stub", "Products are empty.\nISSUES_FOUND=True", "stop")]
+
+    def failing(system, prompt, max_tokens):
+        raise TimeoutError("model timed out")
+    bad = jobs.summarize(prompts, failing, "stub").collect()
+    assert bad[0]["summary"] is None and bad[0]["finish_reason"] == "error: TimeoutError"
