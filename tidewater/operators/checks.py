@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from typing import Optional
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.values import is_missing, safe_rate
@@ -121,7 +121,7 @@ def _unique_failures(wide: DataFrame, checks: list[CheckSpec]) -> Optional[DataF
 
 
 def run_checks(wide: DataFrame, run_grid: DataFrame, specs: list[DatasetSpec],
-               checks: list[CheckSpec], kinds=None, enabled_only: bool = True) -> DataFrame:
+               checks: list[CheckSpec], kinds=None, enabled_only: bool = True, with_counts: bool = False):
     """Results of the chosen checks for every (run_id, source) of ``run_grid``.
 
     ``wide`` is the multi-dataset bronze frame (``wide_bronze``), read before
@@ -134,6 +134,10 @@ def run_checks(wide: DataFrame, run_grid: DataFrame, specs: list[DatasetSpec],
     seen more than once.  A repeated value therefore costs one partial row,
     and the landed bodies are scanned and parsed once.  Further ``unique``
     checks on the same dataset take one extra keyed count each.
+
+    With ``with_counts`` it returns (results, counts), where counts is
+    (run_id, source, dataset, row_count) from the same aggregation; the
+    small aggregated frame is checkpointed so both read one pass.
     """
     chosen = _selected(checks, specs, kinds, enabled_only)
     datasets = [s.dataset for s in specs]
@@ -170,6 +174,10 @@ def run_checks(wide: DataFrame, run_grid: DataFrame, specs: list[DatasetSpec],
                     .otherwise(0)).alias("_dup_rows")]
     second += [F.sum(f"_f{c.spec_id}").alias(f"_f{c.spec_id}") for c in row_checks]
     grouped = per_value.groupBy("run_id", "source", "dataset").agg(*second)
+    if with_counts:
+        from tidewater.session import checkpoint_root
+        checkpoint_root(grouped.sparkSession)
+        grouped = grouped.checkpoint(eager=True)
 
     def failed_of(c: CheckSpec):
         if c.kind != "unique":
@@ -188,11 +196,15 @@ def run_checks(wide: DataFrame, run_grid: DataFrame, specs: list[DatasetSpec],
     else:
         failed = F.col("row_failed")
     observed = safe_rate(F.col("failed_rows"), F.col("total_rows"))
-    return (long.withColumn("failed_rows", failed.cast("bigint"))
-            .withColumn("total_rows", F.col("total_rows").cast("bigint"))
-            .withColumn("observed", observed)
-            .withColumn("passed", F.col("observed").isNull() | (F.col("observed") <= F.col("threshold")))
-            .select(*RESULT_COLUMNS, "spec_id", "kind"))
+    results = (long.withColumn("failed_rows", failed.cast("bigint"))
+               .withColumn("total_rows", F.col("total_rows").cast("bigint"))
+               .withColumn("observed", observed)
+               .withColumn("passed", F.col("observed").isNull() | (F.col("observed") <= F.col("threshold")))
+               .select(*RESULT_COLUMNS, "spec_id", "kind"))
+    if with_counts:
+        counts = grouped.select("run_id", "source", "dataset", F.col("total_rows").cast("bigint").alias("row_count"))
+        return results, counts
+    return results
 
 
 def failing_record_ids(wide: DataFrame, specs: list[DatasetSpec], checks: list[CheckSpec]) -> DataFrame:
@@ -223,3 +235,70 @@ def failing_record_ids(wide: DataFrame, specs: list[DatasetSpec], checks: list[C
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def failure_examples(wide: DataFrame, specs: list[DatasetSpec], checks: list[CheckSpec],
+                     n: int = 5) -> DataFrame:
+    """For each failed enabled check of a run: failed_rows and the n smallest failing record ids.
+
+    One pass over bronze: every row emits (check, record id) for each check
+    it fails, plus a row-count marker; for a ``unique`` check on the id
+    column it emits its id, and ids seen more than once are the failures.
+    One keyed aggregation on (run, source, dataset, check, id) then gives
+    failed rows, totals and distinct ids; a row_number <= n window (limited
+    per task before its shuffle) picks the examples.  A ``unique`` check on
+    another column needs the rows behind each repeated value and takes one
+    keyed join.
+    """
+    chosen = _selected(checks, specs)
+    idcol = {s.dataset: s.id_column for s in specs}
+    rid = None
+    for d, col in idcol.items():
+        v = F.col(col).cast("bigint")
+        rid = F.when(F.col("dataset") == d, v) if rid is None else rid.when(F.col("dataset") == d, v)
+    single = [c for c in chosen if c.kind != "unique" or c.column_name == idcol.get(c.dataset)]
+    other = [c for c in chosen if c.kind == "unique" and c.column_name and c.column_name != idcol.get(c.dataset)]
+    marker = F.struct(F.lit(-1).cast("bigint").alias("spec_id"), F.lit(None).cast("bigint").alias("key"))
+    elems = [marker]
+    for c in single:
+        if c.kind == "unique":
+            cond = (F.col("dataset") == c.dataset) & F.col(c.column_name).isNotNull()
+        else:
+            dtype = column_type(specs, checks, c.dataset, c.column_name) if c.column_name else "string"
+            cond = (F.col("dataset") == c.dataset) & failing(c, dtype)
+        elems.append(F.when(cond, F.struct(F.lit(c.spec_id).cast("bigint").alias("spec_id"), rid.alias("key"))))
+    x = (wide.select("run_id", "source", "dataset", F.explode(F.array(*elems)).alias("e"))
+         .filter(F.col("e").isNotNull()).select("run_id", "source", "dataset", "e.spec_id", "e.key"))
+    g = x.groupBy("run_id", "source", "dataset", "spec_id", "key").agg(F.count("*").alias("n"))
+    uniq_ids = [c.spec_id for c in single if c.kind == "unique"]
+    is_u = F.col("spec_id").isin(uniq_ids) if uniq_ids else F.lit(False)
+    g = g.withColumn("fail_n", F.when(is_u, F.when(F.col("n") > 1, F.col("n")).otherwise(0)).otherwise(F.col("n")))
+    # Three consumers read g; a reliable checkpoint (small: failing ids and
+    # per-run totals) keeps the landed bodies to a single scan.
+    from tidewater.session import checkpoint_root
+    checkpoint_root(g.sparkSession)
+    g = g.checkpoint(eager=True)
+    if other:
+        extra = failing_record_ids(wide, specs, other)
+        extra_g = (extra.groupBy("run_id", "source", "spec_id", F.col("record_id").alias("key"))
+                   .agg(F.count("*").alias("n"))
+                   .withColumn("fail_n", F.col("n")))
+        ds_of = F.create_map(*[x for c in other for x in (F.lit(c.spec_id), F.lit(c.dataset))])
+        g = g.unionByName(extra_g.withColumn("dataset", F.element_at(ds_of, F.col("spec_id"))))
+    per = g.groupBy("run_id", "source", "dataset", "spec_id").agg(F.sum("fail_n").alias("failed_rows"))
+    totals = per.filter(F.col("spec_id") == -1).select("run_id", "source", "dataset",
+                                                      F.col("failed_rows").alias("total_rows"))
+    name_of = F.create_map(*[x for c in chosen for x in (F.lit(c.spec_id), F.lit(c.check_name))])
+    rate_of = F.create_map(*[x for c in chosen for x in (F.lit(c.spec_id), F.lit(float(c.max_rate)))])
+    results = (per.filter(F.col("spec_id") != -1).join(totals, ["run_id", "source", "dataset"])
+               .withColumn("observed", safe_rate(F.col("failed_rows"), F.col("total_rows")))
+               .filter(F.col("observed") > F.element_at(rate_of, F.col("spec_id"))))
+    w = Window.partitionBy("run_id", "source", "spec_id").orderBy("key")
+    top = (g.filter((F.col("spec_id") != -1) & F.col("key").isNotNull() & (F.col("fail_n") > 0))
+           .select("run_id", "source", "spec_id", "key")
+           .withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= n)
+           .groupBy("run_id", "source", "spec_id").agg(F.array_sort(F.collect_list("key")).alias("examples")))
+    return (results.join(top, ["run_id", "source", "spec_id"], "left")
+            .select("run_id", "source", "dataset", F.element_at(name_of, F.col("spec_id")).alias("check_name"),
+                    F.col("failed_rows").cast("bigint"),
+                    F.coalesce(F.col("examples"), F.array().cast("array<bigint>")).alias("examples")))

@@ -69,8 +69,10 @@ def check_row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def report_of(inp: Inputs) -> DataFrame:
-    suite = suite_results(inp)
-    counts = labelled_row_counts(inp)
+    """The report, with checks and row counts from one pass over bronze."""
+    suite, raw_counts = C.run_checks(inp.wide(with_check_columns=True), R.runs(inp.responses), inp.specs,
+                                     inp.checks, with_counts=True)
+    counts = label_row_counts(raw_counts, inp.specs)
     lines = RP.report_lines(suite.filter(~F.col("passed")), counts.filter(~F.col("passed")))
     return RP.quality_report(R.runs(inp.responses), lines, [s.dataset for s in inp.specs])
 
@@ -81,25 +83,9 @@ def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def failure_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Up to five smallest record ids failing each failed check of a run.
-
-    Distinct ids are found by a keyed aggregation, then a row_number <= 5
-    window, which Spark limits per task before the shuffle, so a check with
-    millions of failing rows never gathers them in one place.
-    """
+    """Up to five smallest record ids failing each failed check of a run, from one pass over bronze."""
     inp = Inputs(spark, tables_dir)
-    wide = inp.wide(with_check_columns=True)
-    results = C.run_checks(wide, R.runs(inp.responses), inp.specs, inp.checks)
-    ids = (C.failing_record_ids(wide, inp.specs, inp.checks)
-           .filter(F.col("record_id").isNotNull()).distinct())
-    w = Window.partitionBy("run_id", "source", "spec_id").orderBy("record_id")
-    top = (ids.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= 5)
-           .groupBy("run_id", "source", "spec_id")
-           .agg(F.array_sort(F.collect_list("record_id")).alias("examples")))
-    failed = results.filter(~F.col("passed"))
-    return (failed.join(top, ["run_id", "source", "spec_id"], "left")
-            .select("run_id", "source", "dataset", "check_name", "failed_rows",
-                    F.coalesce(F.col("examples"), F.array().cast("array<bigint>")).alias("examples")))
+    return C.failure_examples(inp.wide(), inp.specs, inp.checks)
 
 
 def check_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
