@@ -94,43 +94,40 @@ def column_values(wide: DataFrame, specs: list[DatasetSpec]) -> DataFrame:
 def column_profile(wide: DataFrame, specs: list[DatasetSpec]) -> DataFrame:
     """Per run, source, dataset and column: counts, distinct values, numeric range and mean, lengths.
 
-    Plain statistics come from one wide aggregation.  Exact distinct counts
-    come from the long form of the values: a keyed aggregation on
-    (run, source, dataset, column, value) removes repeats map-side, and a
-    second one counts what is left; this avoids expanding every row once
-    per column for many DISTINCT aggregates.
+    One pass over the long form of every value, NULLs included: the first
+    aggregation is keyed by (run, source, dataset, column, value) and
+    counts each value, removing repeats map-side; the second folds the
+    values of a column into rows, NULLs, exact distinct count, numeric
+    range and mean (over non-NaN values, weighted by their counts) and
+    string lengths.  Values are exact strings (a double's string round-trips
+    exactly), so no row is expanded once per DISTINCT aggregate.
     """
-    cols = _columns(specs)
-    aggs = [F.count("*").alias("_rows")]
-    for c, t in cols.items():
-        col = F.col(c)
-        aggs.append(F.count_if(col.isNull()).alias(f"_n_{c}"))
-        if t == "string":
-            aggs += [F.min(F.length(col)).alias(f"_lo_{c}"), F.max(F.length(col)).alias(f"_hi_{c}")]
-        else:
-            num = F.when(~F.isnan(col.cast("double")), col.cast("double"))
-            aggs += [F.min(num).alias(f"_lo_{c}"), F.max(num).alias(f"_hi_{c}"), F.avg(num).alias(f"_m_{c}")]
-    g = wide.groupBy("run_id", "source", "dataset").agg(*aggs)
-
-    def entry(s, c, t):
-        isnum = t != "string"
-        return F.struct(
-            F.lit(c).alias("column_name"),
-            F.col(f"_n_{c}").cast("bigint").alias("nulls"),
-            (F.col(f"_lo_{c}") if isnum else F.lit(None)).cast("double").alias("min_num"),
-            (F.col(f"_hi_{c}") if isnum else F.lit(None)).cast("double").alias("max_num"),
-            (F.col(f"_m_{c}") if isnum else F.lit(None)).cast("double").alias("mean_num"),
-            (F.lit(None) if isnum else F.col(f"_lo_{c}")).cast("int").alias("min_len"),
-            (F.lit(None) if isnum else F.col(f"_hi_{c}")).cast("int").alias("max_len"))
-    stats = g.select("run_id", "source", "dataset", F.col("_rows").cast("bigint").alias("rows"),
-                     _inline_per_dataset(specs, entry))
+    types = _columns(specs)
     key = ["run_id", "source", "dataset", "column_name"]
-    distinct = (column_values(wide, specs).select(*key, "value").distinct()
-                .groupBy(*key).agg(F.count("*").cast("bigint").alias("distinct_values")))
-    return (stats.join(distinct, key, "left")
-            .select(*key, "rows", "nulls",
-                    F.coalesce(F.col("distinct_values"), F.lit(0)).cast("bigint").alias("distinct_values"),
-                    "min_num", "max_num", "mean_num", "min_len", "max_len"))
+
+    def arr(s):
+        return F.array(*[F.struct(F.lit(f.column_name).alias("column_name"),
+                                  (F.col(f.column_name) + F.lit(0.0) if f.data_type == "double"
+                                   else F.col(f.column_name)).cast("string").alias("value"))
+                         for f in s.fields])
+    entries = None
+    for s in specs:
+        entries = F.when(F.col("dataset") == s.dataset, arr(s)) if entries is None \
+            else entries.when(F.col("dataset") == s.dataset, arr(s))
+    long = wide.select("run_id", "source", "dataset", F.inline(entries))
+    per_value = long.groupBy(*key, "value").agg(F.count("*").alias("n"))
+    is_str = F.col("column_name").isin([c for c, t in types.items() if t == "string"])
+    num = F.when(~is_str & F.col("value").isNotNull() & (F.col("value") != "NaN"), F.col("value").cast("double"))
+    length = F.when(is_str, F.length("value"))
+    g = per_value.groupBy(*key).agg(
+        F.sum("n").cast("bigint").alias("rows"),
+        F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).cast("bigint").alias("nulls"),
+        F.count("value").cast("bigint").alias("distinct_values"),
+        F.min(num).alias("min_num"), F.max(num).alias("max_num"),
+        safe_rate(F.sum(num * F.col("n")), F.sum(F.when(num.isNotNull(), F.col("n")))).alias("mean_num"),
+        F.min(length).cast("int").alias("min_len"), F.max(length).cast("int").alias("max_len"))
+    return g.select(*key, "rows", "nulls", "distinct_values", "min_num", "max_num", "mean_num",
+                    "min_len", "max_len")
 
 
 def string_values(wide: DataFrame, specs: list[DatasetSpec], include_bigint: bool = False) -> DataFrame:

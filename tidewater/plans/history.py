@@ -66,9 +66,11 @@ def landed_results(inp: Inputs) -> DataFrame:
     """
     from pyspark.sql import functions as F
 
-    from tidewater.operators.row_count import _by_dataset
-    from tidewater.plans.quality import labelled_row_counts, suite_results
-    suite = suite_results(inp)
+    from tidewater.operators.checks import run_checks
+    from tidewater.operators.row_count import _by_dataset, label_row_counts
+    from tidewater.sources import responses as R
+    suite, raw_counts = run_checks(inp.wide(with_check_columns=True), R.runs(inp.responses), inp.specs,
+                                   inp.checks, with_counts=True)
     named = suite.select("run_id", "source", "dataset",
                          F.when(F.col("kind") == "rule", F.lit("rule")).otherwise(F.col("kind")).alias("check_name"),
                          F.when(F.col("kind") == "rule", F.col("check_name")).otherwise(F.col("column_name"))
@@ -77,7 +79,7 @@ def landed_results(inp: Inputs) -> DataFrame:
     fields = ["total_rows", "failed_rows", "observed", "threshold", "passed"]
     one = (named.groupBy(*H.HISTORY_KEY).agg(F.min_by(F.struct(*fields), "spec_id").alias("_r"))
            .select(*H.HISTORY_KEY, *[F.col(f"_r.{c}").alias(c) for c in fields]))
-    counts = labelled_row_counts(inp)
+    counts = label_row_counts(raw_counts, inp.specs)
     rc = counts.select("run_id", "source", "dataset", F.lit("row_count").alias("check_name"),
                        F.lit(None).cast("string").alias("column_name"),
                        F.col("row_count").cast("bigint").alias("total_rows"),

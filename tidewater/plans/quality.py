@@ -105,22 +105,22 @@ def check_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
 def check_references(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Carts whose user is absent from the same run's users feed.
 
-    Carts are first counted per (run, source, user_id), so a user owning a
-    large share of carts is one row before the anti-join, not a skewed key.
+    One keyed aggregation over both datasets on (run, source, user_id)
+    counts carts and users per user id, so an orphan is a key with carts and
+    no user: no join, and a user owning a large share of carts is one
+    partially aggregated key.  Cart counts per run come from the same rows.
     """
     inp = Inputs(spark, tables_dir)
     wide = inp.wide(["orders", "users"])
-    orders = bronze_of(wide, inp.spec("orders"))
-    users = bronze_of(wide, inp.spec("users")).select("run_id", "source", "user_id") \
-        .filter(F.col("user_id").isNotNull()).distinct()
-    per_user = (orders.filter(F.col("user_id").isNotNull())
-                .groupBy("run_id", "source", "user_id").agg(F.count("*").alias("n")))
-    orphans = (per_user.join(users, ["run_id", "source", "user_id"], "left_anti")
-               .groupBy("run_id", "source")
-               .agg(F.sum("n").alias("orphan_rows"), F.count("*").alias("orphan_users")))
-    totals = orders.groupBy("run_id", "source").agg(F.count("*").alias("orders_rows"))
-    out = (R.runs(inp.responses).join(totals, ["run_id", "source"], "left")
-           .join(orphans, ["run_id", "source"], "left"))
+    per_user = (wide.groupBy("run_id", "source", "user_id")
+                .agg(F.count_if(F.col("dataset") == "orders").alias("carts"),
+                     F.count_if(F.col("dataset") == "users").alias("users")))
+    orphan = F.col("user_id").isNotNull() & (F.col("carts") > 0) & (F.col("users") == 0)
+    per_run = per_user.groupBy("run_id", "source").agg(
+        F.sum("carts").alias("orders_rows"),
+        F.sum(F.when(orphan, F.col("carts")).otherwise(0)).alias("orphan_rows"),
+        F.count_if(orphan).alias("orphan_users"))
+    out = R.runs(inp.responses).join(per_run, ["run_id", "source"], "left")
     z = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
     return out.select("run_id", "source", z("orders_rows"), z("orphan_rows"), z("orphan_users"),
                       (F.coalesce(F.col("orphan_rows"), F.lit(0)) == 0).alias("passed"))
