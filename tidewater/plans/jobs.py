@@ -283,8 +283,8 @@ def daily_quality_run(spark: SparkSession, tables_dir: str, out: Optional[str] =
         write_bronze(wide_bronze(read_landing(spark, f"{out}/landing"), specs, extra), f"{out}/bronze")
         wide = read_wide(spark, f"{out}/bronze", specs, extra)
         stage = "checks"
-        results = C.run_checks(wide, grid, specs, checks)
-        counts = label_row_counts(row_counts(wide, grid, datasets), specs)
+        results, raw_counts = C.run_checks(wide, grid, specs, checks, with_counts=True)
+        counts = label_row_counts(raw_counts, specs)
         history = (results.select(*C.RESULT_COLUMNS).unionByName(
             counts.select("run_id", "source", "dataset", F.lit("row_count").alias("check_name"),
                           F.lit(None).cast("string").alias("column_name"), F.col("row_count").alias("total_rows"),
@@ -303,7 +303,8 @@ def daily_quality_run(spark: SparkSession, tables_dir: str, out: Optional[str] =
         rep = read_runs(spark, f"{out}/reports", report.schema)
         write_runs(RP.alert_messages(rep, list(recipients or DEFAULT_RECIPIENTS)), f"{out}/outbox")
         stage = "run_log"
-        log = run_log(bronze_counts(spark, f"{out}/bronze", specs), grid, datasets)
+        # the checks counted the written bronze rows of every run, empty ones included
+        log = run_log(raw_counts.withColumnRenamed("row_count", "rows"), grid, datasets)
         write_runs(log, f"{out}/run_log")
     except Exception as e:
         write_runs(_failed_log(grid, datasets).withColumn("error", F.lit(f"{stage}: {e}"[:500])),
