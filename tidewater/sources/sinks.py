@@ -17,8 +17,14 @@ from pyspark.sql.types import StructType
 
 def write_runs(df: DataFrame, path: str, fmt: str = "parquet", partition_by: tuple[str, ...] = ("run_id",),
                single_file: bool = False) -> None:
-    """Overwrite the run partitions present in ``df`` under ``path``; keep the others."""
-    out = df.coalesce(1) if single_file else df
+    """Overwrite the run partitions present in ``df`` under ``path``; keep the others.
+
+    The rows are rebalanced on the partition columns first: without it every
+    task writes a file into every run it holds, which at scale means
+    millions of small files; with it adaptive execution sizes the output
+    tasks and splits a large run over several of them.
+    """
+    out = df.coalesce(1) if single_file else df.hint("rebalance", *partition_by)
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).format(fmt).save(path))
 
@@ -28,8 +34,7 @@ def replace_run(df: DataFrame, path: str, run_id: str, fmt: str = "parquet",
     """Replace one run's folder ``<path>/<partition_column>=<run_id>`` with ``df``'s rows of that run."""
     from pyspark.sql import functions as F
     rows = df.filter(F.col(partition_column) == run_id).drop(partition_column)
-    if single_file:
-        rows = rows.coalesce(1)
+    rows = rows.coalesce(1) if single_file else rows.hint("rebalance")
     rows.write.mode("overwrite").format(fmt).save(f"{path.rstrip('/')}/{partition_column}={run_id}")
 
 
