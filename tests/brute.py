@@ -730,3 +730,69 @@ def unusable_users(tables_dir: str) -> list[tuple]:
         reasons = tuple(sorted(f"missing:{c}" for c in spec["required"] if is_missing(d[c], types[c])))
         out.append((*r, reasons, not reasons))
     return out
+
+
+# ---- drift and merged trends ------------------------------------------------------
+
+def schema_drift(tables_dir: str) -> list[tuple]:
+    rows = inferred_fields(tables_dir)
+    by_series = {}
+    for run_id, source, dataset, field, t, _, _ in rows:
+        by_series.setdefault((source, dataset), {}).setdefault(run_id, {})[field] = t
+    out = []
+    for (source, dataset), runs_ in by_series.items():
+        order = sorted(runs_)
+        for prev, cur in zip(order, order[1:]):
+            a, b = runs_[prev], runs_[cur]
+            for f in set(a) | set(b):
+                if f not in a:
+                    out.append((cur, source, dataset, f, "added", None, b[f]))
+                elif f not in b:
+                    out.append((cur, source, dataset, f, "removed", a[f], None))
+                elif a[f] != b[f]:
+                    out.append((cur, source, dataset, f, "type_changed", a[f], b[f]))
+    return out
+
+
+def latest_history(tables_dir: str) -> dict:
+    h = load(tables_dir, "check_results")
+    best = {}
+    for _, r in h.iterrows():
+        col = r["column_name"] if isinstance(r["column_name"], str) else None
+        k = (r["run_id"], r["source"], r["dataset"], r["check_name"], col)
+        order = (r["written_at"], r["result_id"])
+        if k not in best or order > best[k][0]:
+            best[k] = (order, (r["total_rows"], r["failed_rows"], bool(r["passed"])))
+    return {k: v[1] for k, v in best.items()}
+
+
+def trends_all(tables_dir: str, window: int = 7) -> list[tuple]:
+    hist = latest_history(tables_dir)
+    specs_by_name = {c["check_name"]: c for c in check_specs(tables_dir)}
+    new = {}
+    for run_id, source, ds, name, col, total, failed, _, _, passed in suite(tables_dir):
+        c = specs_by_name[name]
+        key = (run_id, source, ds, c["kind"], name if c["kind"] == "rule" else col)
+        if key not in new or c["spec_id"] < new[key][0]:
+            new[key] = (c["spec_id"], (total, failed, passed))
+    for run_id, source, ds, n, _, _, _, passed in row_count_labels(tables_dir):
+        new[(run_id, source, ds, "row_count", None)] = (0, (n, 0 if passed else 1, passed))
+    merged = dict(hist)
+    merged.update({k: v[1] for k, v in new.items()})
+    series = {}
+    for (run_id, source, ds, check, col), v in merged.items():
+        series.setdefault((source, ds, check, col), []).append((run_id, v))
+    out = []
+    for (source, ds, check, col), items in series.items():
+        items.sort()
+        prev_rate = None
+        for i, (run_id, (total, failed, passed)) in enumerate(items):
+            rate = failed / total if total else None
+            change = rate - prev_rate if (rate is not None and prev_rate is not None and i > 0) else None
+            win = items[max(0, i - window + 1):i + 1]
+            t = sum(x[1][0] for x in win)
+            f = sum(x[1][1] for x in win)
+            share = sum(1 for x in win if not x[1][2]) / len(win)
+            out.append((run_id, source, ds, check, col, rate, change, f / t if t else None, share))
+            prev_rate = rate
+    return out

@@ -156,3 +156,15 @@ def test_row_count_labels_with_history_extends_baseline(spark, request, which):
     got = history_jobs.row_count_labels_with_history(spark, d).collect()
     assert len(got) == len(brute.row_count_labels(d))
     assert all(r["label"] in ("low", "high", "ok", "no_baseline") for r in got)
+
+
+@pytest.mark.parametrize("which", WHICH)
+def test_schema_drift(spark, request, which):
+    d = request.getfixturevalue(which)
+    same(bronze.schema_drift(spark, d), brute.schema_drift(d))
+
+
+@pytest.mark.parametrize("which", WHICH)
+def test_quality_trends_all(spark, request, which):
+    d = request.getfixturevalue(which)
+    same(history_jobs.quality_trends_all(spark, d), brute.trends_all(d))
