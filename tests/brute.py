@@ -796,3 +796,40 @@ def trends_all(tables_dir: str, window: int = 7) -> list[tuple]:
             out.append((run_id, source, ds, check, col, rate, change, f / t if t else None, share))
             prev_rate = rate
     return out
+
+
+def row_count_labels_with_history(tables_dir: str, lookback=7, min_history=3, tol=20) -> list[tuple]:
+    sp = specs(tables_dir)
+    series = {}
+    for (run_id, source, ds, check, col), (total, _, _) in latest_history(tables_dir).items():
+        if check == "row_count":
+            series.setdefault((source, ds), {})[run_id] = (int(total), False)
+    landed = row_count_labels(tables_dir)
+    for run_id, source, ds, n, _, _, _, _ in landed:
+        series.setdefault((source, ds), {})[run_id] = (n, True)
+    out = []
+    for (source, ds), by_run in series.items():
+        spec = sp[ds]
+        order = sorted(by_run)
+        for i, run_id in enumerate(order):
+            n, is_new = by_run[run_id]
+            if not is_new:
+                continue
+            prev = [by_run[r][0] for r in order[max(0, i - lookback):i]]
+            k, s = len(prev), (sum(prev) if prev else None)
+            mx = spec["max_rows"]
+            mx = None if mx is None or (isinstance(mx, float) and math.isnan(mx)) else mx
+            if n < spec["min_rows"]:
+                label = "low"
+            elif mx is not None and n > mx:
+                label = "high"
+            elif k < min_history:
+                label = "no_baseline"
+            elif 100 * n * k < s * (100 - tol):
+                label = "low"
+            elif 100 * n * k > s * (100 + tol):
+                label = "high"
+            else:
+                label = "ok"
+            out.append((run_id, source, ds, n, k, s, label, label in ("ok", "no_baseline")))
+    return out

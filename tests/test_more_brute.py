@@ -153,9 +153,7 @@ def test_verdict_mismatch_kinds(spark, request, which):
 @pytest.mark.parametrize("which", WHICH)
 def test_row_count_labels_with_history_extends_baseline(spark, request, which):
     d = request.getfixturevalue(which)
-    got = history_jobs.row_count_labels_with_history(spark, d).collect()
-    assert len(got) == len(brute.row_count_labels(d))
-    assert all(r["label"] in ("low", "high", "ok", "no_baseline") for r in got)
+    same(history_jobs.row_count_labels_with_history(spark, d), brute.row_count_labels_with_history(d))
 
 
 @pytest.mark.parametrize("which", WHICH)
