@@ -274,32 +274,51 @@ FREQUENT_COUNTERS = 2000
 def _frequent_partials(batches, k: int = FREQUENT_COUNTERS):
     """Per task: a bounded summary (Misra-Gries reduction) of value counts per column.
 
-    Besides the counters, each column reports its value count ``n`` and
-    ``bound``, the total subtracted by reductions: every count in the summary
-    is at most ``bound`` below the task's true count (0 when nothing was cut).
+    Each Arrow batch is counted with one multi-key ``value_counts`` and added
+    to the running counters; a column holding more than ``k`` counters is cut
+    back by its (k+1)-th largest count.  Besides the counters, each column
+    reports its value count ``n`` and ``bound``, the total subtracted by its
+    cuts: every count in the summary is at most ``bound`` below the task's
+    true count (0 when nothing was cut).
     """
-    counts: dict[tuple[str, str], pd.Series] = {}
+    acc = None
     totals: dict[tuple[str, str], int] = {}
     cuts: dict[tuple[str, str], int] = {}
 
+    def cut(series: pd.Series) -> pd.Series:
+        sizes = series.groupby(level=[0, 1]).size()
+        big = sizes[sizes > k].index
+        if len(big) == 0:
+            return series
+        parts = []
+        for key, grp in series.groupby(level=[0, 1], sort=False):
+            if key in big:
+                grp = grp.sort_values(ascending=False)
+                c = int(grp.iloc[k])
+                grp = grp.iloc[:k] - c
+                grp = grp[grp > 0]
+                cuts[key] = cuts.get(key, 0) + c
+            parts.append(grp)
+        return pd.concat(parts)
+
     for pdf in batches:
-        for key, grp in pdf.groupby(["dataset", "column_name"], sort=False):
-            vc = grp["value"].value_counts()
-            totals[key] = totals.get(key, 0) + int(len(grp))
-            prev = counts.get(key)
-            merged = vc if prev is None else prev.add(vc, fill_value=0)
-            if len(merged) > k:
-                merged = merged.sort_values(ascending=False)
-                cut = int(merged.iloc[k])
-                merged = merged.iloc[:k] - cut
-                merged = merged[merged > 0]
-                cuts[key] = cuts.get(key, 0) + cut
-            counts[key] = merged
-    for (ds, col), s in counts.items():
-        yield pd.DataFrame({"dataset": ds, "column_name": col, "value": s.index.astype(str),
-                            "est": s.values.astype("int64"), "n": 0, "bound": 0})
-        yield pd.DataFrame({"dataset": [ds], "column_name": [col], "value": [None], "est": [0],
-                            "n": [totals[(ds, col)]], "bound": [cuts.get((ds, col), 0)]})
+        if pdf.empty:
+            continue
+        for key, n in pdf.groupby(["dataset", "column_name"], sort=False).size().items():
+            totals[key] = totals.get(key, 0) + int(n)
+        vc = pdf.value_counts(["dataset", "column_name", "value"])
+        acc = vc if acc is None else acc.add(vc, fill_value=0)
+        acc = cut(acc)
+    if acc is not None and len(acc):
+        idx = acc.index
+        yield pd.DataFrame({"dataset": idx.get_level_values(0), "column_name": idx.get_level_values(1),
+                            "value": idx.get_level_values(2).astype(str), "est": acc.values.astype("int64"),
+                            "n": 0, "bound": 0})
+    if totals:
+        keys = list(totals)
+        yield pd.DataFrame({"dataset": [d for d, _ in keys], "column_name": [c for _, c in keys],
+                            "value": [None] * len(keys), "est": [0] * len(keys),
+                            "n": [totals[x] for x in keys], "bound": [cuts.get(x, 0) for x in keys]})
 
 
 def approx_frequent_values(wide: DataFrame, specs: list[DatasetSpec], support: float = 0.01,
