@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidewater.plans.inputs import Inputs
 from tidewater.sources import responses as R
-from tidewater.sources.envelopes import bronze_of, explode_records, misfit_fields, parse_envelopes
+from tidewater.sources.envelopes import bronze_of, misfit_fields, parse_envelopes
 
 
 def _bronze(spark: SparkSession, tables_dir: str, dataset: str) -> DataFrame:
