@@ -9,12 +9,17 @@ ones, and full shingle sets decide the rest.  Linked sets form components.
 
 No step compares all pairs of a group.  Equal sets are merged first.  Then each
 set is checked against one pivot of its bands, and only where a band still
-holds several components are its members compared, in blocks and on sketches.
+holds several components are its members compared, in blocks and on sketches:
+first each component's likeliest pairs, which join most of them, then all that
+still lie in different components.  The last comparison reads full shingle sets
+where the rows lie and gives only links, so failing pairs are never written.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -35,10 +40,11 @@ REGISTERS = BANDS * BAND_REGISTERS
 MANTISSA_BITS = 10
 #: Estimates this far below the threshold (over three standard errors) are not verified.
 MARGIN = 0.16
-#: Estimates this far above it let one pair stand for all pairs of two components in the first comparison.
-SURE = 0.06
-#: Members of a crowded band are compared in blocks of about this many.
+#: Pairs that each component of a crowded band tries in the second comparison; the first tries one.
+LIKELY = 4
+#: Members of a crowded band are compared in blocks of about this many, with so many shingles at most.
 BLOCK = 512
+BLOCK_SHINGLES = 2_000_000
 WORD_CACHE = 400_000
 
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
@@ -167,36 +173,70 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          names=["a", "b", "common", "either"])
 
 
-def _block_pairs(nodes: np.ndarray, parts: np.ndarray, sizes: np.ndarray, registers: np.ndarray, spanning: bool) -> Iterator[tuple[int, int]]:
-    """Candidate pairs across the components of one block.
-
-    With ``spanning``, two components that one sure pair joins need no further pair.
-    """
-    shares = _zero_shares(sizes)
-    found = []
-    for i in range(len(nodes) - 1):
-        others = np.flatnonzero(parts[i + 1:] != parts[i]) + i + 1
-        near = others[np.minimum(sizes[others], sizes[i]) * 100 >= THRESHOLD * np.maximum(sizes[others], sizes[i])]
-        if len(near):
-            estimate = jaccard_estimate((registers[near] == registers[i]).sum(1), shares[near] @ shares[i] / (1 << MANTISSA_BITS))
-            found += [(-e, i, j) for e, j in zip(estimate.tolist(), near.tolist(), strict=True) if e >= THRESHOLD / 100 - MARGIN]
-    root = {p: p for p in parts.tolist()}
+@dataclass
+class _Block:
+    """Members of one band, or of two blocks of it: the rows that one comparison holds."""
+    nodes: np.ndarray
+    parts: np.ndarray
+    sizes: np.ndarray
+    registers: np.ndarray
+    rows: pa.Table
+
+    def __post_init__(self):
+        self.shares = _zero_shares(self.sizes)
+
+    def hopeful(self, i: int) -> tuple[np.ndarray, np.ndarray]:
+        """Later members of other components that row ``i`` may be linked with, and their estimated similarities."""
+        others = np.flatnonzero(self.parts[i + 1:] != self.parts[i]) + i + 1
+        near = others[np.minimum(self.sizes[others], self.sizes[i]) * 100 >= THRESHOLD * np.maximum(self.sizes[others], self.sizes[i])]
+        chance = self.shares[near] @ self.shares[i] / (1 << MANTISSA_BITS)
+        estimate = jaccard_estimate((self.registers[near] == self.registers[i]).sum(1), chance)
+        keep = estimate >= THRESHOLD / 100 - MARGIN
+        return near[keep], estimate[keep]
+
+
+def _likely_pairs(most: int) -> Callable[[_Block], Iterator[tuple[int, int]]]:
+    """Candidate pairs of a block, likeliest first, without those whose components both have ``most`` already."""
+    def choose(block: _Block) -> Iterator[tuple[int, int]]:
+        found = [(-e, i, j) for i in range(len(block.nodes) - 1) for j, e in zip(*(x.tolist() for x in block.hopeful(i)), strict=True)]
+        given = Counter()
+        for _, i, j in sorted(found):
+            x, y = block.parts[i], block.parts[j]
+            if min(given[x], given[y]) < most:
+                given.update((x, y))
+                yield block.nodes[i], block.nodes[j]
+    return choose
+
+
+def _linked_pairs(block: _Block) -> Iterator[tuple[int, int]]:
+    """Links between components of a block, by full shingle sets: enough of them to join all that belong together."""
+    sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in block.rows.column("shingles")]
+    band = block.rows.column("band")[0].as_py()
+    bands = block.registers.view(np.uint64)  # a band's four registers as one number
+    root = {p: p for p in block.parts.tolist()}
 
     def top(p: int) -> int:
         while root[p] != p:
             root[p] = p = root[root[p]]
         return p
 
-    for e, i, j in sorted(found) if spanning else found:
-        x, y = top(parts[i]), top(parts[j])
-        if x != y:
-            if spanning and -e >= THRESHOLD / 100 + SURE:
+    for i in range(len(sets) - 1):
+        near, _ = block.hopeful(i)
+        near = near[(bands[near] == bands[i]).argmax(1) == band]  # two sets are compared in the first band they share
+        if not len(near):
+            continue
+        own, theirs = sets[i], np.concatenate([sets[j] for j in near])
+        hits = own[np.minimum(np.searchsorted(own, theirs), len(own) - 1)] == theirs
+        common = np.add.reduceat(hits.astype(np.int64), np.r_[0, block.sizes[near].cumsum()[:-1]])
+        for j in near[common * 100 >= THRESHOLD * (len(own) + block.sizes[near] - common)].tolist():
+            x, y = top(block.parts[i]), top(block.parts[j])
+            if x != y:
                 root[x] = y
-            yield int(nodes[i]), int(nodes[j])
+                yield block.nodes[i], block.nodes[j]
 
 
-def _compared(spanning: bool):
-    """A function over rows sorted by band key and blocks: candidate pairs within each group of rows."""
+def _compared(pairs_of: Callable[[_Block], Iterator[tuple[int, int]]]):
+    """A function over rows sorted by band key and blocks: the pairs of each group of rows."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
 
@@ -205,8 +245,8 @@ def _compared(spanning: bool):
             cuts = np.r_[0, np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(0)) + 1, table.num_rows]
             nodes, parts, sizes = (table.column(c).to_numpy() for c in ("node", "component", "n_shingles"))
             registers = np.frombuffer(b"".join(table.column("registers").to_pylist()), np.uint16).reshape(-1, REGISTERS)
-            out = {(min(p), max(p)) for s, e in zip(cuts[:-1], cuts[1:], strict=True)
-                   for p in _block_pairs(nodes[s:e], parts[s:e], sizes[s:e], registers[s:e], spanning)}
+            out = {(int(min(p)), int(max(p))) for s, e in zip(cuts[:-1], cuts[1:], strict=True)
+                   for p in pairs_of(_Block(nodes[s:e], parts[s:e], sizes[s:e], registers[s:e], table.slice(s, e - s)))}
             return pa.RecordBatch.from_arrays([pa.array([p[0] for p in out], pa.int64()), pa.array([p[1] for p in out], pa.int64())], names=["a", "b"])
 
         for batch in batches:
@@ -268,7 +308,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                  .agg(F.min("id").alias("node"), F.min_by("registers", "id").alias("registers"), F.first("n_shingles").alias("n_shingles")), f"{folder}/sets")
     width = 2 * BAND_REGISTERS
     bands = F.array(*[F.xxhash64(F.lit(i), F.substring("registers", 1 + width * i, width)) for i in range(BANDS)])
-    members = sets.select("node", F.explode(bands).alias("key"))
+    members = sets.select("node", F.posexplode(bands).alias("band", "key"))
     pivots = members.groupBy("key").agg(F.min("node").alias("pivot"), F.count("*").alias("members")).filter("members > 1")
     crowded = saved(members.join(pivots, "key"), f"{folder}/crowded")
 
@@ -294,19 +334,27 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     tried = links(hopeful, "star")
     parts = connected_components(tried.filter(passing), f"{folder}/components-star")
 
-    for name, spanning in (("spanning", True), ("rest", False)):
-        named = crowded.join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        split = named.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("n")).filter("x != y")
-        blocks = F.ceil(F.col("n") / BLOCK)
-        rows = (named.join(split, "key").join(sketch, "node").withColumn("block", F.pmod(F.xxhash64("node"), blocks))
-                .withColumn("other", F.explode(F.when(blocks > 1, F.array_remove(F.sequence(F.lit(0).cast("long"), blocks - 1), F.col("block")))
-                                               .otherwise(F.array(F.lit(0).cast("long")))))
-                .select("key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "node", "component", "n_shingles", "registers"))
-        pairs = (rows.repartition("key", "low", "high").sortWithinPartitions("key", "low", "high")
-                 .mapInArrow(_compared(spanning), "a long, b long").distinct()
+    def blocks(parts: DataFrame, columns: list[str], facts: DataFrame) -> DataFrame:
+        """The members of bands that hold several components, dealt to blocks; each two blocks of a band meet once."""
+        named = crowded.join(parts, "node", "left").withColumn("component", F.coalesce("component", "node")).join(sets.select("node", "n_shingles"), "node")
+        split = (named.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("n"), F.sum("n_shingles").alias("shingles"))
+                 .filter("x != y").withColumn("blocks", F.ceil(F.greatest(F.col("n") / BLOCK, F.col("shingles") / BLOCK_SHINGLES))))
+        others = F.array_remove(F.sequence(F.lit(0).cast("long"), F.greatest(F.col("blocks") - 1, F.lit(1))), F.col("block"))
+        return (named.join(split.select("key", "blocks"), "key").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+                .withColumn("other", F.explode(F.when(F.col("blocks") > 1, others).otherwise(F.array(F.lit(0).cast("long")))))
+                .select("key", "band", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "node", "component", "n_shingles")
+                .join(facts, "node").select("key", "low", "high", "node", "component", "n_shingles", *columns)
+                .repartition("key", "low", "high").sortWithinPartitions("key", "low", "high"))
+
+    registers = sets.select("node", "registers")
+    for name, most in (("likeliest", 1), ("likely", LIKELY)):
+        pairs = (blocks(parts, ["registers"], registers).mapInArrow(_compared(_likely_pairs(most)), "a long, b long").distinct()
                  .join(tried.select("a", "b").union(tried.select("b", "a")), ["a", "b"], "left_anti"))
         tried = tried.union(links(pairs, name))
         parts = connected_components(tried.filter(passing), f"{folder}/components-{name}")
+    rest = saved(blocks(parts, ["band", "registers", "shingles"], registers.join(full, "node")).mapInArrow(_compared(_linked_pairs), "a long, b long"), f"{folder}/rest")
+    if not rest.isEmpty():
+        parts = connected_components(tried.filter(passing).select("a", "b").union(rest), f"{folder}/components-rest")
 
     labels = sets.join(parts, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component"))
     component = F.when(F.col("id").isNotNull(), F.coalesce("component", "id"))

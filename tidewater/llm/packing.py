@@ -31,6 +31,8 @@ GAP = 0.001
 END_ID = 0
 #: Encoded stretches of text that a task keeps.
 _CACHE = 500_000
+#: Stretches encoded in one call.
+_RUN = 200
 
 
 class Encoder:
@@ -46,6 +48,9 @@ class Encoder:
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
         self.tokenizer.encode_special_tokens = True
+        vocabulary = self.tokenizer.get_vocab()
+        self.lengths = np.zeros(max(vocabulary.values()) + 1, np.int64)  # a byte-level token has one character for each byte
+        self.lengths[list(vocabulary.values())] = list(map(len, vocabulary))
         self.known: dict[str, bytes] = {}
 
     @staticmethod
@@ -59,15 +64,27 @@ class Encoder:
                 out[-1] += " " + part
         return out
 
+    def encoded(self, stretches: list[str]) -> Iterator[bytes]:
+        """The ids of each stretch.  Those that begin with a space are encoded in long runs and told apart by their bytes."""
+        for start in range(0, len(stretches), _RUN):
+            run = stretches[start:start + _RUN]
+            ids = np.array(self.tokenizer.encode("".join(run), add_special_tokens=False).ids, "<u4")
+            ends = np.searchsorted(self.lengths[ids].cumsum(), np.cumsum([len(s.encode()) for s in run])) + 1
+            data, at = ids.tobytes(), 0
+            for end in (4 * ends).tolist():
+                yield data[at:end]
+                at = end
+
     def __call__(self, texts: list[str]) -> list[bytes]:
         split = [self.stretches(t) for t in texts]
-        new = list({s for stretches in split for s in stretches}.difference(self.known))
+        firsts = [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch([s[0] for s in split], add_special_tokens=False)]
+        others = set().union(*split)
+        new = [s for s in others.difference(self.known) if s[:1] == " "]
         if len(self.known) + len(new) > _CACHE:
             self.known.clear()
-            new = list({s for stretches in split for s in stretches})
-        for s, e in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False), strict=True):
-            self.known[s] = np.array(e.ids, "<u4").tobytes()
-        return [b"".join(map(self.known.__getitem__, stretches)) for stretches in split]
+            new = [s for s in others if s[:1] == " "]
+        self.known.update(zip(new, self.encoded(new), strict=True))
+        return [first + b"".join(map(self.known.__getitem__, s[1:])) for first, s in zip(firsts, split, strict=True)]
 
 
 def _pieces(tokenizer_path: str):
