@@ -9,18 +9,19 @@ dealt to the pieces by their rank among pieces of like length.
 
 from __future__ import annotations
 
-import os
+import json
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.llm.tables import saved, text_groups
+from tidewater.llm.tables import saved
 from tidewater.session import work_dir
 
 SEQUENCE = 1024
@@ -29,80 +30,40 @@ STEP = 4
 #: The program ends when it is this close to its optimum, as a share of the sequences.
 GAP = 0.001
 END_ID = 0
-#: Encoded stretches of text that a task keeps.
-_CACHE = 500_000
-#: Stretches encoded in one call.
-_RUN = 200
+#: How byte-level BPE tokenizers split a text before merging.
+BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
-class Encoder:
-    """Token ids of texts as little-endian 32-bit bytes.
+def encoder(tokenizer_path: str) -> Callable[[str], np.ndarray]:
+    """A function from texts to token ids, for a byte-level BPE tokenizer file.
 
-    A text is split before each single space that a visible character follows.
-    Byte-level BPE never merges across such a place, so each stretch is encoded
-    once and remembered.
+    tiktoken applies the file's merges several times faster than the tokenizers
+    library and gives the same ids.  Special tokens in a text are plain text.
     """
-
-    def __init__(self, tokenizer_path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one thread: Spark runs a task per core
-        from tokenizers import Tokenizer
-        self.tokenizer = Tokenizer.from_file(tokenizer_path)
-        self.tokenizer.encode_special_tokens = True
-        vocabulary = self.tokenizer.get_vocab()
-        self.lengths = np.zeros(max(vocabulary.values()) + 1, np.int64)  # a byte-level token has one character for each byte
-        self.lengths[list(vocabulary.values())] = list(map(len, vocabulary))
-        self.known: dict[str, bytes] = {}
-
-    @staticmethod
-    def stretches(text: str) -> list[str]:
-        first, *rest = text.split(" ")
-        out = [first]
-        for part in rest:
-            if part and not part[0].isspace():
-                out.append(" " + part)
-            else:
-                out[-1] += " " + part
-        return out
-
-    def encoded(self, stretches: list[str]) -> Iterator[bytes]:
-        """The ids of each stretch.  Those that begin with a space are encoded in long runs and told apart by their bytes."""
-        for start in range(0, len(stretches), _RUN):
-            run = stretches[start:start + _RUN]
-            ids = np.array(self.tokenizer.encode("".join(run), add_special_tokens=False).ids, "<u4")
-            ends = np.searchsorted(self.lengths[ids].cumsum(), np.cumsum([len(s.encode()) for s in run])) + 1
-            data, at = ids.tobytes(), 0
-            for end in (4 * ends).tolist():
-                yield data[at:end]
-                at = end
-
-    def __call__(self, texts: list[str]) -> list[bytes]:
-        split = [self.stretches(t) for t in texts]
-        firsts = [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch([s[0] for s in split], add_special_tokens=False)]
-        others = set().union(*split)
-        new = [s for s in others.difference(self.known) if s[:1] == " "]
-        if len(self.known) + len(new) > _CACHE:
-            self.known.clear()
-            new = [s for s in others if s[:1] == " "]
-        self.known.update(zip(new, self.encoded(new), strict=True))
-        return [first + b"".join(map(self.known.__getitem__, s[1:])) for first, s in zip(firsts, split, strict=True)]
+    with open(tokenizer_path, encoding="utf-8") as f:
+        saved_as = json.load(f)
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]  # bytes that stand for themselves in a vocabulary; the others follow from U+0100
+    characters = {b: chr(b) for b in plain} | {b: chr(256 + i) for i, b in enumerate(sorted(set(range(256)) - set(plain)))}
+    bytes_of = str.maketrans({c: chr(b) for b, c in characters.items()})
+    special = {t["content"] for t in saved_as["added_tokens"]}
+    ranks = {t.translate(bytes_of).encode("latin-1"): i for t, i in saved_as["model"]["vocab"].items() if t not in special}
+    encoding = tiktoken.Encoding("byte-level", pat_str=BYTE_LEVEL_WORDS, mergeable_ranks=ranks, special_tokens={})
+    return lambda text: encoding.encode_to_numpy(text, disallowed_special=())
 
 
 def _pieces(tokenizer_path: str):
-    end = np.array([END_ID], "<u4").tobytes()
-
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, part, ranks = Encoder(tokenizer_path), TaskContext.get().partitionId(), Counter()
+        encode, part, ranks = encoder(tokenizer_path), TaskContext.get().partitionId(), Counter()
         for batch in batches:
-            for first, texts in text_groups(batch.column("text").to_pylist()):
-                rows = []
-                for i, ids in enumerate(encode(texts), first):
-                    ids += end
-                    for start in range(0, len(ids), 4 * SEQUENCE):
-                        piece = ids[start:start + 4 * SEQUENCE]
-                        length = len(piece) // 4
-                        size = -(-length // STEP)
-                        rows.append((i, start // 4, length, zlib.crc32(piece), len(ids) // 4, part, size, ranks[size]))
-                        ranks[size] += 1
+            rows = []
+            for i, text in enumerate(batch.column("text")):
+                ids = np.append(encode(text.as_py() or ""), END_ID).astype("<u4")
+                for start in range(0, len(ids), SEQUENCE):
+                    piece = ids[start:start + SEQUENCE]
+                    size = -(-len(piece) // STEP)
+                    rows.append((i, start, len(piece), zlib.crc32(piece), len(ids), part, size, ranks[size]))
+                    ranks[size] += 1
+            if rows:
                 columns = [np.array(c, np.int64) for c in zip(*rows, strict=True)]
                 yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(columns[0])), *map(pa.array, columns[1:])],
                                                  names=["id", "start", "length", "ids_crc32", "doc_tokens", "part", "size", "nth"])

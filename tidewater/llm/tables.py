@@ -1,9 +1,7 @@
-"""Small helpers the text operators share: written intermediate tables and bounded text groups."""
+"""Written intermediate tables of the text operators."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame
 
 
@@ -11,16 +9,3 @@ def saved(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet to a new folder and read it back, so that later steps never recompute it."""
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def text_groups(texts: list[str | None], limit: int = 2_000_000) -> Iterator[tuple[int, list[str]]]:
-    """Cut a list of texts into consecutive groups of about ``limit`` characters; null becomes the empty text."""
-    start, held, size = 0, [], 0
-    for text in texts:
-        held.append(text or "")
-        size += len(held[-1])
-        if size >= limit:
-            yield start, held
-            start, held, size = start + len(held), [], 0
-    if held:
-        yield start, held
