@@ -28,7 +28,10 @@ SEQUENCE = 1024
 #: Piece lengths are rounded up to a multiple of this for the program, which then has SEQUENCE / STEP orders.
 STEP = 4
 #: The program ends when it is this close to its optimum, as a share of the sequences.
-GAP = 0.001
+GAP = 0.002
+#: Steps after which the program ends in any case, and after which its inverse is computed afresh.
+MOST_STEPS = 20_000
+REFRESH = 500
 END_ID = 0
 #: How byte-level BPE tokenizers split a text before merging.
 BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -96,7 +99,7 @@ def patterns(demand: dict[int, int], capacity: int) -> list[tuple[dict[int, int]
 
     Solves the linear program over fractional uses with the revised simplex
     method, each new column coming from ``best_pattern`` at the current prices.
-    Uses are rounded down; the few pieces left over are packed first-fit, largest first.
+    Uses are rounded down; the pieces left over fill sequences largest first.
     """
     sizes = np.array(sorted(s for s, n in demand.items() if n), np.int64)
     if not len(sizes):
@@ -104,10 +107,16 @@ def patterns(demand: dict[int, int], capacity: int) -> list[tuple[dict[int, int]
     need = np.array([demand[int(s)] for s in sizes], np.float64)
     columns = np.diag(capacity // sizes).astype(np.float64)
     inverse = np.diag(1 / np.diag(columns))
+    whole, need = need, need + np.random.default_rng(0).uniform(0.01, 0.5, len(sizes))  # without ties the simplex method cannot run in circles
     uses, cost = inverse @ need, np.ones(len(sizes))
     # Prices stay near the best found so far, at first the sizes themselves: raw ones swing too widely to converge.
     centre, bound = sizes / capacity, float(need @ sizes / capacity)
-    while cost @ uses > bound * (1 + GAP):
+    for turn in range(1, MOST_STEPS):
+        if cost @ uses <= bound * (1 + GAP):
+            break
+        if turn % REFRESH == 0:
+            inverse = np.linalg.inv(columns)
+            uses = np.maximum(inverse @ need, 0)
         prices = cost @ inverse
         low = int(prices.argmin())
         if prices[low] < -1e-9:  # pieces of this size are in excess: their surplus enters
@@ -132,25 +141,27 @@ def patterns(demand: dict[int, int], capacity: int) -> list[tuple[dict[int, int]
         others = np.arange(len(sizes)) != out
         inverse[others] -= np.outer(step[others], inverse[out])
         columns[:, out] = column
-    left, plan = need.astype(np.int64), []
+    left, plan = whole.astype(np.int64), []
+
+    def use(pattern: np.ndarray, times: int) -> None:
+        """Place pieces by the pattern, without those that are used up."""
+        while times and (pattern := np.minimum(pattern, left)).any():
+            held = np.flatnonzero(pattern)
+            now = min(times, int((left[held] // pattern[held]).min()))
+            plan.append(({int(sizes[i]): int(pattern[i]) for i in held}, now))
+            left[held] -= now * pattern[held]
+            times -= now
+
     for k in np.argsort(-uses):
-        if not cost[k]:
-            continue
-        pattern = columns[:, k].astype(np.int64)
-        held = pattern > 0
-        times = min(int(uses[k] + 1e-6), int((left[held] // pattern[held]).min()))
-        if times:
-            left -= times * pattern
-            plan.append(({int(sizes[i]): int(pattern[i]) for i in np.flatnonzero(held)}, times))
-    bins: list[tuple[int, Counter]] = []
-    for i in range(len(sizes) - 1, -1, -1):
-        for _ in range(left[i]):
-            at = next((b for b, (room, _) in enumerate(bins) if room >= sizes[i]), None)
-            if at is None:
-                bins.append((capacity, Counter()))
-                at = len(bins) - 1
-            bins[at] = (bins[at][0] - int(sizes[i]), bins[at][1] + Counter([int(sizes[i])]))
-    return plan + [(dict(held), 1) for _, held in bins]
+        if cost[k]:
+            use(columns[:, k].astype(np.int64), int(uses[k] + 1e-6))
+    while left.any():
+        pattern, room = np.zeros(len(sizes), np.int64), capacity
+        for i in np.flatnonzero(left)[::-1]:
+            pattern[i] = min(left[i], room // sizes[i])
+            room -= pattern[i] * sizes[i]
+        use(pattern, int((left[pattern > 0] // pattern[pattern > 0]).min()))
+    return plan
 
 
 def pack(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
