@@ -1,5 +1,6 @@
 """Streaming jobs against plain-Python versions, and restart without loss or repeats."""
 
+import shutil
 import tempfile
 
 import brute
@@ -48,6 +49,22 @@ def test_restart_neither_loses_nor_repeats(spark, small):
     assert spark.read.parquet(f"{out}/bronze").count() == first == len(brute.incremental_records(small))
     S.run_stream_row_counts(spark, small, out + "/counts")
     S.run_stream_row_counts(spark, small, out + "/counts")
-    got = S._latest_per_key(spark, f"{out}/counts/pages", ["run_id", "source", "dataset", "page"],
-                            ["records", "last_landed_at"])
-    assert got.count() == sum(r[3] for r in brute.stream_row_counts(small))
+    same(S.read_row_counts(spark, out + "/counts"), brute.stream_row_counts(small))
+
+
+def test_files_in_any_order_and_files_added_later(spark, small, tmp_path):
+    """A table stored as a folder, newest responses first, whose oldest file arrives between two runs."""
+    rows = spark.read.parquet(f"{small}/api_responses.parquet")
+    tables = tmp_path / "tables"
+    tables.mkdir()
+    for name in ("dataset_specs", "check_specs"):
+        shutil.copy(f"{small}/{name}.parquet", tables)
+    runs = [r[0] for r in rows.select("run_id").distinct().orderBy("run_id").collect()]
+    old = rows.run_id < runs[len(runs) // 2]
+    out = str(tmp_path / "out")
+    for part in (rows.filter(~old), rows.filter(old)):
+        part.coalesce(1).write.mode("append").parquet(str(tables / "api_responses.parquet"))
+        schema = S.run_incremental_bronze(spark, str(tables), out)
+        S.run_stream_row_counts(spark, str(tables), out + "/counts")
+    same(S.read_incremental_bronze(spark, out, schema).select("run_id", "source", "dataset", "page", "pos", "record_id", "response_id"), brute.incremental_records(small))
+    same(S.read_row_counts(spark, out + "/counts"), brute.stream_row_counts(small))

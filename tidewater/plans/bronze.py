@@ -96,9 +96,11 @@ def corrupt_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _kind_of(v):
     """JSON kind of a VARIANT leaf as a reader inferring a schema would name it."""
     k = F.schema_of_variant(v)
+    # Whole numbers that fit are BIGINT, so a decimal without places is a fraction such as 10.0, or too large.
+    large = F.abs(F.try_variant_get(v, "$", "decimal(38,0)")) > F.lit(2**63 - 1)
     return (F.when(F.is_variant_null(v), "null")
             .when(k == "BIGINT", "bigint")
-            .when(k.startswith("DECIMAL") & k.endswith(",0)"), "bigint")
+            .when(k.startswith("DECIMAL") & k.endswith(",0)") & large, "bigint")
             .when(k.isin("DOUBLE", "FLOAT") | k.startswith("DECIMAL"), "double")
             .when(k == "BOOLEAN", "boolean")
             .when(k.startswith("ARRAY"), "array")

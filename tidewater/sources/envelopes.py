@@ -35,25 +35,23 @@ def _record_keys(specs: Iterable[DatasetSpec], extra: Optional[dict[str, list[Fi
     return keys
 
 
+def record_type(specs: list[DatasetSpec], extra: Optional[dict[str, list[Field]]] = None, records_as_maps: bool = False) -> str:
+    """DDL of a record: a struct of the declared source paths of all datasets, or a map of every key."""
+    if records_as_maps:
+        return "map<string, variant>"
+    return "struct<" + ", ".join(f"{_q(k)}: variant" for k in _record_keys(specs, extra)) + ">"
+
+
 def envelope_schema(specs: list[DatasetSpec], extra: Optional[dict[str, list[Field]]] = None,
                     records_as_maps: bool = False) -> str:
-    """DDL of the envelope: paging fields and one record array per record path.
-
-    Record elements are structs of the declared source paths (union over the
-    datasets, so every array has the same element type), or maps of every
-    key when ``records_as_maps`` is set, for schema inference.
-    """
-    if records_as_maps:
-        elem = "map<string, variant>"
-    else:
-        elem = "struct<" + ", ".join(f"{_q(k)}: variant" for k in _record_keys(specs, extra)) + ">"
+    """DDL of the envelope: paging fields and one record array per record path."""
+    elem = record_type(specs, extra, records_as_maps)
     paths: list[str] = []
     for s in specs:
         if s.record_path not in paths:
             paths.append(s.record_path)
     parts = [f"{p}: variant" for p in ENVELOPE_PAGING if p not in paths]
     parts += [f"{_q(p)}: array<{elem}>" for p in paths]
-    parts.append(f"{CORRUPT}: string")
     return "struct<" + ", ".join(parts) + ">"
 
 
@@ -77,27 +75,38 @@ def parse_envelopes(responses: DataFrame, specs: list[DatasetSpec],
     paging fields are integers or NULL; ``records`` is the dataset's record
     array, NULL when absent or not parsed.
 
+    A body is read as the only element of an array, so text after the JSON
+    value, a second value, or none at all make it invalid; so do single quotes.
     The declared parse flags anything it cannot read in ``_corrupt_record``
-    (truncated text, but also valid JSON of another shape).  Only those rare
+    (invalid text, but also valid JSON of another shape).  Only those rare
     rows are parsed a second time, as a plain VARIANT, which is NULL exactly
-    for text that is not JSON; their paging fields come from that value.
+    for invalid text; their paging fields and records come from that value.
+    An element that is not an object is a NULL record there.
     """
-    schema = envelope_schema(specs, extra, records_as_maps)
-    env = F.from_json(F.col("body"), schema, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
-    df = responses.withColumn("_env", env)
-    corrupt = F.col("_env")[CORRUPT].isNotNull()
-    loose = F.when(corrupt, F.from_json(F.col("body"), "variant"))
-    df = df.withColumn("_loose", loose)
-    paging = {p: F.when(corrupt, typed_value(F.variant_get(F.col("_loose"), f"$.{p}", "variant"), "bigint"))
+    elem = record_type(specs, extra, records_as_maps)
+    body = F.concat(F.lit('{"d": ['), F.col("body"), F.lit("\n]}"))
+    strict = {"allowSingleQuotes": "false", "mode": "PERMISSIVE"}
+    schema = f"struct<d: array<{envelope_schema(specs, extra, records_as_maps)}>, {CORRUPT}: string>"
+    df = responses.withColumn("_doc", F.from_json(body, schema, strict | {"columnNameOfCorruptRecord": CORRUPT}))
+    corrupt = F.col("_doc")[CORRUPT].isNotNull()
+    loose = F.variant_get(F.when(corrupt, F.from_json(body, "variant", strict)), "$.d", "array<variant>")
+    df = df.withColumn("_loose", loose).withColumn("_env", F.get(F.col("_doc.d"), F.lit(0))).withColumn("_any", F.get("_loose", F.lit(0)))
+    paging = {p: F.when(corrupt, typed_value(F.try_variant_get(F.col("_any"), f"$.{p}", "variant"), "bigint"))
               .otherwise(typed_value(F.col("_env")[p], "bigint")) for p in ENVELOPE_PAGING}
-    ok = F.col("_env").isNotNull() & (~corrupt | F.col("_loose").isNotNull())
+
+    def records(s: DatasetSpec) -> Column:
+        path = "$['" + s.record_path + "']"
+        loosely = F.transform(F.try_variant_get(F.col("_any"), path, "array<variant>"), lambda r: F.try_variant_get(r, "$", elem))
+        return F.when(corrupt, loosely).otherwise(F.col("_env")[s.record_path])
+
+    one = F.when(corrupt, F.size("_loose") == 1).otherwise(F.size("_doc.d") == 1)
     return (df
-            .withColumn("parsed", F.coalesce(ok, F.lit(False)))
-            .withColumn("total", paging["total"])
-            .withColumn("skip", paging["skip"])
-            .withColumn("limit", paging["limit"])
-            .withColumn("records", F.when(~corrupt, _by_dataset(specs, lambda s: F.col("_env")[s.record_path])))
-            .drop("_env", "_loose"))
+            .withColumn("parsed", F.coalesce(one, F.lit(False)))
+            .withColumn("total", F.when(F.col("parsed"), paging["total"]))
+            .withColumn("skip", F.when(F.col("parsed"), paging["skip"]))
+            .withColumn("limit", F.when(F.col("parsed"), paging["limit"]))
+            .withColumn("records", F.when(F.col("parsed"), _by_dataset(specs, records)))
+            .drop("_doc", "_env", "_loose", "_any"))
 
 
 def explode_records(parsed: DataFrame) -> DataFrame:

@@ -3,16 +3,15 @@
 Each job reads its input folder as a file stream and keeps a checkpoint,
 so a restart resumes where it stopped without losing or repeating rows:
 
-* Exact copies of a landing are dropped with ``dropDuplicatesWithinWatermark``
-  on ``response_id``; its state is evicted once the watermark passes.
-* Responses count only when requested before 00:00 UTC of the fourth day
-  after their run date, a rule on the row itself, so arrival order does not
-  matter.  The watermark is on that deadline: state for a run is dropped
-  once runs newer than the allowed lateness have arrived.
-* Incremental bronze uses Spark's exactly-once file sink.  Running counts
-  use update-mode aggregations whose changed rows each micro-batch writes
-  to a folder named by its batch id (a replayed batch overwrites its own
-  folder); the current value of a key is its row from the latest batch.
+* Streams hold no state, so they need no limit on how late or in what order
+  files arrive: each row is reduced to what it adds and appended, and exact
+  copies of a landing are dropped by ``response_id``.
+* Incremental bronze checks each micro-batch against the runs it touches; a
+  replayed batch overwrites its own folder.
+* The other jobs append with Spark's exactly-once file sink and combine the
+  appended rows when they are read.
+* Counts leave out responses requested from 00:00 UTC of the fourth day after
+  their run date on, a rule on the row itself.
 """
 
 from __future__ import annotations
@@ -21,35 +20,30 @@ from typing import Optional
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
-from tidewater.functions.values import is_missing, utc_midnight
+from tidewater.functions.values import alert_flag, is_missing, typed_value, utc_midnight
 from tidewater.operators.report import alert_messages
 from tidewater.plans.inputs import Inputs
 from tidewater.plans.summaries import DEFAULT_RECIPIENTS
 from tidewater.session import work_dir
-from tidewater.sources.envelopes import explode_records, parse_envelopes, typed_columns
+from tidewater.sources.envelopes import explode_records, parse_envelopes, typed_columns, typed_records
+from tidewater.specs import DatasetSpec
 
-# Runs whose deadline is this far behind the newest run seen are closed.
-DEFAULT_LATENESS = "10 days"
 LATE_DAYS = 4
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """``<tables_dir>/<name>.parquet`` as a file stream (the schema is taken from the file)."""
     schema = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet").schema
-    return (spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
-            .option("maxFilesPerTrigger", 100).parquet(tables_dir))
+    # As a pattern, the path may name one file or a folder of part files, and files added later are found.
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", 100).parquet(f"{tables_dir.rstrip('/')}/{{{name}.parquet}}")
 
 
-def counted_responses(stream: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Distinct successful responses requested before their run's deadline."""
+def counted_responses(stream: DataFrame) -> DataFrame:
+    """Successful responses requested before their run's deadline."""
     deadline = utc_midnight(F.date_add(F.to_date("run_id"), LATE_DAYS))
-    return (stream.filter(F.col("http_status") == 200)
-            .withColumn("run_deadline", deadline)
-            .filter(F.col("requested_at") < F.col("run_deadline"))
-            .withWatermark("run_deadline", lateness)
-            .dropDuplicatesWithinWatermark(["response_id"]))
+    return stream.filter((F.col("http_status") == 200) & (F.col("requested_at") < deadline))
 
 
 def _run(query_builder, checkpoint: str, name: str):
@@ -59,48 +53,46 @@ def _run(query_builder, checkpoint: str, name: str):
         raise RuntimeError(str(q.exception()))
 
 
-def _batch_writer(path: str, partition_by: tuple[str, ...] = ()):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        out = batch.write.mode("overwrite")
-        if partition_by:
-            out = out.partitionBy(*partition_by)
-        out.parquet(f"{path}/batch_id={batch_id}")
-    return write
+def _append(rows: DataFrame, out: str, name: str, partition_by: tuple[str, ...] = ("run_id",)) -> None:
+    """Append the stream's rows under ``out/rows`` exactly once, with its checkpoint beside them."""
+    _run(rows.writeStream.format("parquet").option("path", f"{out}/rows").partitionBy(*partition_by).outputMode("append"), f"{out}/_checkpoint", name)
 
 
-def _latest_per_key(spark: SparkSession, path: str, keys: list[str], values: list[str]) -> DataFrame:
-    """The row of each key from the latest micro-batch that updated it."""
-    df = spark.read.option("basePath", path).parquet(path)
-    g = df.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
-    return g.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+def _appended(spark: SparkSession, out: str, schema: str) -> DataFrame:
+    return spark.read.schema(schema).parquet(f"{out}/rows")
 
 
-def run_incremental_bronze(spark: SparkSession, tables_dir: str, out: str,
-                           lateness: str = DEFAULT_LATENESS) -> StructType:
-    """Append each new page's records to the bronze tables under ``out/bronze`` (exactly once).
+def run_incremental_bronze(spark: SparkSession, tables_dir: str, out: str) -> StructType:
+    """Append each new response's records to the bronze tables under ``out/bronze``, once for each ``response_id``.
 
     Returns the schema of the appended rows, for reading them back.
     """
-    inp = Inputs(spark, tables_dir)
-    specs = inp.specs
-    resp = stream_table(spark, tables_dir, "api_responses").filter(F.col("http_status") == 200) \
-        .withWatermark("requested_at", lateness).dropDuplicatesWithinWatermark(["response_id"])
-    recs = explode_records(parse_envelopes(resp, specs))
+    specs = Inputs(spark, tables_dir).specs
     ids = {s.dataset: s.fields[[f.column_name for f in s.fields].index(s.id_column)].source_path for s in specs}
-    rec_id = None
-    for d, path in ids.items():
-        from tidewater.functions.values import typed_value
-        v = typed_value(F.col("rec")[path], "bigint")
-        rec_id = F.when(F.col("dataset") == d, v) if rec_id is None else rec_id.when(F.col("dataset") == d, v)
-    rows = recs.select("run_id", "source", "dataset", "page", F.col("pos").cast("int").alias("pos"),
-                       rec_id.alias("record_id"), "response_id", *typed_columns(specs))
-    _run(rows.writeStream.format("parquet").option("path", f"{out}/bronze")
-         .partitionBy("dataset", "run_id").outputMode("append"), f"{out}/_checkpoint", "incremental_bronze")
-    return rows.schema
+
+    def bronze(responses: DataFrame) -> DataFrame:
+        rec_id = F.coalesce(*[F.when(F.col("dataset") == d, typed_value(F.col("rec")[path], "bigint")) for d, path in ids.items()])
+        return explode_records(parse_envelopes(responses, specs)).select(
+            "run_id", "source", "dataset", "page", F.col("pos").cast("int").alias("pos"), rec_id.alias("record_id"), "response_id", *typed_columns(specs))
+
+    stream = stream_table(spark, tables_dir, "api_responses").filter(F.col("http_status") == 200)
+    schema = bronze(spark.createDataFrame([], stream.schema)).schema
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        new = batch.dropDuplicates(["response_id"])
+        if batch_id:
+            touched = [r["run_id"] for r in batch.select("run_id").distinct().collect()]  # run days
+            earlier = (read_incremental_bronze(batch.sparkSession, out, StructType([*schema, StructField("batch_id", LongType())]))
+                       .filter(F.col("run_id").isin(touched) & (F.col("batch_id") != batch_id)))
+            new = new.join(earlier.select("response_id").distinct(), "response_id", "left_anti")
+        bronze(new).write.mode("overwrite").partitionBy("dataset", "run_id").parquet(f"{out}/bronze/batch_id={batch_id}")
+
+    _run(stream.writeStream.foreachBatch(write), f"{out}/_checkpoint", "incremental_bronze")
+    return schema
 
 
 def read_incremental_bronze(spark: SparkSession, out: str, schema: StructType) -> DataFrame:
-    """The appended bronze rows, read through the sink's commit log with their declared schema."""
+    """The appended bronze rows of all micro-batches, with their declared schema."""
     return spark.read.schema(schema).parquet(f"{out}/bronze")
 
 
@@ -112,84 +104,69 @@ def incremental_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("run_id", "source", "dataset", "page", "pos", "record_id", "response_id"))
 
 
-def run_stream_row_counts(spark: SparkSession, tables_dir: str, out: str, lateness: str = DEFAULT_LATENESS) -> None:
-    """Running per-page counts of counted responses, persisted per micro-batch."""
-    inp = Inputs(spark, tables_dir)
-    resp = counted_responses(stream_table(spark, tables_dir, "api_responses"), lateness)
-    parsed = parse_envelopes(resp, inp.specs)
-    pages = (parsed.groupBy("run_deadline", "run_id", "source", "dataset", "page")
-             .agg(F.sum(F.coalesce(F.size("records"), F.lit(0)).cast("bigint")).alias("records"),
-                  F.max("requested_at").alias("last_landed_at")))
-    _run(pages.writeStream.outputMode("update").foreachBatch(_batch_writer(f"{out}/pages")),
-         f"{out}/_checkpoint", "stream_row_counts")
+def run_stream_row_counts(spark: SparkSession, tables_dir: str, out: str) -> None:
+    """Append the record count of each counted response."""
+    parsed = parse_envelopes(counted_responses(stream_table(spark, tables_dir, "api_responses")), Inputs(spark, tables_dir).specs)
+    _append(parsed.select("response_id", "run_id", "source", "dataset", "page", "requested_at", F.coalesce(F.size("records"), F.lit(0)).cast("bigint").alias("records")),
+            out, "stream_row_counts")
+
+
+def read_row_counts(spark: SparkSession, out: str) -> DataFrame:
+    """Pages, records and last landing per run, source and dataset, of all responses appended so far."""
+    rows = _appended(spark, out, "response_id long, run_id string, source string, dataset string, page long, requested_at timestamp, records long")
+    return rows.dropDuplicates(["run_id", "response_id"]).groupBy("run_id", "source", "dataset", "page").agg(
+        F.sum("records").alias("records"), F.max("requested_at").alias("requested_at")).groupBy("run_id", "source", "dataset").agg(
+        F.count("*").alias("pages"), F.sum("records").alias("records"), F.max("requested_at").alias("last_landed_at"))
 
 
 def stream_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pages, records and last landing per run, source and dataset, counted from a stream."""
     out = work_dir(spark, "stream_row_counts")
     run_stream_row_counts(spark, tables_dir, out)
-    pages = _latest_per_key(spark, f"{out}/pages", ["run_id", "source", "dataset", "page"],
-                            ["records", "last_landed_at"])
-    return pages.groupBy("run_id", "source", "dataset").agg(
-        F.count("*").cast("bigint").alias("pages"), F.sum("records").cast("bigint").alias("records"),
-        F.max("last_landed_at").alias("last_landed_at"))
-
-
-def run_stream_check_missing(spark: SparkSession, tables_dir: str, out: str,
-                             lateness: str = DEFAULT_LATENESS) -> None:
-    """Running counts of records and of missing required values, persisted per micro-batch."""
-    inp = Inputs(spark, tables_dir)
-    specs = inp.specs
-    resp = counted_responses(stream_table(spark, tables_dir, "api_responses"), lateness)
-    recs = explode_records(parse_envelopes(resp, specs))
-    typed = recs.select("run_deadline", "run_id", "source", "dataset", *typed_columns(specs))
-    entries = None
-    for s in specs:
-        arr = F.array(*[F.struct(F.lit(c).alias("column_name"),
-                                 is_missing(F.col(c), s.type_of(c)).alias("missing"))
-                        for c in s.required_columns])
-        entries = F.when(F.col("dataset") == s.dataset, arr) if entries is None \
-            else entries.when(F.col("dataset") == s.dataset, arr)
-    long = typed.select("run_deadline", "run_id", "source", "dataset", F.inline(entries))
-    agg = (long.groupBy("run_deadline", "run_id", "source", "dataset", "column_name")
-           .agg(F.count("*").cast("bigint").alias("rows"), F.count_if("missing").cast("bigint").alias("missing")))
-    _run(agg.writeStream.outputMode("update").foreachBatch(_batch_writer(f"{out}/counts")),
-         f"{out}/_checkpoint", "stream_check_missing")
+    return read_row_counts(spark, out)
+
+
+def run_stream_check_missing(spark: SparkSession, tables_dir: str, out: str) -> None:
+    """Append each counted response's records and missing values in each required column."""
+    specs = Inputs(spark, tables_dir).specs
+    parsed = parse_envelopes(counted_responses(stream_table(spark, tables_dir, "api_responses")), specs)
+    typed = parsed.select("response_id", "run_id", "source", "dataset", typed_records(specs).alias("typed")).filter(F.size("typed") > 0)
+
+    def missing(s: DatasetSpec, column: str):
+        return F.size(F.filter("typed", lambda r: is_missing(r[column], s.type_of(column)))).cast("bigint")
+
+    entries = F.coalesce(*[F.when(F.col("dataset") == s.dataset, F.array(*[F.struct(F.lit(c).alias("column_name"), missing(s, c).alias("missing")) for c in s.required_columns]))
+                           for s in specs])
+    _append(typed.select("response_id", "run_id", "source", "dataset", F.size("typed").cast("bigint").alias("rows"), F.inline(entries)), out, "stream_check_missing")
 
 
 def stream_check_missing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records and missing required values per run, source, dataset and column, from a stream."""
     out = work_dir(spark, "stream_check_missing")
     run_stream_check_missing(spark, tables_dir, out)
-    return _latest_per_key(spark, f"{out}/counts", ["run_id", "source", "dataset", "column_name"],
-                           ["rows", "missing"])
+    rows = _appended(spark, out, "response_id long, run_id string, source string, dataset string, rows long, column_name string, missing long")
+    return rows.dropDuplicates(["run_id", "response_id", "column_name"]).groupBy("run_id", "source", "dataset", "column_name").agg(
+        F.sum("rows").alias("rows"), F.sum("missing").alias("missing"))
 
 
-def run_stream_alerts(spark: SparkSession, tables_dir: str, out: str,
-                      recipients: Optional[list[str]] = None, lateness: str = "30 days") -> None:
-    """Queue one alert per run and source as summaries carrying the issue tag arrive.
+def run_stream_alerts(spark: SparkSession, tables_dir: str, out: str) -> None:
+    """Append the summaries that carry the issue tag as they arrive."""
+    flagged = stream_table(spark, tables_dir, "run_summaries").filter(alert_flag(F.col("summary")))
+    _append(flagged.select("run_id", "source", "created_at", "summary_id", "summary"), out, "stream_alerts")
 
-    State is one row per (run, source), keyed with the run's start day under
-    a watermark, so runs older than ``lateness`` behind the newest are closed.
-    """
-    from tidewater.functions.values import alert_flag
-    summaries = (stream_table(spark, tables_dir, "run_summaries").filter(alert_flag(F.col("summary")))
-                 .withColumn("run_start", utc_midnight(F.to_date("run_id")))
-                 .withWatermark("run_start", lateness))
-    first = (summaries.groupBy("run_start", "run_id", "source")
-             .agg(F.min(F.struct("created_at", "summary_id", "summary")).alias("_s"))
-             .select("run_id", "source", "_s.summary_id", "_s.summary"))
-    rcpt = list(recipients or DEFAULT_RECIPIENTS)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        msgs = alert_messages(batch, rcpt).join(batch.select("run_id", "source", "summary_id"), ["run_id", "source"])
-        msgs.write.mode("overwrite").parquet(f"{out}/outbox/batch_id={batch_id}")
-    _run(first.writeStream.outputMode("update").foreachBatch(write), f"{out}/_checkpoint", "stream_alerts")
+def read_alerts(spark: SparkSession, out: str, recipients: Optional[list[str]] = None) -> DataFrame:
+    """The outbox: one message per run and source, of its earliest summary with the tag."""
+    rows = _appended(spark, out, "run_id string, source string, created_at timestamp, summary_id long, summary string")
+    first = (rows.groupBy("run_id", "source").agg(F.min(F.struct("created_at", "summary_id", "summary")).alias("s"))
+             .select("run_id", "source", "s.summary_id", "s.summary"))
+    messages = alert_messages(first, list(recipients or DEFAULT_RECIPIENTS))
+    return messages.join(first.select("run_id", "source", "summary_id"), ["run_id", "source"]).select(
+        "run_id", "source", "summary_id", "recipients", "subject", "html_content")
 
 
 def stream_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The alert outbox built from a stream of summaries: one message per run and source."""
     out = work_dir(spark, "stream_alerts")
     run_stream_alerts(spark, tables_dir, out)
-    return _latest_per_key(spark, f"{out}/outbox", ["run_id", "source"],
-                           ["summary_id", "recipients", "subject", "html_content"])
+    return read_alerts(spark, out)
