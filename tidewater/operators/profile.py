@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from typing import Callable
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -266,87 +265,24 @@ def approx_quantiles(wide: DataFrame, specs: list[DatasetSpec], accuracy: int =
     return g.select("dataset", F.inline(out))
 
 
-# Counters kept per column and task by the frequent-values summary.  With k
-# counters the count of any value is underestimated by at most n / (k + 1).
-FREQUENT_COUNTERS = 2000
-
-
-def _frequent_partials(batches, k: int = FREQUENT_COUNTERS):
-    """Per task: a bounded summary (Misra-Gries reduction) of value counts per column.
-
-    Each Arrow batch is counted with one multi-key ``value_counts`` and added
-    to the running counters; a column holding more than ``k`` counters is cut
-    back by its (k+1)-th largest count.  Besides the counters, each column
-    reports its value count ``n`` and ``bound``, the total subtracted by its
-    cuts: every count in the summary is at most ``bound`` below the task's
-    true count (0 when nothing was cut).
-    """
-    acc = None
-    totals: dict[tuple[str, str], int] = {}
-    cuts: dict[tuple[str, str], int] = {}
-
-    def cut(series: pd.Series) -> pd.Series:
-        sizes = series.groupby(level=[0, 1]).size()
-        big = sizes[sizes > k].index
-        if len(big) == 0:
-            return series
-        parts = []
-        for key, grp in series.groupby(level=[0, 1], sort=False):
-            if key in big:
-                grp = grp.sort_values(ascending=False)
-                c = int(grp.iloc[k])
-                grp = grp.iloc[:k] - c
-                grp = grp[grp > 0]
-                cuts[key] = cuts.get(key, 0) + c
-            parts.append(grp)
-        return pd.concat(parts)
-
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        for key, n in pdf.groupby(["dataset", "column_name"], sort=False).size().items():
-            totals[key] = totals.get(key, 0) + int(n)
-        vc = pdf.value_counts(["dataset", "column_name", "value"])
-        acc = vc if acc is None else acc.add(vc, fill_value=0)
-        acc = cut(acc)
-    if acc is not None and len(acc):
-        idx = acc.index
-        yield pd.DataFrame({"dataset": idx.get_level_values(0), "column_name": idx.get_level_values(1),
-                            "value": idx.get_level_values(2).astype(str), "est": acc.values.astype("int64"),
-                            "n": 0, "bound": 0})
-    if totals:
-        keys = list(totals)
-        yield pd.DataFrame({"dataset": [d for d, _ in keys], "column_name": [c for _, c in keys],
-                            "value": [None] * len(keys), "est": [0] * len(keys),
-                            "n": [totals[x] for x in keys], "bound": [cuts.get(x, 0) for x in keys]})
+#: Values tracked per column by the frequent-values sketch.
+TRACKED_VALUES = 20_000
 
 
 def approx_frequent_values(wide: DataFrame, specs: list[DatasetSpec], support: float = 0.01,
-                           k: int = FREQUENT_COUNTERS) -> DataFrame:
-    """Values whose share of a column reaches ``support``, from mergeable summaries.
-
-    Each task keeps at most ``k`` counters per column (vectorized pandas
-    counting, Misra-Gries reduction), so the shuffle carries at most k
-    values per task and column, never every distinct value.  Summing the
-    task summaries undercounts any value by at most the summed reductions
-    ``B`` <= n / (k + 1); the reported count adds ``B`` back (an upper bound
-    within ``B`` of the truth, exact when nothing was cut), and a value is
-    returned when it can reach ``support``·n.  Double columns are left out;
-    bigints count as their digits.
+                           k: int = TRACKED_VALUES) -> DataFrame:
+    """Values whose share of a column reaches ``support``, by Spark's ``approx_top_k`` sketch.
+
+    Each column has one sketch of at most ``k`` values, merged from partial
+    ones, so no shuffle carries every distinct value.  Double columns are left
+    out; bigints count as their digits.
     """
-    values = string_values(wide, specs, include_bigint=True)
-    partial = values.mapInPandas(lambda it: _frequent_partials(it, k),
-                                 "dataset string, column_name string, value string, est bigint, n bigint, "
-                                 "bound bigint")
-    summed = partial.groupBy("dataset", "column_name", "value").agg(
-        F.sum("est").alias("est"), F.sum("n").alias("n"), F.sum("bound").alias("bound"))
-    totals = summed.filter(F.col("value").isNull()).select("dataset", "column_name", F.col("n").alias("total"),
-                                                             "bound")
-    cands = summed.filter(F.col("value").isNotNull()).drop("n", "bound")
-    out = cands.join(totals, ["dataset", "column_name"]).withColumn("approx_count", F.col("est") + F.col("bound"))
-    return (out.filter(F.col("approx_count") >= F.lit(support) * F.col("total"))
-            .select("dataset", "column_name", "value", F.col("approx_count").cast("bigint"),
-                    F.col("total").cast("bigint").alias("n")))
+    values = string_values(wide, specs, include_bigint=True).filter(F.col("value").isNotNull())
+    most = min(int(1 / support) + 1, k)  # no more values can have that share
+    top = values.groupBy("dataset", "column_name").agg(F.count("*").cast("bigint").alias("n"), F.expr(f"approx_top_k(value, {most}, {k})").alias("top"))
+    return (top.select("dataset", "column_name", "n", F.inline("top").alias("value", "approx_count"))
+            .filter(F.col("approx_count") >= F.lit(support) * F.col("n"))
+            .select("dataset", "column_name", "value", F.col("approx_count").cast("bigint"), "n"))
 
 
 def value_drift(wide: DataFrame, specs: list[DatasetSpec], accuracy: int = 10000) -> DataFrame:

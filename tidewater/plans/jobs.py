@@ -223,7 +223,7 @@ def summarize(prompts: DataFrame, complete: Callable[[str, str, int], tuple[str,
     'error' instead of failing the job.  Spark may rerun a task, so the
     caller writes the result before anything reads it.
     """
-    system = "You are a data quality analyst."
+    system = "Summarise the failed checks of one ingestion run for its owners, and end with the verdict line of the report."
 
     def call(batches):
         for pdf in batches:
@@ -307,7 +307,7 @@ def daily_quality_run(spark: SparkSession, tables_dir: str, out: Optional[str] =
         log = run_log(raw_counts.withColumnRenamed("row_count", "rows"), grid, datasets)
         write_runs(log, f"{out}/run_log")
     except Exception as e:
-        write_runs(_failed_log(grid, datasets).withColumn("error", F.lit(f"{stage}: {e}"[:500])),
+        write_runs(_failed_log(grid, datasets).withColumn("error", F.lit(f"{stage}: {e}")),
                    f"{out}/run_log_failed")
         raise
     log = read_runs(spark, f"{out}/run_log", log.schema)

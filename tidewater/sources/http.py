@@ -83,7 +83,7 @@ def fetch_pages(requests: DataFrame, transport: Transport = urllib_transport, at
                     except TimeoutError:
                         error = f"timeout after {timeout:g}s"
                     except Exception as e:  # any failure is retried, then recorded
-                        error = f"{type(e).__name__}: {e}"[:500]
+                        error = f"{type(e).__name__}: {e}"
                     out.append({"run_id": req["run_id"], "source": req["source"], "dataset": req["dataset"],
                                 "page": req["page"], "url": req["url"], "attempt": n, "requested_at": at,
                                 "http_status": status, "body": body, "error": error})

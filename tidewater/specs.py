@@ -15,16 +15,10 @@ from pyspark.sql import DataFrame
 
 DATA_TYPES = ("bigint", "double", "string")
 
-# Spec tables are configuration: they are read on the driver and drive the
-# plan, so their size is capped; anything larger is refused, not truncated.
-MAX_SPEC_ROWS = 10_000
-
 
 def _config_rows(df: DataFrame, order: str):
-    rows = df.orderBy(order).limit(MAX_SPEC_ROWS + 1).collect()
-    if len(rows) > MAX_SPEC_ROWS:
-        raise ValueError(f"spec table has more than {MAX_SPEC_ROWS} rows; it is configuration, not data")
-    return rows
+    """Spec tables are configuration that shapes the plan, so the driver reads them whole."""
+    return df.orderBy(order).collect()
 
 
 @dataclass(frozen=True)
