@@ -30,7 +30,7 @@ STEP = 4
 #: The program ends when it is this close to its optimum, as a share of the sequences.
 GAP = 0.002
 #: Steps after which the program ends in any case, and after which its inverse is computed afresh.
-MOST_STEPS = 20_000
+MOST_STEPS = 4000
 REFRESH = 500
 END_ID = 0
 #: How byte-level BPE tokenizers split a text before merging.
