@@ -11,7 +11,7 @@ from tidewater.llm.tables import saved
 from tidewater.session import work_dir
 
 #: A cut that falls inside a group of equal texts moves to the group's nearer end if that shifts at most this share of a shard.
-GROUP_SHIFT = 0.002
+GROUP_SHIFT = 0.005
 
 
 def byte_shards(docs: DataFrame, shards: int = 16, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

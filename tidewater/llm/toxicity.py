@@ -25,7 +25,7 @@ SAMPLE = 30_000
 #: Insult stems: their length in letters, the share of toxic texts among those that have them, and the strength of evidence (natural log of odds against chance).
 STEM_LENGTHS = range(4, 13)
 STEM_SHARE = 0.8
-STEM_EVIDENCE = 16.0
+STEM_EVIDENCE = 12.0
 MAX_STEMS = 5_000
 #: A negation reaches over this many words.
 REACH = 3
@@ -143,6 +143,18 @@ def _stems(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame([(stem, toxic, n) for toxic in (0, 1) for stem, n in counts[toxic].items()], columns=["stem", "toxic", "n"])
 
 
+def _telling(counted: list[tuple[str, int, int]], base: float) -> list[str]:
+    """Of stems that begin alike, the one that parts toxic from other texts best; the shorter of equals."""
+    def gain(bad: int, texts: int) -> float:
+        return sum(n * np.log(n / texts / share) for n, share in ((bad, base), (texts - bad, 1 - base)) if n)
+
+    chosen: list[str] = []
+    for stem, _, _ in sorted(counted, key=lambda c: (-gain(c[1], c[2]), len(c[0]), c[0])):
+        if not any(stem.startswith(other) or other.startswith(stem) for other in chosen):
+            chosen.append(stem)
+    return chosen
+
+
 def train(labelled: DataFrame, text_col: str = "text", toxic_col: str = "toxic") -> ToxicityModel:
     """Learn insult stems and pattern weights from texts labelled 0 or 1; rows with nulls are skipped.
 
@@ -162,11 +174,7 @@ def train(labelled: DataFrame, text_col: str = "text", toxic_col: str = "toxic")
     evidence = F.col("bad") * F.log(F.col("bad") / F.col("texts") / base)
     strong = (counted.filter(F.col("bad") / F.col("texts") >= STEM_SHARE).filter(evidence >= STEM_EVIDENCE)
               .orderBy(F.desc("bad"), F.length("stem"), "stem").limit(MAX_STEMS).collect())
-    stems: set[str] = set()
-    for stem in sorted((r["stem"] for r in strong), key=len):
-        if not any(stem[:k] in stems for k in STEM_LENGTHS):
-            stems.add(stem)
-    kept = frozenset(stems)
+    kept = frozenset(_telling([(r["stem"], r["bad"], r["texts"]) for r in strong], base))
 
     def patterns(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         lexicon = Lexicon(kept)
