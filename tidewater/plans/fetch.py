@@ -10,6 +10,8 @@ from tidewater.plans.inputs import Inputs
 from tidewater.sources import responses as R
 
 PAGE_SIZE = 30
+#: Needed pages are listed in blocks of this many, so that no feed becomes one huge array.
+PAGE_BLOCK = 100_000
 
 
 def fetch_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -27,21 +29,30 @@ def source_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FL.source_health(Inputs(spark, tables_dir).responses)
 
 
+def needed_pages(expected: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+    """(run_id, source, dataset, page) for every page that ``expected`` records fill."""
+    feed = ["run_id", "source", "dataset"]
+    # sequence(0, -1) counts down, so an expected total of 0 must give no pages at all
+    last = expected.select(*feed, (F.ceil(F.col("expected") / page_size) - 1).cast("bigint").alias("last")).filter("last >= 0")
+    blocks = last.select(*feed, "last", F.explode(F.expr(f"sequence(0L, last div {PAGE_BLOCK})")).alias("block"))
+    # dealt anew, a feed with a huge total spreads over tasks, and none holds more than a block's pages at once
+    blocks = blocks.repartition(*feed, "block")
+    first = F.col("block") * PAGE_BLOCK
+    return blocks.select(*feed, F.explode(F.sequence(first, F.least(first + PAGE_BLOCK - 1, "last"))).alias("page"))
+
+
 def paging_gaps(spark: SparkSession, tables_dir: str, page_size: int = PAGE_SIZE) -> DataFrame:
     """Pages a run needed (from the envelope total) but has no parsed response for, and why.
 
-    Needed pages are generated per (run, source, dataset) with
-    ``explode(sequence(0, ceil(total / page_size) - 1))``; what each page
-    has is one keyed aggregation over the fetch log.
+    Needed pages are generated per (run, source, dataset), first their
+    blocks, then the pages of each block; what each page has is one keyed
+    aggregation over the fetch log.
     """
     inp = Inputs(spark, tables_dir)
     chosen = inp.chosen_envelopes().select(*R.PAGE_KEY, "parsed", "total")
     expected = (chosen.filter("parsed").groupBy("run_id", "source", "dataset")
                 .agg(F.max("total").alias("expected")).filter(F.col("expected").isNotNull()))
-    # sequence(0, -1) counts down, so an expected total of 0 must give no pages at all
-    last = (F.ceil(F.col("expected") / page_size) - 1).cast("bigint")
-    needed = expected.select("run_id", "source", "dataset", F.explode(
-        F.when(last >= 0, F.sequence(F.lit(0).cast("bigint"), last))).alias("page"))
+    needed = needed_pages(expected, page_size)
     ok = F.col("http_status") == 200
     status = (inp.responses.select(*R.PAGE_KEY, "http_status")
               .groupBy(*R.PAGE_KEY)

@@ -44,15 +44,15 @@ def wide_schema(specs: list[DatasetSpec], extra=None) -> StructType:
                       + [StructField("dataset", StringType()), StructField("run_id", StringType())])
 
 
-def write_bronze(wide: DataFrame, root: str) -> None:
+def write_bronze(wide: DataFrame, root: str, covers: Optional[DataFrame] = None) -> None:
     """Write every dataset's bronze rows in one pass: ``root/dataset=<d>/run_id=<r>``.
 
     One scan of the landed bodies feeds all tables; ``root/dataset=<d>`` is
-    that dataset's table, partitioned by run.  Only the run partitions
-    present are replaced.
+    that dataset's table, partitioned by run.  Only the runs and sources in
+    ``covers`` are replaced, or, without it, the run partitions present.
     """
     cols = [c for c in wide.columns if c not in ("dataset", "run_id", "source", "page", "response_id", "pos")]
-    write_runs(wide.select("source", *cols, "dataset", "run_id"), root, partition_by=("dataset", "run_id"))
+    write_runs(wide.select("source", *cols, "dataset", "run_id"), root, partition_by=("dataset", "run_id"), covers=covers)
 
 
 def read_bronze(spark: SparkSession, root: str, spec: DatasetSpec, run_ids: Optional[list[str]] = None) -> DataFrame:
@@ -104,19 +104,25 @@ def transform_to_bronze(spark: SparkSession, responses: DataFrame, specs: list[D
     grid = R.runs(responses)
     try:
         wide = bronze_from_responses(responses, specs, extra_fields_for_checks(specs, checks))
-        write_bronze(wide, f"{out}/bronze")
+        write_bronze(wide, f"{out}/bronze", grid)
         log = run_log(bronze_counts(spark, f"{out}/bronze", specs), grid, datasets)
-        write_runs(log, f"{out}/run_log")
+        write_runs(log, f"{out}/run_log", covers=grid)
     except Exception:
-        write_runs(_failed_log(grid, datasets), f"{out}/run_log")
+        write_runs(_failed_log(grid, datasets), f"{out}/run_log", covers=grid)
         raise
-    return read_runs(spark, f"{out}/run_log", log.schema).select(*log.columns)
+    return _covered(read_runs(spark, f"{out}/run_log", log.schema), grid).select(*log.columns)
 
 
-def raw_to_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _covered(written: DataFrame, grid: DataFrame) -> DataFrame:
+    """The rows of the runs and sources in ``grid``; other run partitions are not read."""
+    run_ids = [r["run_id"] for r in grid.select("run_id").distinct().collect()]
+    return written.filter(F.col("run_id").isin(run_ids)).join(grid, ["run_id", "source"], "left_semi")
+
+
+def raw_to_bronze(spark: SparkSession, tables_dir: str, out: Optional[str] = None) -> DataFrame:
     """The transform job: landed pages to bronze orders, products and users, plus the run log."""
     inp = Inputs(spark, tables_dir)
-    log = transform_to_bronze(spark, inp.responses, inp.specs, inp.checks, work_dir(spark, "raw_to_bronze"))
+    log = transform_to_bronze(spark, inp.responses, inp.specs, inp.checks, out or work_dir(spark, "raw_to_bronze"))
     return log.select("run_id", "source", "status", *[f"{s.dataset}_rows" for s in inp.specs])
 
 
@@ -185,17 +191,19 @@ def corrupt_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_runs(spark, path, bad.schema).select(*bad.columns)
 
 
-def send_alerts(spark: SparkSession, tables_dir: str, recipients: Optional[list[str]] = None) -> DataFrame:
+def send_alerts(spark: SparkSession, tables_dir: str, recipients: Optional[list[str]] = None,
+                out: Optional[str] = None) -> DataFrame:
     """Queue one email per run and source whose current summary contains the issue tag.
 
-    The outbox is keyed by run: writing a run again replaces its messages, so
-    a rerun never queues a second message for the same run and source.
+    Given the same outbox ``out`` again, a rerun replaces the messages of the
+    runs and sources it has summaries of: it never queues a second one, and
+    withdraws those whose summary no longer has the tag.
     """
     inp = Inputs(spark, tables_dir)
-    msgs = RP.alert_messages(RP.current_summaries(inp.table("run_summaries")),
-                             list(recipients or DEFAULT_RECIPIENTS))
-    path = work_dir(spark, "outbox")
-    write_runs(msgs, path)
+    summaries = RP.current_summaries(inp.table("run_summaries"))
+    msgs = RP.alert_messages(summaries, list(recipients or DEFAULT_RECIPIENTS))
+    path = out or work_dir(spark, "outbox")
+    write_runs(msgs, path, covers=summaries.select("run_id", "source"))
     return read_runs(spark, path, msgs.schema).select(*msgs.columns)
 
 
@@ -265,10 +273,11 @@ def daily_quality_run(spark: SparkSession, tables_dir: str, out: Optional[str] =
                       recipients: Optional[list[str]] = None) -> DataFrame:
     """The daily job per source: land, bronze, checks, history, run log, report, alerts.
 
-    Each stage reads what the previous one wrote, so the landed bodies are
-    parsed once.  Checks read bronze before any row is rejected.  All
-    outputs are partitioned by run; a rerun replaces only its own run.  A
-    failing stage logs FAILED for the runs and re-raises.
+    Each stage reads what the previous one wrote, and only the runs and
+    sources that ``api_responses`` holds: earlier days under ``out`` are
+    neither read nor rewritten, and a rerun of one source replaces that
+    source alone.  Checks read bronze before any row is rejected.  A failing
+    stage logs FAILED for the runs, with its error, and re-raises.
     """
     inp = Inputs(spark, tables_dir)
     out = out or work_dir(spark, "daily")
@@ -278,10 +287,10 @@ def daily_quality_run(spark: SparkSession, tables_dir: str, out: Optional[str] =
     extra = extra_fields_for_checks(specs, checks)
     stage = "land"
     try:
-        write_landing(landed_pages(inp.chosen(), specs), f"{out}/landing")
+        write_landing(landed_pages(inp.chosen(), specs), f"{out}/landing", grid)
         stage = "bronze"
-        write_bronze(wide_bronze(read_landing(spark, f"{out}/landing"), specs, extra), f"{out}/bronze")
-        wide = read_wide(spark, f"{out}/bronze", specs, extra)
+        write_bronze(wide_bronze(_covered(read_landing(spark, f"{out}/landing"), grid), specs, extra), f"{out}/bronze", grid)
+        wide = _covered(read_wide(spark, f"{out}/bronze", specs, extra), grid)
         stage = "checks"
         results, raw_counts = C.run_checks(wide, grid, specs, checks, with_counts=True)
         counts = label_row_counts(raw_counts, specs)
@@ -292,25 +301,24 @@ def daily_quality_run(spark: SparkSession, tables_dir: str, out: Optional[str] =
                           F.col("row_count").cast("double").alias("observed"),
                           F.lit(None).cast("double").alias("threshold"), "passed"))
             .withColumn("written_at", F.current_timestamp()))
-        write_runs(history, f"{out}/quality_history")
+        write_runs(history, f"{out}/quality_history", covers=grid)
         stage = "report"
-        hist = read_runs(spark, f"{out}/quality_history", history.schema)
+        hist = _covered(read_runs(spark, f"{out}/quality_history", history.schema), grid)
         failed_checks = hist.filter((F.col("check_name") != "row_count") & ~F.col("passed"))
         failed_counts = counts.filter(~F.col("passed"))
         report = RP.quality_report(grid, RP.report_lines(failed_checks, failed_counts), datasets)
-        write_runs(report, f"{out}/reports")
+        write_runs(report, f"{out}/reports", covers=grid)
         stage = "alerts"
-        rep = read_runs(spark, f"{out}/reports", report.schema)
-        write_runs(RP.alert_messages(rep, list(recipients or DEFAULT_RECIPIENTS)), f"{out}/outbox")
+        rep = _covered(read_runs(spark, f"{out}/reports", report.schema), grid)
+        write_runs(RP.alert_messages(rep, list(recipients or DEFAULT_RECIPIENTS)), f"{out}/outbox", covers=grid)
         stage = "run_log"
         # the checks counted the written bronze rows of every run, empty ones included
-        log = run_log(raw_counts.withColumnRenamed("row_count", "rows"), grid, datasets)
-        write_runs(log, f"{out}/run_log")
+        log = run_log(raw_counts.withColumnRenamed("row_count", "rows"), grid, datasets).withColumn("error", F.lit(None).cast("string"))
+        write_runs(log, f"{out}/run_log", covers=grid)
     except Exception as e:
-        write_runs(_failed_log(grid, datasets).withColumn("error", F.lit(f"{stage}: {e}")),
-                   f"{out}/run_log_failed")
+        write_runs(_failed_log(grid, datasets).withColumn("error", F.lit(f"{stage}: {e}")), f"{out}/run_log", covers=grid)
         raise
-    log = read_runs(spark, f"{out}/run_log", log.schema)
+    log = _covered(read_runs(spark, f"{out}/run_log", log.schema), grid)
     rep = read_runs(spark, f"{out}/reports", report.schema)
     return (log.join(rep, ["run_id", "source"], "left")
             .select("run_id", "source", *[f"{d}_rows" for d in datasets],

@@ -34,10 +34,10 @@ def landed_pages(chosen: DataFrame, specs: list[DatasetSpec]) -> DataFrame:
                          F.when(records >= 0, records).cast("bigint").alias("records"), body.alias("body"))
 
 
-def write_landing(pages: DataFrame, path: str) -> None:
-    """Write pages as JSON Lines under ``dataset=<d>/run_id=<r>``; a rerun replaces only its runs."""
+def write_landing(pages: DataFrame, path: str, covers: Optional[DataFrame] = None) -> None:
+    """Write pages as JSON Lines under ``dataset=<d>/run_id=<r>``; a rerun replaces only what it ``covers``."""
     write_runs(pages.select("source", "page", "response_id", "records", "body", "dataset", "run_id"),
-               path, fmt="json", partition_by=("dataset", "run_id"))
+               path, fmt="json", partition_by=("dataset", "run_id"), covers=covers)
 
 
 def read_landing(spark: SparkSession, path: str, run_ids: Optional[list[str]] = None) -> DataFrame:

@@ -1,7 +1,9 @@
 """Writing tables partitioned by run so that a rerun replaces only its own run.
 
 ``write_runs`` overwrites, in one job, exactly the run partitions present in
-the frame (dynamic partition overwrite); other runs stay as they were.
+the frame (dynamic partition overwrite); other runs stay as they were.  Told
+which runs and sources the frame covers, it also keeps the other sources of
+those runs and empties what has no rows any more.
 ``replace_run`` rewrites one run's folder, and an empty frame leaves that run
 empty, which dynamic overwrite alone cannot express.  Reads take a declared
 schema so that ``run_id`` stays a string rather than an inferred date.
@@ -10,29 +12,55 @@ schema so that ``run_id`` stays a string rather than an inferred date.
 from __future__ import annotations
 
 from typing import Optional
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
 def write_runs(df: DataFrame, path: str, fmt: str = "parquet", partition_by: tuple[str, ...] = ("run_id",),
-               single_file: bool = False) -> None:
+               single_file: bool = False, covers: Optional[DataFrame] = None) -> None:
     """Overwrite the run partitions present in ``df`` under ``path``; keep the others.
 
+    ``covers`` lists the (run_id, source) pairs that ``df`` holds all rows of.
+    With it exactly these pairs are replaced: rows of other sources in the
+    same runs are carried over, and a pair without rows in ``df`` has none
+    afterwards.
+
     The rows are rebalanced on the partition columns first: without it every
     task writes a file into every run it holds, which at scale means
     millions of small files; with it adaptive execution sizes the output
     tasks and splits a large run over several of them.
     """
+    before = {}
+    if covers is not None and path_exists(df.sparkSession, path):
+        run_ids = [r["run_id"] for r in covers.select("run_id").distinct().collect()]
+        written = read_runs(df.sparkSession, path, df.schema, fmt, run_ids)
+        before = _partition_files(written, partition_by)
+        if before:
+            df = df.unionByName(written.join(covers, ["run_id", "source"], "left_anti").select(*df.columns))
     out = df.coalesce(1) if single_file else df.hint("rebalance", *partition_by)
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).format(fmt).save(path))
+    if before:
+        after = _partition_files(read_runs(df.sparkSession, path, df.schema, fmt, run_ids), partition_by)
+        # a partition that still has its old files got no rows, so nothing is left of it
+        for partition, file in before.items():
+            if after.get(partition) == file:
+                empty = df.sparkSession.createDataFrame([], df.drop(*partition_by).schema)
+                empty.write.mode("overwrite").format(fmt).save(unquote(file.rsplit("/", 1)[0]))
+
+
+def _partition_files(written: DataFrame, partition_by: tuple[str, ...]) -> dict[tuple, str]:
+    """One file of each partition that has rows; a rewritten partition has new file names."""
+    files = written.groupBy(*partition_by).agg(F.min("_metadata.file_path").alias("file")).collect()
+    return {tuple(r[c] for c in partition_by): r["file"] for r in files}
 
 
 def replace_run(df: DataFrame, path: str, run_id: str, fmt: str = "parquet",
                 partition_column: str = "run_id", single_file: bool = False) -> None:
     """Replace one run's folder ``<path>/<partition_column>=<run_id>`` with ``df``'s rows of that run."""
-    from pyspark.sql import functions as F
     rows = df.filter(F.col(partition_column) == run_id).drop(partition_column)
     rows = rows.coalesce(1) if single_file else rows.hint("rebalance")
     rows.write.mode("overwrite").format(fmt).save(f"{path.rstrip('/')}/{partition_column}={run_id}")
@@ -41,7 +69,6 @@ def replace_run(df: DataFrame, path: str, run_id: str, fmt: str = "parquet",
 def read_runs(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet",
               run_ids: Optional[list[str]] = None) -> DataFrame:
     """Read a run-partitioned table back with its declared schema (partition pruning on run_ids)."""
-    from pyspark.sql import functions as F
     df = spark.read.schema(schema).format(fmt).option("basePath", path).load(path)
     if run_ids is not None:
         df = df.filter(F.col("run_id").isin(run_ids))
@@ -64,6 +91,5 @@ def read_runs_or_empty(spark: SparkSession, path: str, schema: StructType, fmt:
 
 def read_text_documents(spark: SparkSession, path: str) -> DataFrame:
     """Each file under ``path`` as one row (path, text): loose summaries or reports written as text."""
-    from pyspark.sql import functions as F
     return (spark.read.text(path, wholetext=True)
             .select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("text")))
