@@ -10,7 +10,7 @@ import pytest
 
 from tidewater.llm import chat, packing, sharding, warc
 
-TEXTS = [None, "", " ", "a", "é 漢字 🙂 <|endoftext|>  x \n y", "same text", "same text", "word " * 3000, *[f"n {i} " * (i % 90) for i in range(150)]]
+TEXTS = [None, "", " ", "a", "é 漢字 🙂 <|endoftext|>  x \n y", "same text", "same text", "word " * 3000, "a" + " " * 1_100_000 + "b", "\n" * 1_100_000, *[f"n {i} " * (i % 90) for i in range(150)]]
 
 
 def table(spark, texts):

@@ -13,6 +13,7 @@ import json
 import zlib
 from collections import Counter
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tidewater.llm.tables import saved
 from tidewater.session import work_dir
@@ -41,7 +43,9 @@ def encoder(tokenizer_path: str) -> Callable[[str], np.ndarray]:
     """A function from texts to token ids, for a byte-level BPE tokenizer file.
 
     tiktoken applies the file's merges several times faster than the tokenizers
-    library and gives the same ids.  Special tokens in a text are plain text.
+    library and gives the same ids.  It cannot split texts with about a million
+    white-space characters in a row; the tokenizers library encodes those.
+    Special tokens in a text are plain text.
     """
     with open(tokenizer_path, encoding="utf-8") as f:
         saved_as = json.load(f)
@@ -51,7 +55,20 @@ def encoder(tokenizer_path: str) -> Callable[[str], np.ndarray]:
     special = {t["content"] for t in saved_as["added_tokens"]}
     ranks = {t.translate(bytes_of).encode("latin-1"): i for t, i in saved_as["model"]["vocab"].items() if t not in special}
     encoding = tiktoken.Encoding("byte-level", pat_str=BYTE_LEVEL_WORDS, mergeable_ranks=ranks, special_tokens={})
-    return lambda text: encoding.encode_to_numpy(text, disallowed_special=())
+
+    @cache
+    def slower() -> Tokenizer:
+        tokenizer = Tokenizer.from_file(tokenizer_path)
+        tokenizer.encode_special_tokens = True
+        return tokenizer
+
+    def encode(text: str) -> np.ndarray:
+        try:
+            return encoding.encode_to_numpy(text, disallowed_special=())
+        except ValueError:  # the splitting expression ran out of stack
+            return np.array(slower().encode(text, add_special_tokens=False).ids, np.uint32)
+
+    return encode
 
 
 def _pieces(tokenizer_path: str):
