@@ -10,7 +10,7 @@ import pytest
 
 from tidewater.llm import chat, packing, sharding, warc
 
-TEXTS = [None, "", " ", "a", "é 漢字 🙂 <|endoftext|>  x \n y", "same text", "same text", "word " * 3000, "a" + " " * 1_100_000 + "b", "\n" * 1_100_000, *[f"n {i} " * (i % 90) for i in range(150)]]
+TEXTS = [None, "", " ", "a", "é 漢字 🙂 <|endoftext|>  x \n y", "same text", "same text", "word " * 3000, "a  <|endoftext|><|endoftext|>\n b <|endoftext", "a" + " " * 1_100_000 + "<|endoftext|>b", "\n" * 1_100_000, *[f"n {i} " * (i % 90) for i in range(150)]]
 
 
 def table(spark, texts):
@@ -21,7 +21,6 @@ def test_packed_pieces_hold_every_token_once(spark):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     plain = Tokenizer.from_file(path)
-    plain.encode_special_tokens = True
     pieces, sequences = defaultdict(list), defaultdict(list)
     for r in packing.pack(table(spark, TEXTS), path).collect():
         pieces[r["doc_id"]].append(r)

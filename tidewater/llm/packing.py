@@ -45,26 +45,21 @@ def encoder(tokenizer_path: str) -> Callable[[str], np.ndarray]:
     tiktoken applies the file's merges several times faster than the tokenizers
     library and gives the same ids.  It cannot split texts with about a million
     white-space characters in a row; the tokenizers library encodes those.
-    Special tokens in a text are plain text.
+    The file's added tokens, such as <|endoftext|>, keep their own ids in a text.
     """
     with open(tokenizer_path, encoding="utf-8") as f:
         saved_as = json.load(f)
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]  # bytes that stand for themselves in a vocabulary; the others follow from U+0100
     characters = {b: chr(b) for b in plain} | {b: chr(256 + i) for i, b in enumerate(sorted(set(range(256)) - set(plain)))}
     bytes_of = str.maketrans({c: chr(b) for b, c in characters.items()})
-    special = {t["content"] for t in saved_as["added_tokens"]}
-    ranks = {t.translate(bytes_of).encode("latin-1"): i for t, i in saved_as["model"]["vocab"].items() if t not in special}
-    encoding = tiktoken.Encoding("byte-level", pat_str=BYTE_LEVEL_WORDS, mergeable_ranks=ranks, special_tokens={})
-
-    @cache
-    def slower() -> Tokenizer:
-        tokenizer = Tokenizer.from_file(tokenizer_path)
-        tokenizer.encode_special_tokens = True
-        return tokenizer
+    added = {t["content"]: t["id"] for t in saved_as["added_tokens"]}
+    ranks = {t.translate(bytes_of).encode("latin-1"): i for t, i in saved_as["model"]["vocab"].items() if t not in added}
+    encoding = tiktoken.Encoding("byte-level", pat_str=BYTE_LEVEL_WORDS, mergeable_ranks=ranks, special_tokens=added)
+    slower = cache(lambda: Tokenizer.from_file(tokenizer_path))
 
     def encode(text: str) -> np.ndarray:
         try:
-            return encoding.encode_to_numpy(text, disallowed_special=())
+            return encoding.encode_to_numpy(text, allowed_special="all")
         except ValueError:  # the splitting expression ran out of stack
             return np.array(slower().encode(text, add_special_tokens=False).ids, np.uint32)
 
