@@ -60,3 +60,16 @@ def test_copies_of_test_items_are_found_and_located(spark):
     assert out[3]["score"] == 1 and texts[3][out[3]["start"]:out[3]["end"]] == item and out[4]["score"] < 1
     assert decontaminate.without_contaminated(docs, benchmark).count() == 3
     assert decontaminate.contaminated(docs, benchmark.limit(0)).count() == 0 == decontaminate.contaminated(docs.limit(0), benchmark).count()
+
+
+def test_copies_with_any_word_replaced_are_found(spark):
+    items = ["one small lamp lit seven rooms", "Which of the seven rivers crosses the old northern capital before it reaches the sea"]
+    edited = []
+    for i, item in enumerate(items):
+        words = item.split()
+        edited += [(i, " ".join([*words[:at], "another", *words[at + 1:]])) for at in range(len(words))]
+    words = items[1].split()
+    edited += [(1, " ".join("another" if at % 5 == kept else w for at, w in enumerate(words))) for kept in range(5)]
+    docs = spark.createDataFrame([(n, f"before it {text} and after") for n, (_, text) in enumerate(edited)], "doc_id long, text string")
+    found = decontaminate.contaminated(docs, spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(n, i) for n, (i, _) in enumerate(edited)]

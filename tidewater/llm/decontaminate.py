@@ -12,8 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 GRAM = 3
-#: Of each run of this many n-grams of an item, the rarest in the corpus is a seed.
-SEED_EVERY = 6
 #: Alignment points: equal words, different words, a skipped word.
 EQUAL, DIFFERENT, SKIPPED = 2, -2, -1
 #: Share of an item's highest possible score from which a passage counts as a copy.
@@ -39,7 +37,11 @@ class Items:
         self.items = [(item, np.array([self.numbers.setdefault(w, len(self.numbers) + 1) for w in words])) for item, words in items]
         self.base = len(self.numbers) + 1
         self.grams = np.unique(np.concatenate([np.empty(0, np.int64), *[self.codes(words) for _, words in self.items]]))
-        self.seeds: dict[int, list[tuple[int, int]]] = {}
+        self.counts = np.zeros(len(self.grams), np.int64)  # how often each n-gram occurs in the corpus
+        self.seeds: list[list[tuple[int, int]]] = [[] for _ in self.grams]
+        for i, (_, words) in enumerate(self.items):
+            for offset, gram in enumerate(np.searchsorted(self.grams, self.codes(words)).tolist()):
+                self.seeds[gram].append((i, offset))
 
     def codes(self, numbers: np.ndarray) -> np.ndarray:
         """A number for each n-gram; -1 where a word is in no item."""
@@ -60,13 +62,6 @@ class Items:
         hit = self.grams[at] == codes[places]
         return numbers, places[hit], at[hit]
 
-    def choose_seeds(self, counts: np.ndarray) -> None:
-        for i, (_, words) in enumerate(self.items):
-            grams = np.searchsorted(self.grams, self.codes(words))
-            for start in range(0, len(grams), SEED_EVERY):
-                rarest = start + int(counts[grams[start:start + SEED_EVERY]].argmin())
-                self.seeds.setdefault(int(grams[rarest]), []).append((i, rarest))
-
 
 def align(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
     """Smith-Waterman: the best local alignment's points, and the place after its last word of ``text``."""
@@ -83,21 +78,32 @@ def align(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
 
 
 def passages(items: Items, text: str | None) -> list[tuple[int, float, int, int]]:
-    """Copies of items in a text: item number, score, first word, word after the last."""
+    """Copies of items in a text: item number, score, first word, word after the last.
+
+    Each n-gram that the text shares with an item is a seed, the rarest first.
+    Seeds of an item that would place it within half its length of each other
+    share one alignment, which is repeated for as long as it finds a copy.
+    """
     numbers, places, grams = items.read(text)
-    out, searched = [], {}
-    for place, gram in zip(places.tolist(), grams.tolist(), strict=True):
-        for i, offset in items.seeds.get(gram, ()):
-            if place < searched.get(i, 0):
-                continue
+    rarest = np.argsort(items.counts[grams], kind="stable")
+    out, aligned, unused = [], set(), {}
+    for place, gram in zip(places[rarest].tolist(), grams[rarest].tolist(), strict=True):
+        for i, offset in items.seeds[gram]:
             words = items.items[i][1]
-            spare = len(words) // 4 + 2
-            low, high = max(place - offset - spare, 0), place - offset + len(words) + spare
-            points, end = align(words, numbers[low:high])
-            if points >= MIN_SCORE * EQUAL * len(words):
-                _, back = align(words[::-1], numbers[low:low + end][::-1])
+            half = len(words) // 2
+            near = (place - offset) // half
+            if (i, near) in aligned or (i in unused and not unused[i][place]):
+                continue
+            aligned.add((i, near))
+            low, high = max((near - 1) * half, 0), (near + 2) * half + len(words)
+            while True:
+                rest = unused.get(i, numbers)[low:high]
+                points, end = align(words, rest)
+                if points < MIN_SCORE * EQUAL * len(words):
+                    break
+                _, back = align(words[::-1], rest[:end][::-1])
                 out.append((i, points / (EQUAL * len(words)), low + end - back, low + end))
-                searched[i] = low + end
+                unused.setdefault(i, numbers.copy())[low + end - back:low + end] = 0
     return out
 
 
@@ -121,9 +127,10 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     """One row per copy of a test item in a document: id, item_id, score, start, end.
 
     ``score`` is 1 for a verbatim copy and at least 0.5 for an edited one;
-    ``start`` and ``end`` are character positions in the text.  Texts are read
-    whole.  Null and empty texts and items match nothing, nor do items of fewer
-    than six words.  Documents may repeat; each row is searched.
+    a copy has at least three words in a row as in the item.  ``start`` and
+    ``end`` are character positions in the text.  Texts are read whole.  Null
+    and empty texts and items match nothing, nor do items of fewer than six
+    words.  Documents may repeat; each row is searched.
 
     The items are sent to all tasks in slices of bounded size, one pass over
     the corpus for each.  A first pass counts how often their n-grams occur.
@@ -145,10 +152,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
             some = np.flatnonzero(totals)
             yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(totals[some])], names=["gram", "n"])
 
-        counts = np.zeros(len(items.grams), np.int64)
         for r in rows.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).collect():
-            counts[r["gram"]] = r["n"]
-        items.choose_seeds(counts)
+            items.counts[r["gram"]] = r["n"]
         seeded = spark.sparkContext.broadcast(items)
 
         def search(batches: Iterator[pa.RecordBatch], items=seeded, types=rows.schema) -> Iterator[pa.RecordBatch]:
