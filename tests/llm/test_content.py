@@ -62,6 +62,15 @@ def test_copies_of_test_items_are_found_and_located(spark):
     assert decontaminate.contaminated(docs, benchmark.limit(0)).count() == 0 == decontaminate.contaminated(docs.limit(0), benchmark).count()
 
 
+def test_excerpts_of_long_items_are_found(spark):
+    words = [f"word{i}" for i in range(500)]
+    texts = [" ".join(["before", *words[a:b], "after"]) for a, b in ((100, 300), (471, 500), (0, 22), (50, 60))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = decontaminate.contaminated(docs, spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")).collect()
+    assert {r["doc_id"]: (r["score"], texts[r["doc_id"]][r["start"]:r["end"]]) for r in found} == {
+        0: (0.4, " ".join(words[100:300])), 1: (0.058, " ".join(words[471:])), 2: (0.044, " ".join(words[:22]))}
+
+
 def test_copies_with_any_word_replaced_are_found(spark):
     items = ["one small lamp lit seven rooms", "Which of the seven rivers crosses the old northern capital before it reaches the sea"]
     edited = []

@@ -16,6 +16,8 @@ GRAM = 3
 EQUAL, DIFFERENT, SKIPPED = 2, -2, -1
 #: Share of an item's highest possible score from which a passage counts as a copy.
 MIN_SCORE = 0.5
+#: Equal words, less the edits between them, from which a passage is a copy whatever its share of the item; chance reaches about half.
+PASSAGE_WORDS = 20
 #: Shorter items cannot be told from chance and are not searched.
 MIN_WORDS = 6
 #: Words of test items that one pass over the corpus searches; more items take more passes.
@@ -99,7 +101,7 @@ def passages(items: Items, text: str | None) -> list[tuple[int, float, int, int]
             while True:
                 rest = unused.get(i, numbers)[low:high]
                 points, end = align(words, rest)
-                if points < MIN_SCORE * EQUAL * len(words):
+                if points < EQUAL * min(MIN_SCORE * len(words), PASSAGE_WORDS):
                     break
                 _, back = align(words[::-1], rest[:end][::-1])
                 out.append((i, points / (EQUAL * len(words)), low + end - back, low + end))
@@ -126,8 +128,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
                  item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """One row per copy of a test item in a document: id, item_id, score, start, end.
 
-    ``score`` is 1 for a verbatim copy and at least 0.5 for an edited one;
-    a copy has at least three words in a row as in the item.  ``start`` and
+    ``score`` is 1 for a verbatim copy and at least 0.5 for an edited one.  It
+    is less for an excerpt, which counts from twenty equal words on.  Every
+    copy has at least three words in a row as in the item.  ``start`` and
     ``end`` are character positions in the text.  Texts are read whole.  Null
     and empty texts and items match nothing, nor do items of fewer than six
     words.  Documents may repeat; each row is searched.
