@@ -19,8 +19,14 @@ MIN_LANGUAGE_SCORE = 0.2
 
 
 def identified(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents in a language that the model, learned from the documents' own languages, recognises."""
-    found = language.language_of(F.col("text"), language.train(docs))
+    """Documents in a language that the model, learned from the documents' own languages, recognises.
+
+    If no document names its language, all whose text has a letter stay.
+    """
+    model = language.train(docs)
+    if not model.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    found = language.language_of(F.col("text"), model)
     return docs.filter((found["lang_pred"] != language.UNDETERMINED) & (found["score"] >= MIN_LANGUAGE_SCORE))
 
 
