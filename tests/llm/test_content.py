@@ -41,10 +41,12 @@ def test_toxicity_separates_unseen_texts(spark):
 def test_licence_notices_are_found_anywhere_in_a_text(spark):
     filler = "some other words that say nothing about rights " * 50
     mit = next(text for name, text in licenses.NOTICES if name == "MIT" and len(text) > 100)
-    texts = [None, "", "all rights", filler, filler + mit + filler, filler + mit.replace("Software", "Program", 1), "x. All rights reserved.\nLicensed under CC BY-SA 4.0.", mit[:150]]
+    mpl = next(text for name, text in licenses.NOTICES if name == "MPL-2.0")
+    texts = [None, "", "all rights", filler, filler + mit + filler, filler + mit.replace("Software", "Program", 1), "x. All rights reserved.\nLicensed under CC BY-SA 4.0.", mit[:150],
+             *[" ".join(mpl.split()[:-cut]) for cut in (1, 2)]]
     docs = spark.createDataFrame([(i, t, "clash") for i, t in enumerate(texts)], "doc_id long, text string, license string")
     found = {(r["doc_id"], r["license"]) for r in licenses.license_notices(docs).collect()}
-    assert found == {(4, "MIT"), (5, "MIT"), (6, "LicenseRef-All-rights-reserved"), (6, "CC-BY-SA-4.0")}
+    assert found == {(4, "MIT"), (5, "MIT"), (6, "LicenseRef-All-rights-reserved"), (6, "CC-BY-SA-4.0"), (8, "MPL-2.0"), (9, "MPL-2.0")}
     assert licenses.license_notices(docs.limit(0)).count() == 0
 
 

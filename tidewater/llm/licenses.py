@@ -83,7 +83,7 @@ def license_notices(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, i
     sizes = sorted(r["size"] for r in listed.select("size").distinct().collect())
     own = F.coalesce(*[F.when(F.col("size") == n, shingles(F.col("words"), n)) for n in sizes])
     listed = listed.select("notice", "license", "size", own.alias("own"))
-    keyed = listed.withColumn("key", F.explode(F.when(F.size("own") < WINDOW, F.col("own")).otherwise(window_keys(F.col("own"), 1))))
+    keyed = listed.withColumn("key", F.explode(F.when(F.size("own") < WINDOW + STEP, F.col("own")).otherwise(window_keys(F.col("own"), 1))))
     keys = sorted({r["key"] for r in keyed.select("key").collect()})
 
     texts = docs.select(F.col(id_col).alias("id"), once(words(F.col(text_col).cast("string"))).alias("words"))
