@@ -50,6 +50,14 @@ def test_licence_notices_are_found_anywhere_in_a_text(spark):
     assert licenses.license_notices(docs.limit(0)).count() == 0
 
 
+def test_each_notice_gives_its_own_licence(spark):
+    filler = " some other words that say nothing about rights " * 5
+    docs = spark.createDataFrame([(i, filler + text + filler) for i, (_, text) in enumerate(licenses.NOTICES)], "doc_id long, text string")
+    found = sorted((r["doc_id"], r["license"]) for r in licenses.license_notices(docs).collect())
+    assert found == [(i, name) for i, (name, _) in enumerate(licenses.NOTICES)]
+    assert {"GPL-2.0", "LGPL-3.0", "AGPL-3.0", "BSD-2-Clause", "ISC", "CC0-1.0", "EPL-2.0", "Unlicense"} <= {name for _, name in found}
+
+
 def test_copies_of_test_items_are_found_and_located(spark):
     item = "Which of the seven rivers crosses the old northern capital before it reaches the sea"
     edited = item.replace("seven", "many").replace("old ", "")

@@ -21,6 +21,7 @@ BANDS = [0, 0x1B873593CC9E2D51, 0x2545F4914F6CDD1D, 0x369DEA0F31A53F85, 0x4CF5AD
 NOTICES = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
+    ("MIT", "This project is licensed under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), "
             "to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, "
             "and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:"),
@@ -28,11 +29,54 @@ NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License. "
                    "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
+    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
+    ("LGPL-2.1", "This work is licensed under the GNU Lesser General Public License, version 2.1."),
+    ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
+    ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by "
+                "the Free Software Foundation; either version 2 of the License, or (at your option) any later version."),
+    ("LGPL-2.1", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by "
+                 "the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version."),
+    ("LGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by "
+                 "the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("AGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by "
+                 "the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
     ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by "
                 "the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"),
+    ("BSD-2-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: "
+                     "1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. "
+                     "2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer "
+                     "in the documentation and/or other materials provided with the distribution."),
+    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: "
+                     "1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. "
+                     "2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer "
+                     "in the documentation and/or other materials provided with the distribution. "
+                     "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from "
+                     "this software without specific prior written permission."),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+            "provided that the above copyright notice and this permission notice appear in all copies."),
+    ("0BSD", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted. "
+             "THE SOFTWARE IS PROVIDED \"AS IS\" AND THE AUTHOR DISCLAIMS ALL WARRANTIES"),
+    ("Zlib", "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely"),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0"),
+    ("EPL-2.0", "made available under the terms of the Eclipse Public License v. 2.0"),
+    ("EPL-1.0", "made available under the terms of the Eclipse Public License v1.0"),
+    ("EUPL-1.2", "Licensed under the EUPL, Version 1.2"),
+    ("Artistic-2.0", "under the terms of the Artistic License 2.0"),
+    ("OFL-1.1", "This Font Software is licensed under the SIL Open Font License, Version 1.1."),
+    ("WTFPL", "Do What The Fuck You Want To Public License"),
+    ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
+    ("CC0-1.0", "Licensed under CC0 1.0 Universal."),
+    ("MPL-1.1", "The contents of this file are subject to the Mozilla Public License Version 1.1"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    *[(f"CC-{short}-{version}", f"This work is licensed under a Creative Commons {name} {version} {scope} License.")
+      for version, scope in (("4.0", "International"), ("3.0", "Unported"))
+      for short, name in (("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-ND", "Attribution-NoDerivatives"), ("BY-NC", "Attribution-NonCommercial"),
+                          ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"), ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"))],
+    *[(f"CC-{short}-{version}", f"Licensed under CC {short} {version}.") for version in ("4.0", "3.0") for short in ("BY", "BY-ND", "BY-NC-SA", "BY-NC-ND")],
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("LicenseRef-All-rights-reserved", "All rights reserved."),
@@ -69,6 +113,8 @@ def license_notices(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, i
 
     ``containment`` is the share (0.75 or more) of the notice's five-word
     shingles that the text holds, the first at word number ``word``.
+    Of licences whose notices share wording, the one that accounts for more of
+    the text counts: what it holds of the others is not reported.
     Notices of fewer than five words count as one shingle.  Texts are read
     whole.  Null and empty texts state nothing; rows that repeat are searched
     each; ids may be null.
@@ -96,7 +142,17 @@ def license_notices(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, i
     pairs = candidates.select("row", F.explode("seen").alias("key")).join(F.broadcast(keyed.select("key", "notice")), "key").select("row", "notice").distinct()
     hashes = F.coalesce(*[F.when(F.col("size") == n, F.col(f"of_{n}")) for n in sizes])
     found = (pairs.join(F.broadcast(listed), "notice").join(candidates, "row").withColumn("hashes", hashes)
-             .withColumn("containment", F.size(F.array_intersect("own", "hashes")) / F.size(F.array_distinct("own"))).filter(F.col("containment") >= CONTAINED)
+             .withColumn("held", F.array_intersect("own", "hashes"))
+             .withColumn("containment", F.size("held") / F.size(F.array_distinct("own"))).filter(F.col("containment") >= CONTAINED)
              .withColumn("word", F.array_min(F.filter(F.transform("own", lambda h: F.array_position("hashes", h)), lambda at: at > 0)) - 1))
+    matches = found.groupBy("row").agg(F.first("id").alias("id"), F.collect_list(F.struct("license", "containment", "word", "held")).alias("all"))  # one per notice at most
+
+    def part_of(match: Column, other: Column) -> Column:
+        more = F.size(other["held"]) - F.size(match["held"])
+        return ((match["license"] != other["license"]) & (F.size(F.array_except(match["held"], other["held"])) == 0)
+                & ((more > 0) | ((more == 0) & (other["containment"] > match["containment"]))))
+
+    own_place = F.filter("all", lambda match: ~F.exists("all", lambda other: part_of(match, other)))
+    found = matches.select("row", "id", F.inline(own_place))
     return (found.groupBy("row", "license").agg(F.first("id").alias(id_col), F.max("containment").alias("containment"), F.min("word").alias("word"))
             .select(id_col, "license", "containment", "word"))
