@@ -98,10 +98,10 @@ def passages(items: Items, text: str | None) -> list[tuple[int, float, int, int]
                 continue
             aligned.add((i, near))
             low, high = max((near - 1) * half, 0), (near + 2) * half + len(words)
-            while True:
-                rest = unused.get(i, numbers)[low:high]
+            enough = min(MIN_SCORE * len(words), PASSAGE_WORDS)
+            while np.isin(words, rest := unused.get(i, numbers)[low:high]).sum() >= enough:  # else no alignment has the points
                 points, end = align(words, rest)
-                if points < EQUAL * min(MIN_SCORE * len(words), PASSAGE_WORDS):
+                if points < EQUAL * enough:
                     break
                 _, back = align(words[::-1], rest[:end][::-1])
                 out.append((i, points / (EQUAL * len(words)), low + end - back, low + end))
