@@ -81,6 +81,13 @@ def test_excerpts_of_long_items_are_found(spark):
         0: (0.4, " ".join(words[100:300])), 1: (0.058, " ".join(words[471:])), 2: (0.044, " ".join(words[:22]))}
 
 
+def test_copies_in_scripts_without_spaces_are_found(spark):
+    items = ["哪一条河流经过北方的古都", "どの川が北の古い都を流れていますか", "แม่น้ำสายใดไหลผ่านเมืองหลวงเก่า"]
+    docs = spark.createDataFrame([(i, f"前文。{item}? 12") for i, item in enumerate(items)], "doc_id long, text string")
+    found = decontaminate.contaminated(docs, spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["item_id"], r["score"], r["start"], r["end"]) for r in found) == [(i, i, 1, 3, 3 + len(item)) for i, item in enumerate(items)]
+
+
 def test_copies_with_any_word_replaced_are_found(spark):
     items = ["one small lamp lit seven rooms", "Which of the seven rivers crosses the old northern capital before it reaches the sea"]
     edited = []

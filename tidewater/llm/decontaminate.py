@@ -23,7 +23,9 @@ MIN_WORDS = 6
 #: Words of test items that one pass over the corpus searches; more items take more passes.
 PASS_WORDS = 1_000_000
 
-_WORD = re.compile(r"[^\W_]+")
+#: Thai, Lao, Burmese, Khmer, Japanese and Chinese put no spaces between words: each character is one.
+_UNSPACED = r"\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+_WORD = re.compile(rf"[^\W_{_UNSPACED}]+|[{_UNSPACED}]")
 
 
 def words_of(text: str) -> list[str]:
