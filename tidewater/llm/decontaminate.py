@@ -1,4 +1,4 @@
-"""Finding test items in training texts: rare n-gram seeds, then Smith-Waterman alignment."""
+"""Finding test items in training texts: n-gram seeds, then Smith-Waterman alignment."""
 
 from __future__ import annotations
 
@@ -41,7 +41,6 @@ class Items:
         self.items = [(item, np.array([self.numbers.setdefault(w, len(self.numbers) + 1) for w in words])) for item, words in items]
         self.base = len(self.numbers) + 1
         self.grams = np.unique(np.concatenate([np.empty(0, np.int64), *[self.codes(words) for _, words in self.items]]))
-        self.counts = np.zeros(len(self.grams), np.int64)  # how often each n-gram occurs in the corpus
         self.seeds: list[list[tuple[int, int]]] = [[] for _ in self.grams]
         for i, (_, words) in enumerate(self.items):
             for offset, gram in enumerate(np.searchsorted(self.grams, self.codes(words)).tolist()):
@@ -84,14 +83,13 @@ def align(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
 def passages(items: Items, text: str | None) -> list[tuple[int, float, int, int]]:
     """Copies of items in a text: item number, score, first word, word after the last.
 
-    Each n-gram that the text shares with an item is a seed, the rarest first.
-    Seeds of an item that would place it within half its length of each other
-    share one alignment, which is repeated for as long as it finds a copy.
+    Each n-gram that the text shares with an item is a seed.  Seeds
+    of an item that would place it within half its length of each other share
+    one alignment, which is repeated for as long as it finds a copy.
     """
     numbers, places, grams = items.read(text)
-    rarest = np.argsort(items.counts[grams], kind="stable")
     out, aligned, unused = [], set(), {}
-    for place, gram in zip(places[rarest].tolist(), grams[rarest].tolist(), strict=True):
+    for place, gram in zip(places.tolist(), grams.tolist(), strict=True):
         for i, offset in items.seeds[gram]:
             words = items.items[i][1]
             half = len(words) // 2
@@ -138,7 +136,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     words.  Documents may repeat; each row is searched.
 
     The items are sent to all tasks in slices of bounded size, one pass over
-    the corpus for each.  A first pass counts how often their n-grams occur.
+    the corpus for each.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).filter("text is not null")
@@ -146,22 +144,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     schema = f"id {types[0]}, item {types[1]}, score double, start long, end long"
     found = spark.createDataFrame([], schema)
     for held in _item_slices(benchmark, item_col, item_text_col):
-        items = Items(held)
-        unseeded = spark.sparkContext.broadcast(items)
+        sent = spark.sparkContext.broadcast(Items(held))
 
-        def count(batches: Iterator[pa.RecordBatch], items=unseeded) -> Iterator[pa.RecordBatch]:
-            totals = np.zeros(len(items.value.grams), np.int64)
-            for batch in batches:
-                for text in batch.column("text"):
-                    np.add.at(totals, items.value.read(text.as_py())[2], 1)
-            some = np.flatnonzero(totals)
-            yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(totals[some])], names=["gram", "n"])
-
-        for r in rows.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).collect():
-            items.counts[r["gram"]] = r["n"]
-        seeded = spark.sparkContext.broadcast(items)
-
-        def search(batches: Iterator[pa.RecordBatch], items=seeded, types=rows.schema) -> Iterator[pa.RecordBatch]:
+        def search(batches: Iterator[pa.RecordBatch], items=sent) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 at, out = [], []
                 for i, text in enumerate(batch.column("text")):
