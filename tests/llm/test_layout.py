@@ -3,9 +3,12 @@
 import hashlib
 import os
 import random
+import subprocess
+import sys
 import zlib
 from collections import defaultdict
 
+import numpy as np
 import pytest
 
 from tidewater.llm import chat, packing, sharding, warc
@@ -55,6 +58,32 @@ def test_patterns_place_every_piece_with_little_waste(seed):
     assert placed == demand and used <= max(sum(size * n for size, n in demand.items()) / 64, large) * 1.1 + 20
 
 
+_PACK_IN_A_SESSION = """
+import random, sys
+sys.path.insert(0, sys.argv[1])
+from tidewater.llm import packing
+from tidewater.session import local_session
+session = local_session(cores="2", shuffle_partitions=2)
+session.range(10).count()
+rng = random.Random(1)
+demand = {size: rng.randint(1, 400) for size in range(1, 257)}
+packing.GAP, packing.MOST_STEPS = -1, 2 * packing.REFRESH + 2  # go on past two fresh inverses
+plan = packing.patterns(demand, 256)
+assert sum(size * n * times for pattern, times in plan for size, n in pattern.items()) == sum(s * n for s, n in demand.items())
+"""
+
+
+def test_patterns_end_beside_a_session_with_the_default_threads():
+    env = {k: v for k, v in os.environ.items() if not k.endswith("_NUM_THREADS")}
+    root = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+    subprocess.run([sys.executable, "-c", _PACK_IN_A_SESSION, root], env=env, check=True, timeout=240)
+
+
+def test_inverse_swaps_rows_where_a_pivot_is_zero():
+    matrix = np.array([[0, 2, 1], [1, 0, 0], [3, 0, 4]])
+    assert np.allclose(packing.inverse_of(matrix) @ matrix, np.eye(3))
+
+
 def test_shards_are_balanced_and_gapless(spark):
     out = sharding.byte_shards(table(spark, TEXTS), 4).collect()
     assert {r["doc_id"]: (r["size"], r["text_crc32"]) for r in out} == {i: (len((t or "").encode()) + 1, zlib.crc32((t or "").encode())) for i, t in enumerate(TEXTS)}

@@ -106,6 +106,23 @@ def best_pattern(values: np.ndarray, sizes: np.ndarray, capacity: int) -> tuple[
     return float(best[capacity]), counts
 
 
+def inverse_of(matrix: np.ndarray) -> np.ndarray:
+    """The inverse of a regular matrix by Gauss-Jordan steps with row pivots.
+
+    Plain array arithmetic: threaded linear algebra routines can block for
+    ever in a process that also runs a Spark session.
+    """
+    n = len(matrix)
+    both = np.hstack([matrix.astype(np.float64), np.eye(n)])
+    for k in range(n):
+        pivot = k + int(np.abs(both[k:, k]).argmax())
+        both[[k, pivot]] = both[[pivot, k]]
+        both[k] /= both[k, k]
+        rest = np.arange(n) != k
+        both[rest] -= both[rest, k, None] * both[k]
+    return both[:, n:]
+
+
 def patterns(demand: dict[int, int], capacity: int) -> list[tuple[dict[int, int], int]]:
     """Patterns (pieces of each size) and how often to use them, so that every piece is placed once.
 
@@ -127,7 +144,7 @@ def patterns(demand: dict[int, int], capacity: int) -> list[tuple[dict[int, int]
         if cost @ uses <= bound * (1 + GAP):
             break
         if turn % REFRESH == 0:
-            inverse = np.linalg.inv(columns)
+            inverse = inverse_of(columns)
             uses = np.maximum(inverse @ need, 0)
         prices = cost @ inverse
         low = int(prices.argmin())
