@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import decontaminate, exact_dedup, language, licenses, near_dedup, packing, sharding, toxicity, warc
+from tidewater.llm import decontaminate, exact_dedup, language, licenses, near_dedup, packing, repeats, sharding, toxicity, warc
 from tidewater.session import work_dir
 
 
@@ -85,3 +85,9 @@ def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents in 16 shards of nearly equal bytes."""
     return (sharding.byte_shards(table(spark, tables_dir, "documents"), 16)
             .select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with what is left of it once passages that occur before are removed."""
+    return (repeats.repeated_passages(table(spark, tables_dir, "documents"))
+            .select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"))

@@ -2,10 +2,32 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 
 def saved(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet to a new folder and read it back, so that later steps never recompute it."""
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def numbered(df: DataFrame, order: list[str], folder: str, group: str | None = None) -> DataFrame:
+    """Add ``nth``, each row's place from 0 in the global order, or in that of its ``group``.
+
+    Rows are laid in ranges of the order and written; counts of the ranges
+    before give each range its first number, so no group is gathered.  Nulls
+    come first.  Rows equal in all of ``order`` are numbered in any order.
+    """
+    keys = [group, *order] if group else order
+    ranged = saved(df.repartitionByRange(*keys).withColumn("_range", F.spark_partition_id()), folder)
+    same = [group] if group else []
+    counts = ranged.groupBy("_range", *same).agg(F.count("*").alias("_rows"))
+    before = Window.partitionBy(*same).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)  # one row per range and group
+    firsts = counts.select("_range", *[F.col(c).alias(f"_{c}") for c in same], F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_first"))
+    within = F.row_number().over(Window.partitionBy("_range", *same).orderBy(*order))
+    ranks = ranged.withColumn("_within", within)
+    on = ranks["_range"] == firsts["_range"]
+    for c in same:
+        on = on & ranks[c].eqNullSafe(firsts[f"_{c}"])
+    return ranks.join(firsts, on).select(*[ranks[c] for c in df.columns], (F.col("_first") + F.col("_within") - 1).alias("nth"))
