@@ -21,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,6 +34,8 @@ LENGTH = 100
 CORE = 24
 #: Batches that a table is indexed in; each further one costs a pass over the levels that it meets.
 BATCHES = 2
+#: Stretches of an edge are compared in sections by their distance to the anchor; all of one section share LENGTH - SECTION + 1 bytes.
+SECTION = 20
 #: Bytes of text that are hashed at a time, and rows of contexts that are compared at a time.
 BLOCK = 1 << 20
 ROWS = 20_000
@@ -150,7 +153,7 @@ class IndexFamily:
         self.added = 0
 
     def add(self, docs: DataFrame, last: bool = False) -> DataFrame:
-        """Index documents (doc long, text string); return the entries that match others: core, doc, place, mark.
+        """Index documents (doc long, text string); return the entries that match others: doc, place, mark.
 
         An entry of an earlier batch may come back as an edge.  After the
         ``last`` batch no level is written.
@@ -171,29 +174,35 @@ class IndexFamily:
                    .mapInArrow(_scanned, "core long, whole long, doc long, place long, mark int"))
         self.added += 1
         if last:
-            return saved(scanned.filter(F.col("mark") != PLAIN).select("core", "doc", "place", "mark"), f"{self.folder}/{self.added}")
+            return saved(scanned.filter(F.col("mark") != PLAIN).select("doc", "place", "mark"), f"{self.folder}/{self.added}")
         # A copy's hashes are never looked at again.
         copy = F.col("mark") == COPY
         scanned = saved(scanned.select(F.when(~copy, F.col("core")).alias("core"), F.when(~copy, F.col("whole")).alias("whole"), "doc", "place", "mark"),
                         f"{self.folder}/{self.added}")
         new = F.lit(True) if first is None else F.col("doc") >= first
         self.levels.append((held, scanned.filter(~copy & new).select(*order)))
-        return scanned.filter(F.col("mark") != PLAIN).select("core", "doc", "place", "mark")
+        return scanned.filter(F.col("mark") != PLAIN).select("doc", "place", "mark")
 
 
 def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes of all stretches of each edge."""
+    """The bytes of all stretches of each edge, in sections; ``core`` hashes what a section's stretches share.
+
+    A line shorter than that may be in any number of texts: what surrounds it tells its sections apart.
+    """
     for batch in batches:
         cores, docs, starts, contexts = [], [], [], []
-        for doc, text, edges in zip(batch.column("doc").to_pylist(), batch.column("text"), batch.column("edges"), strict=True):
-            if edges.is_valid:
-                data = text.as_buffer()
-                for edge in edges.as_py():
-                    start = edge["place"] >> 14
-                    cores.append(edge["core"])
-                    docs.append(doc)
-                    starts.append(start)
-                    contexts.append(data[start:start + LENGTH + (edge["place"] & 127)].to_pybytes())
+        for doc, text, places in zip(batch.column("doc").to_pylist(), batch.column("text"), batch.column("places"), strict=True):
+            if places.is_valid:
+                data = memoryview(text.as_buffer())
+                for place in places.as_py():
+                    far = place >> 7 & 127
+                    at, near = (place >> 14) + far, far - (place & 127)
+                    for low in range(near - near % SECTION, far + 1, SECTION):
+                        start = at - min(far, low + SECTION - 1)
+                        cores.append(xxhash.xxh3_64_intdigest(data[at - low:at - low - SECTION + 1 + LENGTH]) - 2**63)
+                        docs.append(doc)
+                        starts.append(start)
+                        contexts.append(bytes(data[start:at - max(near, low) + LENGTH]))
         yield pa.RecordBatch.from_arrays([pa.array(cores, pa.int64()), pa.array(docs, pa.int64()), pa.array(starts, pa.int64()), pa.array(contexts, pa.binary())],
                                          names=["core", "doc", "start", "context"])
 
@@ -281,7 +290,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     # Both joins below read the texts from the same exchange.
     placed = texts.select("doc", "text").filter("doc is not null")
-    edges = matches.filter(F.col("mark") == EDGE).groupBy("doc").agg(F.collect_set(F.struct("core", "place")).alias("edges"))
+    edges = matches.filter(F.col("mark") == EDGE).groupBy("doc").agg(F.collect_set("place").alias("places"))
     contexts = placed.join(edges, "doc", "left").mapInArrow(_contexts, "core long, doc long, start long, context binary")
     order = ["core", "doc", "start"]
     spans = (contexts.repartitionByRange(*order).sortWithinPartitions(*order)
