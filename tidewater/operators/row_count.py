@@ -31,6 +31,12 @@ def _by_dataset(specs: list[DatasetSpec], value) -> Column:
     return out
 
 
+def label_new_counts(counts: DataFrame, earlier: DataFrame, specs: list[DatasetSpec], **options) -> DataFrame:
+    """``label_row_counts`` of new runs whose baseline reaches back into ``earlier`` counts of other runs."""
+    new, old = counts.withColumn("_new", F.lit(True)), earlier.select(*counts.columns).withColumn("_new", F.lit(False))
+    return label_row_counts(new.unionByName(old), specs, keep=("_new",), **options).filter("_new").drop("_new")
+
+
 def label_row_counts(counts: DataFrame, specs: list[DatasetSpec], lookback: int = 7,
                      min_history: int = 3, tolerance_pct: int = 20, keep: tuple[str, ...] = ()) -> DataFrame:
     """Label each count 'low', 'high', 'ok' or 'no_baseline'.

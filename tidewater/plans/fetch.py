@@ -29,11 +29,14 @@ def source_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FL.source_health(Inputs(spark, tables_dir).responses)
 
 
-def needed_pages(expected: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
-    """(run_id, source, dataset, page) for every page that ``expected`` records fill."""
-    feed = ["run_id", "source", "dataset"]
-    # sequence(0, -1) counts down, so an expected total of 0 must give no pages at all
-    last = expected.select(*feed, (F.ceil(F.col("expected") / page_size) - 1).cast("bigint").alias("last")).filter("last >= 0")
+def needed_pages(expected: DataFrame, page_size: int | str = PAGE_SIZE, feed: tuple[str, ...] = ("run_id", "source", "dataset")) -> DataFrame:
+    """The ``feed`` columns and a page, for every page that ``expected`` records fill.
+
+    ``page_size`` is a number or the name of a column; feeds without records or with a size under 1 have no pages.
+    """
+    size = F.lit(page_size) if isinstance(page_size, int) else F.col(page_size)
+    sized = expected.withColumn("_size", size).filter("expected > 0 and _size > 0")
+    last = sized.select(*feed, F.expr("(expected - 1) div _size").alias("last"))
     blocks = last.select(*feed, "last", F.explode(F.expr(f"sequence(0L, last div {PAGE_BLOCK})")).alias("block"))
     # dealt anew, a feed with a huge total spreads over tasks, and none holds more than a block's pages at once
     blocks = blocks.repartition(*feed, "block")

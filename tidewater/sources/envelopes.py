@@ -173,6 +173,11 @@ def bronze_of(wide: DataFrame, spec: DatasetSpec) -> DataFrame:
     return wide.filter(F.col("dataset") == spec.dataset).select("run_id", "source", *spec.columns)
 
 
+def typed_struct(record: Column, fields: Iterable[Field]) -> list[Column]:
+    """A record's declared fields as typed, named columns."""
+    return [typed_value(record[f.source_path], f.data_type).alias(f.column_name) for f in fields]
+
+
 def typed_records(specs: list[DatasetSpec], extra: Optional[dict[str, list[Field]]] = None) -> Column:
     """The ``records`` array with each element reduced to its typed bronze columns.
 
@@ -205,15 +210,25 @@ def bronze_from_responses(responses: DataFrame, specs: list[DatasetSpec],
     before the shuffle).  A page whose chosen body is not valid JSON gives
     no rows.
     """
-    from tidewater.sources.responses import PAGE_KEY, successful
-    from pyspark.sql import Window
+    from tidewater.sources.responses import successful
     parsed = parse_envelopes(successful(responses), specs, extra)
-    slim = parsed.select(*PAGE_KEY, "response_id", "requested_at", typed_records(specs, extra).alias("typed"))
+    return latest_records(parsed, typed_records(specs, extra), list(column_types(specs, extra)))
+
+
+def latest_records(parsed: DataFrame, typed: Column, columns: list[str]) -> DataFrame:
+    """One row per element of ``typed``, the typed record array of a response, for each page's latest response.
+
+    Gives run_id, source, dataset, page, response_id, pos and the named
+    fields of the elements.
+    """
+    from pyspark.sql import Window
+
+    from tidewater.sources.responses import PAGE_KEY
+    slim = parsed.select(*PAGE_KEY, "response_id", "requested_at", typed.alias("typed"))
     w = Window.partitionBy(*PAGE_KEY).orderBy(F.col("requested_at").desc(), F.col("response_id").desc())
     chosen = slim.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1)
     rows = (chosen.select("run_id", "source", "dataset", "page", "response_id",
                           F.posexplode_outer("typed").alias("pos", "_r"))
             .filter(F.col("pos").isNotNull()))
-    cols = list(column_types(specs, extra))
     return rows.select("run_id", "source", "dataset", "page", "response_id", "pos",
-                       *[F.col("_r")[c].alias(c) for c in cols])
+                       *[F.col("_r")[c].alias(c) for c in columns])

@@ -1,8 +1,8 @@
 """Fetching API pages over HTTP, a batch of pages per task.
 
 Each request row is fetched with a timeout; any failure (HTTP 4xx/5xx,
-timeout, connection error) is retried, up to three attempts spaced two
-seconds apart, and every attempt becomes an output row.  Errors are data,
+timeout, connection error, a reply that is not JSON) is retried, up to three
+attempts spaced two seconds apart, and every attempt becomes an output row.  Errors are data,
 not exceptions, so one bad page never fails the job; the caller decides
 what to do with exhausted pages.  The transport, clock and sleep are
 injectable so the fetcher runs offline in tests.  Spark may rerun a task,
@@ -12,6 +12,7 @@ so write the result before anything reads it.
 from __future__ import annotations
 
 import datetime
+import json
 import time
 import urllib.error
 import urllib.request
@@ -21,10 +22,14 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.sources.sinks import path_exists, read_runs, write_runs
+
 TIMEOUT_SECONDS = 10.0
 ATTEMPTS = 3
 WAIT_SECONDS = 2.0
-PAGE_SIZE = 30
+#: A task hands on its attempts in groups of so many, or of so many characters, and holds no more of them.
+GROUP_ROWS = 200
+GROUP_CHARS = 16_000_000
 
 ATTEMPT_SCHEMA = ("run_id string, source string, dataset string, page bigint, url string, attempt int, "
                   "requested_at timestamp, http_status int, body string, error string")
@@ -50,55 +55,70 @@ def _utc_now(request: dict, attempt: int) -> datetime.datetime:
     return datetime.datetime.now(datetime.timezone.utc)
 
 
-def page_requests(sources: DataFrame, base_url: str = "https://api.{source}.example.test",
-                  page_size: int = PAGE_SIZE) -> DataFrame:
-    """Requests from (run_id, source, dataset, record_path, pages): one row per page with its URL."""
-    page = F.explode(F.sequence(F.lit(0).cast("bigint"), (F.col("pages") - 1).cast("bigint"))).alias("page")
-    df = sources.select("run_id", "source", "dataset", "record_path", page)
-    url = F.format_string(base_url.replace("{source}", "%s") + "/%s?limit=%d&skip=%d",
-                          F.col("source"), F.col("record_path"), F.lit(page_size), F.col("page") * page_size)
-    return df.select("run_id", "source", "dataset", "page", url.alias("url"))
+def is_json(body: Optional[str]) -> bool:
+    """Whether a reply is exactly one JSON document; NaN counts as a number."""
+    try:
+        json.loads(body, parse_int=len, parse_float=len)
+        return True
+    except (TypeError, ValueError, RecursionError):
+        return False
 
 
 def fetch_pages(requests: DataFrame, transport: Transport = urllib_transport, attempts: int = ATTEMPTS,
                 wait_seconds: float = WAIT_SECONDS, timeout: float = TIMEOUT_SECONDS,
                 sleep: Callable[[float], None] = time.sleep,
-                clock: Callable[[dict, int], datetime.datetime] = _utc_now) -> DataFrame:
+                clock: Callable[[dict, int], datetime.datetime] = _utc_now, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per attempt for each request (run_id, source, dataset, page, url, ...).
 
-    Concurrency is the number of partitions of ``requests``: repartition it
-    to the number of parallel connections a source allows.
+    An attempt succeeded if its ``error`` is NULL: HTTP 200 with a JSON body.
+    ``transport`` sees every column of the request; those named in ``keep``
+    are carried to the attempts.  Concurrency is the number of partitions of
+    ``requests``: repartition it to the number of parallel connections a
+    source allows.
     """
+    names = [c.split()[0] for c in ATTEMPT_SCHEMA.split(", ")] + list(keep)
+    schema = ", ".join([ATTEMPT_SCHEMA, *[f"{c} {requests.schema[c].dataType.simpleString()}" for c in keep]])
+
+    def attempts_of(req):
+        for n in range(1, attempts + 1):
+            at = clock(req, n)
+            status, body, error = None, None, None
+            try:
+                status, body = transport(req, n, timeout)
+                if status != 200:
+                    error = f"HTTP {status}"
+                elif not is_json(body):
+                    error = "not JSON"
+            except TimeoutError:
+                error = f"timeout after {timeout:g}s"
+            except Exception as e:  # any failure is retried, then recorded
+                error = f"{type(e).__name__}: {e}"
+            yield {**{c: req[c] for c in ("run_id", "source", "dataset", "page", "url", *keep)},
+                   "attempt": n, "requested_at": at, "http_status": status, "body": body, "error": error}
+            if error is None:
+                return
+            if n < attempts:
+                sleep(wait_seconds)
+
     def run(batches):
+        out, chars = [], 0
         for pdf in batches:
-            out = []
             for req in pdf.to_dict("records"):
-                for n in range(1, attempts + 1):
-                    at = clock(req, n)
-                    status, body, error = None, None, None
-                    try:
-                        status, body = transport(req, n, timeout)
-                        if status != 200:
-                            error = f"HTTP {status}"
-                    except TimeoutError:
-                        error = f"timeout after {timeout:g}s"
-                    except Exception as e:  # any failure is retried, then recorded
-                        error = f"{type(e).__name__}: {e}"
-                    out.append({"run_id": req["run_id"], "source": req["source"], "dataset": req["dataset"],
-                                "page": req["page"], "url": req["url"], "attempt": n, "requested_at": at,
-                                "http_status": status, "body": body, "error": error})
-                    if status == 200:
-                        break
-                    if n < attempts:
-                        sleep(wait_seconds)
-            yield pd.DataFrame(out, columns=[c.split()[0] for c in ATTEMPT_SCHEMA.split(", ")])
-    return requests.mapInPandas(run, ATTEMPT_SCHEMA)
+                for row in attempts_of(req):
+                    out.append(row)
+                    chars += len(row["body"] or "")
+                    if len(out) >= GROUP_ROWS or chars >= GROUP_CHARS:
+                        yield pd.DataFrame(out, columns=names)
+                        out, chars = [], 0
+        if out:
+            yield pd.DataFrame(out, columns=names)
+    return requests.mapInPandas(run, schema)
 
 
 def exhausted_pages(attempts: DataFrame) -> DataFrame:
     """Pages whose every attempt failed."""
     return (attempts.groupBy("run_id", "source", "dataset", "page")
-            .agg(F.coalesce(F.bool_or(F.col("http_status") == 200), F.lit(False)).alias("ok"),
+            .agg(F.bool_or(F.col("error").isNull()).alias("ok"),
                  F.count("*").alias("attempts"))
             .filter(~F.col("ok")))
 
@@ -107,21 +127,37 @@ class PagesExhausted(RuntimeError):
     """Raised by ``ingest`` when some page failed every attempt."""
 
 
-def ingest(requests: DataFrame, path: str, transport: Transport = urllib_transport, **fetch_options) -> DataFrame:
-    """Fetch pages, record every attempt under ``path`` by run, then check for lost pages.
+def record_attempts(requests: DataFrame, path: str, transport: Transport = urllib_transport, resume: bool = False,
+                    keep: tuple[str, ...] = (), covers: Optional[DataFrame] = None, **fetch_options) -> DataFrame:
+    """Fetch pages, record every attempt under ``path`` by run, and return the recorded attempts of these feeds.
 
-    Attempts are written before anything reads them, so a task Spark reruns
-    cannot make the recorded attempts disagree with what later stages see.
-    Raises ``PagesExhausted`` (after recording) when a page used up its
-    attempts; returns the recorded attempts otherwise.
+    The attempts are written before anything reads them, so a task Spark
+    reruns cannot make them disagree with what later stages see.  Earlier
+    attempts of the same runs and sources are replaced.  To ``resume``, pages
+    that were fetched successfully before are kept and not requested again.  ``covers`` lists the runs and sources
+    whose attempts are replaced if some of them may have no request.
     """
-    from tidewater.sources.sinks import write_runs
-    attempts = fetch_pages(requests, transport=transport, **fetch_options)
-    write_runs(attempts, path)
     spark = requests.sparkSession
-    recorded = spark.read.schema(attempts.schema).option("basePath", path).parquet(path).select(*attempts.columns)
-    lost = exhausted_pages(recorded)
-    n = lost.count()
+    feeds = requests.select("run_id", "source").distinct() if covers is None else covers
+    page = ["run_id", "source", "dataset", "page", *keep]
+    earlier = None
+    if resume and path_exists(spark, path):
+        schema = fetch_pages(requests, transport, keep=keep).schema
+        recorded = read_runs(spark, path, schema).join(feeds, ["run_id", "source"], "left_semi")
+        earlier = recorded.join(recorded.filter("error is null").select(*page), page, "left_semi")
+        requests = requests.join(earlier.select(*page).distinct(), page, "left_anti")
+    attempts = fetch_pages(requests, transport, keep=keep, **fetch_options)
+    write_runs(attempts if earlier is None else attempts.unionByName(earlier), path, covers=feeds)
+    run_ids = [r["run_id"] for r in feeds.select("run_id").distinct().collect()]
+    if not path_exists(spark, path):  # nothing was requested
+        return spark.createDataFrame([], attempts.schema)
+    return read_runs(spark, path, attempts.schema, run_ids=run_ids).join(feeds, ["run_id", "source"], "left_semi").select(*attempts.columns)
+
+
+def ingest(requests: DataFrame, path: str, transport: Transport = urllib_transport, **fetch_options) -> DataFrame:
+    """Record the attempts of all requests, then raise ``PagesExhausted`` if one of these pages failed every attempt."""
+    recorded = record_attempts(requests, path, transport, **fetch_options)
+    n = exhausted_pages(recorded).count()
     if n:
         raise PagesExhausted(f"{n} page(s) failed every attempt; see {path}")
     return recorded

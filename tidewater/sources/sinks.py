@@ -75,6 +75,33 @@ def read_runs(spark: SparkSession, path: str, schema: StructType, fmt: str = "pa
     return df
 
 
+def covered_rows(written: DataFrame, covers: DataFrame) -> DataFrame:
+    """The rows of the runs and sources in ``covers``; other run partitions are not read."""
+    run_ids = [r["run_id"] for r in covers.select("run_id").distinct().collect()]
+    return written.filter(F.col("run_id").isin(run_ids)).join(covers, ["run_id", "source"], "left_semi")
+
+
+def written_runs(df: DataFrame, path: str, covers: DataFrame, **options) -> DataFrame:
+    """Write a table by run, replacing what it ``covers`` (see ``write_runs``), and read these rows back."""
+    write_runs(df, path, covers=covers, **options)
+    if not path_exists(df.sparkSession, path):  # no rows, and none written before
+        return df.sparkSession.createDataFrame([], df.schema)
+    return covered_rows(read_runs(df.sparkSession, path, df.schema, options.get("fmt", "parquet")), covers).select(*df.columns)
+
+
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders directly under ``path``, sorted; none if it does not exist."""
+    if not path_exists(spark, path):
+        return []
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return sorted(f.getPath().getName() for f in folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder))
+
+
+def stored_runs(spark: SparkSession, path: str) -> list[str]:
+    """The run ids that a table partitioned by run has a folder for, ascending."""
+    return sorted(unquote(n.split("=", 1)[1]) for n in child_names(spark, path) if n.startswith("run_id="))
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system (local, HDFS, object store)."""
     jvm = spark.sparkContext._jvm
