@@ -660,14 +660,17 @@ def gaps(tables_dir: str, page_size=30) -> list[tuple]:
 
 
 def failure_examples(tables_dir: str) -> list[tuple]:
+    return [(*key, failed, tuple(sorted(ids)[:5])) for key, (failed, ids, passed) in failing_ids(tables_dir).items() if not passed]
+
+
+def failing_ids(tables_dir: str) -> dict:
+    """Per run, source, dataset and check: failed rows, ids of the failing records, and whether it passed."""
     import re
     results = suite(tables_dir)
     sp = specs(tables_dir)
     cs = {c["check_name"]: c for c in check_specs(tables_dir)}
-    out = []
+    out = {}
     for run_id, source, ds, name, col, total, failed, obs, thr, passed in results:
-        if passed:
-            continue
         c = cs[name]
         idc = sp[ds]["keys"][0]
         types = types_of(tables_dir, ds)
@@ -704,8 +707,7 @@ def failure_examples(tables_dir: str) -> list[tuple]:
                 if r[col] is not None:
                     counts[r[col]] = counts.get(r[col], 0) + 1
             bad = [r for r in rows if r[col] is not None and counts[r[col]] > 1]
-        ids = sorted({r[idc] for r in bad if r[idc] is not None})[:5]
-        out.append((run_id, source, ds, name, failed, tuple(ids)))
+        out[run_id, source, ds, name] = failed, {r[idc] for r in bad if r[idc] is not None}, passed
     return out
 
 
@@ -766,7 +768,8 @@ def latest_history(tables_dir: str) -> dict:
     return {k: v[1] for k, v in best.items()}
 
 
-def trends_all(tables_dir: str, window: int = 7) -> list[tuple]:
+def combined_series(tables_dir: str) -> dict:
+    """Archived and landed results: (source, dataset, check, column) to (run_id, (total, failed, passed)) in run order."""
     hist = latest_history(tables_dir)
     specs_by_name = {c["check_name"]: c for c in check_specs(tables_dir)}
     new = {}
@@ -782,9 +785,12 @@ def trends_all(tables_dir: str, window: int = 7) -> list[tuple]:
     series = {}
     for (run_id, source, ds, check, col), v in merged.items():
         series.setdefault((source, ds, check, col), []).append((run_id, v))
+    return {k: sorted(items) for k, items in series.items()}
+
+
+def trends_all(tables_dir: str, window: int = 7) -> list[tuple]:
     out = []
-    for (source, ds, check, col), items in series.items():
-        items.sort()
+    for (source, ds, check, col), items in combined_series(tables_dir).items():
         prev_rate = None
         for i, (run_id, (total, failed, passed)) in enumerate(items):
             rate = failed / total if total else None

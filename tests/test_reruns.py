@@ -6,8 +6,10 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from tidewater.operators.row_count import label_new_counts, label_row_counts
 from tidewater.plans import fetch, jobs
 from tidewater.sources.sinks import read_runs, write_runs
+from tidewater.specs import PRESETS
 
 SCHEMA = "source string, v int, dataset string, run_id string"
 
@@ -65,6 +67,44 @@ def test_a_later_day_and_a_failure_leave_earlier_days_alone(spark, small, monkey
     assert {tuple(r) for r in log} == {(days[0], "SUCCESS", None), (days[1], "FAILED", "report: no report")}
 
 
+def test_baseline_of_a_new_run_is_that_of_all_runs_at_once(spark, monkeypatch):
+    monkeypatch.setattr(jobs, "LOOKBACK", 3)
+    # Made-up counts: feed b is missing on most days, c is new on the last day.
+    days = {f"2026-01-{i:02d}": {"a": 10 * i, **({"b": 100 + i} if i in (1, 2, 4, 5, 9, 11) else {}), **({"c": 1} if i == 12 else {})} for i in range(1, 13)}
+    schema, out = "run_id string, source string, dataset string, row_count long", f"{_scratch()}/history"
+    every = spark.createDataFrame([(run, s, "users", n) for run, counts in days.items() for s, n in counts.items()], schema)
+    stored = every.select("run_id", "source", "dataset", F.lit("row_count").alias("check_name"), F.col("row_count").alias("total_rows"))
+    spec = [PRESETS["users"]]
+    want = {tuple(r) for r in label_row_counts(every, spec, lookback=3).collect()}
+    got = set()
+    write_runs(stored.filter("run_id < '2026-01-10'"), out)
+    for run in sorted(days)[9:] + ["2026-01-05"]:  # the last days one by one, then an earlier one again
+        new = every.filter(F.col("run_id") == run)
+        earlier = jobs.preceding_counts(spark, out, stored.schema, new.select("run_id", "source"), ["users"])
+        got |= {tuple(r) for r in label_new_counts(new, earlier, spec, lookback=3).collect()}
+        write_runs(stored.filter(F.col("run_id") == run), out)
+    assert got == {r for r in want if r[0] > "2026-01-09" or r[0] == "2026-01-05"}
+
+
+def test_sinks_empty_a_run_that_has_no_rows_any_more(spark, small):
+    first = _scratch()
+    full = {r["run_id"] for r in jobs.bronze_json_sink(spark, small, out=f"{first}/json").select("run_id").distinct().collect()}
+    jobs.bronze_parquet_sink(spark, small, out=f"{first}/parquet")
+    run = min(full)
+    # The same run again, but every request failed.
+    empty = _scratch()
+    for name in os.listdir(small):
+        if name != "api_responses.parquet":
+            os.symlink(f"{small}/{name}", f"{empty}/{name}")
+    (spark.read.parquet(f"{small}/api_responses.parquet").filter(F.col("run_id") == run).withColumn("http_status", F.lit(500))
+     .write.parquet(f"{empty}/api_responses.parquet"))
+    assert jobs.bronze_json_sink(spark, empty, out=f"{first}/json").count() == 0
+    assert jobs.bronze_parquet_sink(spark, empty, out=f"{first}/parquet").count() == 0
+    schema = jobs.bronze_schema(PRESETS["orders"])
+    assert {r["run_id"] for r in read_runs(spark, f"{first}/json", schema, "json").select("run_id").distinct().collect()} == full - {run}
+    assert run not in {r["run_id"] for r in jobs.bronze_counts(spark, f"{first}/parquet", list(PRESETS.values())).collect()}
+
+
 def test_needed_pages(spark):
     feeds = [("r", "a", "users", 61), ("r", "b", "users", 0), ("r", "c", "users", 30 * 250_000), ("r", "d", "users", 900_000_000_000)]
     pages = fetch.needed_pages(spark.createDataFrame(feeds, "run_id string, source string, dataset string, expected long"))

@@ -13,8 +13,10 @@ CASES = [
     (fetch.fetch_outcomes, fetch_log.FETCH_OUTCOMES_SQL),
     (fetch.ingest_manifest, fetch_log.INGEST_MANIFEST_SQL),
     (fetch.source_health, fetch_log.SOURCE_HEALTH_SQL),
+    (fetch.source_latency, fetch_log.SOURCE_LATENCY_SQL),
     (history_jobs.quality_history, history.QUALITY_HISTORY_SQL),
     (history_jobs.history_verdicts, history.HISTORY_VERDICTS_SQL),
+    (history_jobs.check_result_churn, history.CHECK_RESULT_CHURN_SQL),
     (history_jobs.quality_trends, history.QUALITY_TRENDS_SQL),
     (history_jobs.quality_scorecard, history.QUALITY_SCORECARD_SQL),
     (history_jobs.top_failing_checks, history.TOP_FAILING_CHECKS_SQL),

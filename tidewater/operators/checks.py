@@ -90,7 +90,8 @@ def failing(check: CheckSpec, dtype: str) -> Column:
     raise ValueError(f"not a row check kind: {check.kind}")
 
 
-def _selected(checks: list[CheckSpec], specs: list[DatasetSpec], kinds=None, enabled_only=True) -> list[CheckSpec]:
+def selected_checks(checks: list[CheckSpec], specs: list[DatasetSpec], kinds=None, enabled_only=True) -> list[CheckSpec]:
+    """The checks of known datasets that are of the given kinds, by default all enabled ones."""
     names = {s.dataset for s in specs}
     return [c for c in checks
             if c.dataset in names and (not enabled_only or c.enabled) and (kinds is None or c.kind in kinds)]
@@ -139,7 +140,7 @@ def run_checks(wide: DataFrame, run_grid: DataFrame, specs: list[DatasetSpec],
     (run_id, source, dataset, row_count) from the same aggregation; the
     small aggregated frame is checkpointed so both read one pass.
     """
-    chosen = _selected(checks, specs, kinds, enabled_only)
+    chosen = selected_checks(checks, specs, kinds, enabled_only)
     datasets = [s.dataset for s in specs]
     placeholders = (run_grid.select("run_id", "source")
                     .withColumn("dataset", F.explode(F.array(*[F.lit(d) for d in datasets])))
@@ -209,7 +210,7 @@ def run_checks(wide: DataFrame, run_grid: DataFrame, specs: list[DatasetSpec],
 
 def failing_record_ids(wide: DataFrame, specs: list[DatasetSpec], checks: list[CheckSpec]) -> DataFrame:
     """(run_id, source, spec_id, record_id) of rows failing each enabled check."""
-    chosen = _selected(checks, specs)
+    chosen = selected_checks(checks, specs)
     ids = {s.dataset: s.id_column for s in specs}
     row_checks = [c for c in chosen if c.kind != "unique"]
     parts = []
@@ -250,7 +251,7 @@ def failure_examples(wide: DataFrame, specs: list[DatasetSpec], checks: list[Che
     another column needs the rows behind each repeated value and takes one
     keyed join.
     """
-    chosen = _selected(checks, specs)
+    chosen = selected_checks(checks, specs)
     idcol = {s.dataset: s.id_column for s in specs}
     rid = None
     for d, col in idcol.items():

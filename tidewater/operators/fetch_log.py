@@ -47,6 +47,15 @@ SELECT run_id, source, dataset,
 FROM p GROUP BY run_id, source, dataset
 """
 
+# Per run and source: seconds from the start of the run day to the last landing and to the first failure.
+SOURCE_LATENCY_SQL = """
+SELECT run_id, source,
+       max(CASE WHEN http_status = 200 THEN s END) AS last_landing_s,
+       min(CASE WHEN http_status = 200 THEN NULL ELSE s END) AS first_failure_s
+FROM (SELECT *, (epoch_us(requested_at) - epoch_us(CAST(run_id AS TIMESTAMP))) / 1e6 AS s FROM api_responses) t
+GROUP BY run_id, source
+"""
+
 # Per run and source: attempts, errors, timeouts, retried and lost pages, duplicate landings.
 SOURCE_HEALTH_SQL = """
 WITH d AS (SELECT DISTINCT response_id, run_id, source, dataset, page, http_status FROM api_responses),
@@ -126,3 +135,14 @@ def source_health(responses: DataFrame) -> DataFrame:
         F.count_if(~F.col("ok")).cast("bigint").alias("lost_pages"),
         (F.sum("landings") - F.sum("responses")).cast("bigint").alias("duplicate_rows"))
     return g
+
+
+def source_latency(responses: DataFrame) -> DataFrame:
+    """Seconds from 00:00 UTC of the run day to each source's last landing and to its first failed attempt.
+
+    NULL if there is none.  Late fetches count, so values can exceed a day.
+    """
+    ok = F.coalesce(F.col("http_status") == 200, F.lit(False))
+    seconds = (F.unix_micros(F.col("requested_at").cast("timestamp")) - F.unix_micros(utc_midnight(F.to_date("run_id")))) / 1_000_000
+    return responses.groupBy("run_id", "source").agg(
+        F.max(F.when(ok, seconds)).alias("last_landing_s"), F.min(F.when(~ok, seconds)).alias("first_failure_s"))

@@ -112,6 +112,19 @@ FROM d LEFT JOIN w ON w.run_id = d.run_id AND w.rn = 1
 """
 
 
+# How often each check flips between pass and fail from one result to the next.
+CHECK_RESULT_CHURN_SQL = f"""
+WITH p AS (SELECT dataset, check_name, column_name, passed,
+                  lag(passed) OVER (PARTITION BY source, dataset, check_name, column_name ORDER BY run_id) AS before
+           FROM {_H} h)
+SELECT dataset, check_name, column_name, count(before) AS pairs,
+       count(*) FILTER (WHERE passed <> before) AS flips,
+       CASE WHEN count(before) = 0 THEN NULL
+            ELSE CAST(count(*) FILTER (WHERE passed <> before) AS DOUBLE) / count(before) END AS flip_rate
+FROM p GROUP BY dataset, check_name, column_name
+"""
+
+
 def latest_results(results: DataFrame) -> DataFrame:
     """One row per history key: the latest written_at, then the highest result_id.
 
@@ -163,6 +176,30 @@ def quality_scorecard(history: DataFrame) -> DataFrame:
                     "last_run", "last_failed"))
 
 
+def check_result_churn(history: DataFrame) -> DataFrame:
+    """Per check over all sources: pairs of consecutive results of a source, and how many differ in pass or fail."""
+    before = F.lag("passed").over(Window.partitionBy("source", "dataset", "check_name", "column_name").orderBy("run_id"))
+    return (history.withColumn("_before", before).groupBy("dataset", "check_name", "column_name")
+            .agg(F.count("_before").alias("pairs"), F.count_if(F.col("passed") != F.col("_before")).alias("flips"))
+            .withColumn("flip_rate", safe_rate(F.col("flips"), F.col("pairs"))))
+
+
+def quality_incidents(history: DataFrame) -> DataFrame:
+    """Stretches of failed results of a series, which only a passed result ends.
+
+    ``peak_rate`` is the highest failure share, NULL for row counts and where
+    no result had rows.  ``is_open``: the series has no later result.
+    """
+    series = ["source", "dataset", "check_name", "column_name"]
+    order = Window.partitionBy(*series).orderBy("run_id")
+    rows = (history.withColumn("_passes", F.count_if("passed").over(order))
+            .withColumn("_last", F.lead("run_id").over(order).isNull()).filter(~F.col("passed")))
+    rate = F.when(F.col("check_name") != "row_count", safe_rate(F.col("failed_rows"), F.col("total_rows")))
+    return (rows.groupBy(*series, "_passes").agg(
+        F.min("run_id").alias("first_run"), F.max("run_id").alias("last_run"), F.count("*").alias("failed_runs"),
+        F.max(rate).alias("peak_rate"), F.bool_or("_last").alias("is_open")).drop("_passes"))
+
+
 def top_failing_checks(history: DataFrame, k: int = 10) -> DataFrame:
     """The k (dataset, check, column) groups with the highest failure rate.
 

@@ -29,6 +29,11 @@ def source_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FL.source_health(Inputs(spark, tables_dir).responses)
 
 
+def source_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Time from the start of the run day to the last landing and to the first failure, per run and source."""
+    return FL.source_latency(Inputs(spark, tables_dir).responses)
+
+
 def needed_pages(expected: DataFrame, page_size: int | str = PAGE_SIZE, feed: tuple[str, ...] = ("run_id", "source", "dataset")) -> DataFrame:
     """The ``feed`` columns and a page, for every page that ``expected`` records fill.
 

@@ -42,6 +42,11 @@ def quality_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     return H.quality_scorecard(history_of(Inputs(spark, tables_dir)))
 
 
+def check_result_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each check flips between pass and fail from one run to the next."""
+    return H.check_result_churn(history_of(Inputs(spark, tables_dir)))
+
+
 def top_failing_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten checks with the highest failure rate across all sources and runs."""
     return H.top_failing_checks(history_of(Inputs(spark, tables_dir)))
@@ -104,6 +109,11 @@ def quality_trends_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     return H.quality_trends(combined_history(Inputs(spark, tables_dir)))
 
 
+def quality_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Consecutive failed results of a check as one incident each, over the archived and the landed runs."""
+    return H.quality_incidents(combined_history(Inputs(spark, tables_dir)))
+
+
 def row_count_labels_with_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row-count labels of landed runs with a baseline reaching back into the archived history."""
     from pyspark.sql import functions as F

@@ -10,22 +10,22 @@ from __future__ import annotations
 from typing import Callable, Optional
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from tidewater.operators import checks as C
 from tidewater.operators import report as RP
 from tidewater.operators.checks import extra_fields_for_checks
-from tidewater.operators.row_count import label_row_counts, row_counts
+from tidewater.operators.row_count import label_new_counts, row_counts
 from tidewater.plans.bronze import corrupt_responses
 from tidewater.plans.inputs import Inputs
 from tidewater.plans.summaries import DEFAULT_RECIPIENTS
-from tidewater.session import work_dir
+from tidewater.session import checkpoint_root, work_dir
 from tidewater.sources import responses as R
-from tidewater.sources.envelopes import bronze_from_responses, column_types, wide_bronze
+from tidewater.sources.envelopes import bronze_from_responses, bronze_of, column_types, wide_bronze
 from tidewater.sources.landing import landed_pages, read_landing, write_landing
-from tidewater.sources.sinks import read_runs, replace_run, write_runs
+from tidewater.sources.sinks import covered_rows, read_runs, read_runs_or_empty, replace_run, stored_runs, write_runs, written_runs
 from tidewater.specs import CheckSpec, DatasetSpec
 
 _TYPES = {"bigint": LongType(), "double": DoubleType(), "string": StringType()}
@@ -110,13 +110,7 @@ def transform_to_bronze(spark: SparkSession, responses: DataFrame, specs: list[D
     except Exception:
         write_runs(_failed_log(grid, datasets), f"{out}/run_log", covers=grid)
         raise
-    return _covered(read_runs(spark, f"{out}/run_log", log.schema), grid).select(*log.columns)
-
-
-def _covered(written: DataFrame, grid: DataFrame) -> DataFrame:
-    """The rows of the runs and sources in ``grid``; other run partitions are not read."""
-    run_ids = [r["run_id"] for r in grid.select("run_id").distinct().collect()]
-    return written.filter(F.col("run_id").isin(run_ids)).join(grid, ["run_id", "source"], "left_semi")
+    return covered_rows(read_runs(spark, f"{out}/run_log", log.schema), grid).select(*log.columns)
 
 
 def raw_to_bronze(spark: SparkSession, tables_dir: str, out: Optional[str] = None) -> DataFrame:
@@ -126,12 +120,12 @@ def raw_to_bronze(spark: SparkSession, tables_dir: str, out: Optional[str] = Non
     return log.select("run_id", "source", "status", *[f"{s.dataset}_rows" for s in inp.specs])
 
 
-def land_raw_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+def land_raw_pages(spark: SparkSession, tables_dir: str, out: Optional[str] = None) -> DataFrame:
     """Land each page's chosen successful response as one compact JSON line, by dataset and run."""
     inp = Inputs(spark, tables_dir)
-    path = work_dir(spark, "landing")
-    write_landing(landed_pages(inp.chosen(), inp.specs), path)
-    return read_landing(spark, path).select("run_id", "source", "dataset", "page", "records", "body")
+    path, grid = out or work_dir(spark, "landing"), R.runs(inp.responses)
+    write_landing(landed_pages(inp.chosen(), inp.specs), path, grid)
+    return covered_rows(read_landing(spark, path), grid).select("run_id", "source", "dataset", "page", "records", "body")
 
 
 def rebuild_from_landing(spark: SparkSession, landing: str, bronze_root: str, specs: list[DatasetSpec],
@@ -143,38 +137,38 @@ def rebuild_from_landing(spark: SparkSession, landing: str, bronze_root: str, sp
     """
     pages = read_landing(spark, landing, run_ids)
     wide = wide_bronze(pages, specs)
-    write_bronze(wide, bronze_root)
+    write_bronze(wide, bronze_root, R.runs(pages))
     counts = bronze_counts(spark, bronze_root, specs)
     if run_ids is not None:
         counts = counts.filter(F.col("run_id").isin(run_ids))
     return counts.select("run_id", "source", "dataset", F.col("rows").cast("bigint"))
 
 
-def rebuild_bronze(spark: SparkSession, tables_dir: str, run_ids: Optional[list[str]] = None) -> DataFrame:
+def rebuild_bronze(spark: SparkSession, tables_dir: str, run_ids: Optional[list[str]] = None, out: Optional[str] = None) -> DataFrame:
     """Land the raw pages, then rebuild bronze for the chosen runs from that landing alone."""
     inp = Inputs(spark, tables_dir)
-    root = work_dir(spark, "rebuild")
-    write_landing(landed_pages(inp.chosen(), inp.specs), f"{root}/landing")
+    root = out or work_dir(spark, "rebuild")
+    write_landing(landed_pages(inp.chosen(), inp.specs), f"{root}/landing", R.runs(inp.responses))
     return rebuild_from_landing(spark, f"{root}/landing", f"{root}/bronze", inp.specs, run_ids)
 
 
-def bronze_json_sink(spark: SparkSession, tables_dir: str, single_file: bool = False) -> DataFrame:
-    """Bronze orders written as JSON Lines, one folder per run, and read back with the declared schema."""
+def bronze_json_sink(spark: SparkSession, tables_dir: str, single_file: bool = False, out: Optional[str] = None) -> DataFrame:
+    """Bronze orders written as JSON Lines, one folder per run, and read back with the declared schema.
+
+    A rerun over the same ``out`` replaces its runs' folders, also where they have no rows any more.
+    """
     inp = Inputs(spark, tables_dir)
     spec = inp.spec("orders")
-    from tidewater.sources.envelopes import bronze_of
-    path = work_dir(spark, "bronze_orders_json")
-    write_runs(bronze_of(inp.wide(["orders"]), spec), path, fmt="json", single_file=single_file)
-    schema = bronze_schema(spec)
-    return read_runs(spark, path, schema, fmt="json").select(*schema.fieldNames())
+    return written_runs(bronze_of(inp.wide(["orders"]), spec), out or work_dir(spark, "bronze_orders_json"), R.runs(inp.responses),
+                        fmt="json", single_file=single_file)
 
 
-def bronze_parquet_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Bronze orders, products and users written as Parquet by run, and counted back."""
+def bronze_parquet_sink(spark: SparkSession, tables_dir: str, out: Optional[str] = None) -> DataFrame:
+    """Bronze orders, products and users written as Parquet by run, and counted back; a rerun replaces its own runs and sources."""
     inp = Inputs(spark, tables_dir)
-    root = work_dir(spark, "bronze_parquet")
-    write_bronze(inp.wide(), root)
-    counts = bronze_counts(spark, root, inp.specs)
+    root, grid = out or work_dir(spark, "bronze_parquet"), R.runs(inp.responses)
+    write_bronze(inp.wide(), root, grid)
+    counts = covered_rows(bronze_counts(spark, root, inp.specs), grid)
     return counts.select("dataset", "run_id", "source", F.col("rows").cast("bigint"))
 
 
@@ -183,12 +177,9 @@ def empty_run(spark: SparkSession, bronze_root: str, spec: DatasetSpec, run_id:
     replace_run(spark.createDataFrame([], bronze_schema(spec)), f"{bronze_root}/dataset={spec.dataset}", run_id)
 
 
-def corrupt_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+def corrupt_records(spark: SparkSession, tables_dir: str, out: Optional[str] = None) -> DataFrame:
     """Quarantine unparsable or mistyped successful responses; the rest still load."""
-    bad = corrupt_responses(spark, tables_dir)
-    path = work_dir(spark, "quarantine_responses")
-    write_runs(bad, path)
-    return read_runs(spark, path, bad.schema).select(*bad.columns)
+    return written_runs(corrupt_responses(spark, tables_dir), out or work_dir(spark, "quarantine_responses"), R.runs(Inputs(spark, tables_dir).responses))
 
 
 def send_alerts(spark: SparkSession, tables_dir: str, recipients: Optional[list[str]] = None,
@@ -213,6 +204,13 @@ def _run_log_of(inp: Inputs) -> DataFrame:
     return run_log(counts, R.runs(inp.responses), datasets)
 
 
+def stored_run_log(spark: SparkSession, path: str, inp: Inputs) -> DataFrame:
+    """The written run log of the runs and sources in hand; empty if none was written."""
+    counts = [StructField(f"{s.dataset}_rows", LongType()) for s in inp.specs]
+    schema = StructType([StructField(c, StringType()) for c in ("run_id", "source", "status")] + counts)
+    return covered_rows(read_runs_or_empty(spark, path, schema), R.runs(inp.responses))
+
+
 def audit_prompt(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The text-model request per run: the run log as JSON plus instructions for summary and verdict."""
     inp = Inputs(spark, tables_dir)
@@ -251,22 +249,58 @@ def summarize(prompts: DataFrame, complete: Callable[[str, str, int], tuple[str,
 
 def audit_run(spark: SparkSession, tables_dir: str,
               complete: Optional[Callable[[str, str, int], tuple[str, str]]] = None,
-              model: str = "computed-report") -> DataFrame:
+              model: str = "computed-report", run_log_path: Optional[str] = None, out: Optional[str] = None) -> DataFrame:
     """The audit job: run log to prompt to summary, saved per run and source.
 
     Without a model client the summary is the computed plain-English report,
     whose last line is the verdict; with one, the prompts go to ``complete``.
+    Their run log is read from ``run_log_path``, where the daily job or
+    ``raw_to_bronze`` keeps it, or else counted from the responses.  A run
+    without a log gets no summary.
     """
     inp = Inputs(spark, tables_dir)
     if complete is None:
         from tidewater.plans.quality import report_of
-        out = report_of(inp).select("run_id", "source", F.lit(model).alias("model"), "summary",
+        summaries = report_of(inp).select("run_id", "source", F.lit(model).alias("model"), "summary",
                                     F.lit("stop").alias("finish_reason"))
     else:
-        out = summarize(RP.audit_prompts(_run_log_of(inp), [s.dataset for s in inp.specs]), complete, model)
-    path = work_dir(spark, "summaries")
-    write_runs(out, path)
-    return read_runs(spark, path, out.schema).select(*out.columns)
+        log = _run_log_of(inp) if run_log_path is None else stored_run_log(spark, run_log_path, inp)
+        summaries = summarize(RP.audit_prompts(log, [s.dataset for s in inp.specs]), complete, model)
+    return written_runs(summaries, out or work_dir(spark, "summaries"), R.runs(inp.responses))
+
+
+#: Earlier runs that a row count is compared with.
+LOOKBACK = 7
+
+
+def preceding_counts(spark: SparkSession, path: str, schema: StructType, grid: DataFrame, datasets: list[str]) -> DataFrame:
+    """(run_id, source, dataset, row_count) of the stored runs that the runs in ``grid`` are compared with.
+
+    Reads the last seven stored runs before these, and older ones only for
+    feeds that some of the seven lack.
+    """
+    first, last = grid.agg(F.min("run_id"), F.max("run_id")).first()
+    stored = [r for r in stored_runs(spark, path) if last is not None and r < last]
+    if not stored:
+        return spark.createDataFrame([], "run_id string, source string, dataset string, row_count long")
+
+    def counts(run_ids: list[str]) -> DataFrame:
+        rows = read_runs(spark, path, schema, run_ids=run_ids).filter("check_name = 'row_count'")
+        return (rows.join(grid.select("source").distinct(), "source", "left_semi").join(grid, ["run_id", "source"], "left_anti")
+                .select("run_id", "source", "dataset", F.col("total_rows").alias("row_count")))
+
+    older = [r for r in stored if r < first]
+    recent, rest = counts(older[-LOOKBACK:] + [r for r in stored if r >= first]), older[:-LOOKBACK]
+    if not rest:
+        return recent
+    full = recent.filter(F.col("run_id") < first).groupBy("source", "dataset").count().filter(F.col("count") >= LOOKBACK)
+    feeds = grid.select("source", F.explode(F.array(*[F.lit(d) for d in datasets])).alias("dataset")).distinct()
+    lacking = feeds.join(full, ["source", "dataset"], "left_anti")
+    if lacking.isEmpty():
+        return recent
+    nth = F.row_number().over(Window.partitionBy("source", "dataset").orderBy(F.desc("run_id")))
+    return recent.unionByName(counts(rest).join(lacking, ["source", "dataset"], "left_semi")
+                              .withColumn("_nth", nth).filter(F.col("_nth") <= LOOKBACK).select(*recent.columns))
 
 
 def daily_quality_run(spark: SparkSession, tables_dir: str, out: Optional[str] = None,
@@ -275,8 +309,9 @@ def daily_quality_run(spark: SparkSession, tables_dir: str, out: Optional[str] =
 
     Each stage reads what the previous one wrote, and only the runs and
     sources that ``api_responses`` holds: earlier days under ``out`` are
-    neither read nor rewritten, and a rerun of one source replaces that
-    source alone.  Checks read bronze before any row is rejected.  A failing
+    not rewritten, and a rerun of one source replaces that source alone.  Of
+    earlier days only the last row counts are read, which the new ones are
+    compared with: run by run gives the same labels as all runs at once.  Checks read bronze before any row is rejected.  A failing
     stage logs FAILED for the runs, with its error, and re-raises.
     """
     inp = Inputs(spark, tables_dir)
@@ -289,11 +324,15 @@ def daily_quality_run(spark: SparkSession, tables_dir: str, out: Optional[str] =
     try:
         write_landing(landed_pages(inp.chosen(), specs), f"{out}/landing", grid)
         stage = "bronze"
-        write_bronze(wide_bronze(_covered(read_landing(spark, f"{out}/landing"), grid), specs, extra), f"{out}/bronze", grid)
-        wide = _covered(read_wide(spark, f"{out}/bronze", specs, extra), grid)
+        write_bronze(wide_bronze(covered_rows(read_landing(spark, f"{out}/landing"), grid), specs, extra), f"{out}/bronze", grid)
+        wide = covered_rows(read_wide(spark, f"{out}/bronze", specs, extra), grid)
         stage = "checks"
         results, raw_counts = C.run_checks(wide, grid, specs, checks, with_counts=True)
-        counts = label_row_counts(raw_counts, specs)
+        history_schema = StructType([StructField("run_id", StringType()), StructField("source", StringType()), StructField("dataset", StringType()),
+                                     StructField("check_name", StringType()), StructField("total_rows", LongType())])
+        checkpoint_root(spark)
+        earlier = preceding_counts(spark, f"{out}/quality_history", history_schema, grid, datasets).checkpoint()  # its files may be replaced below
+        counts = label_new_counts(raw_counts, earlier, specs, lookback=LOOKBACK)
         history = (results.select(*C.RESULT_COLUMNS).unionByName(
             counts.select("run_id", "source", "dataset", F.lit("row_count").alias("check_name"),
                           F.lit(None).cast("string").alias("column_name"), F.col("row_count").alias("total_rows"),
@@ -303,13 +342,13 @@ def daily_quality_run(spark: SparkSession, tables_dir: str, out: Optional[str] =
             .withColumn("written_at", F.current_timestamp()))
         write_runs(history, f"{out}/quality_history", covers=grid)
         stage = "report"
-        hist = _covered(read_runs(spark, f"{out}/quality_history", history.schema), grid)
+        hist = covered_rows(read_runs(spark, f"{out}/quality_history", history.schema), grid)
         failed_checks = hist.filter((F.col("check_name") != "row_count") & ~F.col("passed"))
         failed_counts = counts.filter(~F.col("passed"))
         report = RP.quality_report(grid, RP.report_lines(failed_checks, failed_counts), datasets)
         write_runs(report, f"{out}/reports", covers=grid)
         stage = "alerts"
-        rep = _covered(read_runs(spark, f"{out}/reports", report.schema), grid)
+        rep = covered_rows(read_runs(spark, f"{out}/reports", report.schema), grid)
         write_runs(RP.alert_messages(rep, list(recipients or DEFAULT_RECIPIENTS)), f"{out}/outbox", covers=grid)
         stage = "run_log"
         # the checks counted the written bronze rows of every run, empty ones included
@@ -318,7 +357,7 @@ def daily_quality_run(spark: SparkSession, tables_dir: str, out: Optional[str] =
     except Exception as e:
         write_runs(_failed_log(grid, datasets).withColumn("error", F.lit(f"{stage}: {e}")), f"{out}/run_log", covers=grid)
         raise
-    log = _covered(read_runs(spark, f"{out}/run_log", log.schema), grid)
+    log = covered_rows(read_runs(spark, f"{out}/run_log", log.schema), grid)
     rep = read_runs(spark, f"{out}/reports", report.schema)
     return (log.join(rep, ["run_id", "source"], "left")
             .select("run_id", "source", *[f"{d}_rows" for d in datasets],

@@ -14,7 +14,7 @@ from tidewater.operators.row_count import label_row_counts, row_counts
 from tidewater.plans.inputs import Inputs
 from tidewater.sources import responses as R
 from tidewater.session import work_dir
-from tidewater.sources.sinks import read_runs, write_runs
+from tidewater.sources.sinks import written_runs
 
 
 def suite_results(inp: Inputs, kinds=None, enabled_only: bool = True) -> DataFrame:
@@ -26,14 +26,12 @@ def expectation_suite(spark: SparkSession, tables_dir: str, history_path: Option
     """Every enabled declared check for every run and source, from one scan of bronze.
 
     Checks read bronze as landed, before any row is rejected.  The results
-    are appended to the quality history (partitioned by run, so a rerun
-    replaces its own run's results) and read back from it.
+    are appended to the quality history, where a rerun replaces the results
+    of its own runs and sources, and read back from it.
     """
-    results = suite_results(Inputs(spark, tables_dir)).select(*C.RESULT_COLUMNS) \
-        .withColumn("written_at", F.current_timestamp())
-    path = history_path or work_dir(spark, "quality_history")
-    write_runs(results, path)
-    return read_runs(spark, path, results.schema).select(*C.RESULT_COLUMNS)
+    inp = Inputs(spark, tables_dir)
+    results = suite_results(inp).select(*C.RESULT_COLUMNS).withColumn("written_at", F.current_timestamp())
+    return written_runs(results, history_path or work_dir(spark, "quality_history"), R.runs(inp.responses)).select(*C.RESULT_COLUMNS)
 
 
 def check_missing(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -145,9 +143,7 @@ def etl_stats(spark: SparkSession, tables_dir: str, log_path: Optional[str] = No
     inp = Inputs(spark, tables_dir)
     stats = P.etl_stats(P.null_rates(inp.wide(), R.runs(inp.responses), inp.specs),
                         P.schema_snapshot(inp.table("dataset_specs")))
-    path = log_path or work_dir(spark, "run_log")
-    write_runs(stats, f"{path}/column_stats")
-    return read_runs(spark, f"{path}/column_stats", stats.schema).select(*stats.columns)
+    return written_runs(stats, f"{log_path or work_dir(spark, 'run_log')}/column_stats", R.runs(inp.responses))
 
 
 def column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
