@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewater.llm.tables import saved
+from tidewater.llm.tables import saved, without_rows
 from tidewater.session import work_dir
 
 WORDS = 5
@@ -363,6 +363,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents that stay: one of each component, with all their columns; rows without an id stay."""
-    dropped = near_duplicates(docs, id_col, text_col).filter("not kept").select(id_col)
-    return docs.join(dropped, id_col, "left_anti")
+    """The documents that stay: one of each component, with all their columns.
+
+    Rows that share an id are documents of their own here, and so are rows without one.
+    """
+    def dropped(rows: DataFrame, key: str) -> DataFrame:
+        return near_duplicates(rows, key, text_col).filter("not kept").select(key)
+    return without_rows(docs, dropped, id_col, text_col, f"{work_dir(docs.sparkSession, 'near-dedup')}/numbered")
