@@ -99,3 +99,22 @@ def test_copies_with_any_word_replaced_are_found(spark):
     docs = spark.createDataFrame([(n, f"before it {text} and after") for n, (_, text) in enumerate(edited)], "doc_id long, text string")
     found = decontaminate.contaminated(docs, spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()
     assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(n, i) for n, (i, _) in enumerate(edited)]
+
+
+def test_short_items_are_found_as_whole_lines(spark):
+    texts = ["before\n- Who wrote it?\nafter", "who wrote it and why", "x who wrote it", "WHO wrote  it", "one\n\nwho wrote it."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = decontaminate.contaminated(docs, spark.createDataFrame([(1, "Who wrote it?")], "item_id long, text string")).collect()
+    assert {r["doc_id"]: texts[r["doc_id"]][r["start"]:r["end"]] for r in found} == {0: "Who wrote it", 3: "WHO wrote  it", 4: "who wrote it"}
+
+
+def test_common_openings_are_no_seeds():
+    rng = random.Random(4)
+    items = [(i, decontaminate.words_of("Which of the following is " + " ".join(f"w{rng.randrange(5000)}" for _ in range(12)))) for i in range(2000)]
+    sent = decontaminate.Items(items)
+    text = " ".join("which of the following is " + " ".join(f"w{rng.randrange(5000)}" for _ in range(100)) for _ in range(10))
+    assert sum(len(held) for _, held in sent.read(text)[1]) < 100  # with each common n-gram a seed: 60,000
+    copy = " ".join(items[77][1][:9] + ["another"] + items[77][1][10:])
+    assert [items[i][0] for i, *_ in decontaminate.passages(sent, f"{text} {copy} {text}")] == [77]
+    same = decontaminate.Items([(i, items[0][1]) for i in range(40)])  # items that are all alike have no rare n-gram
+    assert len(decontaminate.passages(same, " ".join(items[0][1]))) == 40

@@ -7,7 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tidewater.llm import exact_dedup, near_dedup
+from tidewater.llm import decontaminate, exact_dedup, near_dedup
 
 SCHEMA = "doc_id long, text string, id int, hash string, node string"  # the extra columns clash with names that operators use
 
@@ -68,3 +68,16 @@ def test_exact_duplicates_match_brute_force(spark, content_hash):
                                        for i, t in enumerate(normal)]
     assert exact_dedup.exact_duplicates(table(spark, []).limit(0)).count() == 0
     assert exact_dedup.without_exact_duplicates(table(spark, texts)).columns == ["doc_id", "text", "id", "hash", "node"]
+
+
+def test_rows_that_share_an_id_are_dropped_one_by_one(spark):
+    unique = "unique text here with several words of its own"
+    rows = [(1, "a b c d e f"), (5, "a b c d e f"), (5, unique), (None, "a b c d e f"), (None, "no other has this"), (None, "no other has this")]
+    docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, row string")
+    want = [(1, "a b c d e f"), (5, unique), (None, "no other has this")]
+    for keep in (exact_dedup.without_exact_duplicates, near_dedup.without_near_duplicates):
+        out = keep(docs)
+        assert out.columns == docs.columns and sorted(map(str, (tuple(r)[:2] for r in out.collect()))) == sorted(map(str, want))
+    item = spark.createDataFrame([(1, "a b c d e f")], "item_id long, text string")
+    left = decontaminate.without_contaminated(docs, item).collect()
+    assert sorted(str(tuple(r)[:2]) for r in left) == sorted(map(str, [rows[2], rows[4], rows[5]]))
