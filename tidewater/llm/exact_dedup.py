@@ -45,7 +45,8 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     groups = shares.groupBy("hash").agg(F.min("least").alias("keep_id"), F.sum("n").alias("group_size")).filter("group_size > 1")
     repeated = saved(shares.select("hash", "salt").join(groups, "hash"), f"{folder}/repeated")
 
-    texts = rows.join(repeated.select("hash", "salt"), ["hash", "salt"]).groupBy("hash").agg(F.min("text").alias("low"), F.max("text").alias("high"))
+    # Sorted and merged at every size: the plan never depends on how many copies happen to fit into memory.
+    texts = rows.join(repeated.select("hash", "salt").hint("merge"), ["hash", "salt"]).groupBy("hash").agg(F.min("text").alias("low"), F.max("text").alias("high"))
     differing = saved(texts.filter("low != high").select("hash"), f"{folder}/differing")
     out = digests.join(repeated, ["hash", "salt"], "left").withColumn("keep_id", F.when(F.col("group_size").isNull(), F.col("id")).otherwise(F.col("keep_id")))
     if not differing.isEmpty():
