@@ -38,6 +38,21 @@ def test_toxicity_separates_unseen_texts(spark):
     assert all((r["score"] >= 0.7) == bool(r["toxic"]) and 0 <= r["score"] <= 1 for r in out)
 
 
+def test_clauses_are_read_with_their_negations_targets_and_reports():
+    # Short sentences made up for this test; "idiot" stands for a learned insult.
+    lexicon = toxicity.Lexicon(frozenset(["idio"]))
+
+    def patterns(text):
+        return {toxicity.PATTERNS[i] for i in toxicity.clause_patterns(text, lexicon).nonzero()[0]}
+    kind, denied, reported, aimed = "insult", True, True, True
+    assert patterns("you are an idiot") == {(kind, False, False, aimed)}
+    assert patterns("you aren't an idiot") == patterns("you don’t look like an idiot") == {(kind, denied, False, aimed)}
+    assert patterns("what an idiot, he said") == {(kind, False, reported, aimed)}
+    assert patterns("I will kill you") == patterns("I am killing you") == patterns("ich schlage dich") == {("threat", False, False, aimed)}
+    assert patterns("kill the lights") == {("threat", False, False, False)}
+    assert patterns("a quiet day. nothing here") == patterns("") == patterns(None) == set()
+
+
 def test_licence_notices_are_found_anywhere_in_a_text(spark):
     filler = "some other words that say nothing about rights " * 50
     mit = next(text for name, text in licenses.NOTICES if name == "MIT" and len(text) > 100)

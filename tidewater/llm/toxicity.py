@@ -3,8 +3,10 @@
 A lexicon transducer turns each word into a class: insult, threat, target,
 negation, reporting verb or other.  Context transducers then relabel insults
 and threats that are denied, reported or aimed at somebody.  Their composition
-is one table; reading a clause through it gives its patterns, whose weights
-are learned from labelled texts, as are the stems of insults.
+is one table.  A clause is read through it twice, from either end, since a
+target or a report may also follow: "I will kill you", "... , he said".  That
+gives its patterns, whose weights are learned from labelled texts, as are the
+stems of insults.
 """
 
 from __future__ import annotations
@@ -27,17 +29,21 @@ STEM_LENGTHS = range(4, 13)
 STEM_SHARE = 0.8
 STEM_EVIDENCE = 12.0
 MAX_STEMS = 5_000
-#: A negation reaches over this many words.
-REACH = 3
+#: A negation reaches over this many words; it only works forward.
+REACH = 4
 
 # Function words and verbs of the grammar, in English, German, French and Spanish.
 TARGETS = "you your he she they them him her du dich ihr euch er sie tu toi vous il elle ils elles tú usted ustedes él ella ellos ellas".split()
-NEGATIONS = "not no never nobody nicht kein keine nie niemand ne pas jamais personne nunca nadie".split()
+NEGATIONS = "not no never nobody cannot nicht kein keine keinen keiner nie niemand ne pas jamais personne nunca nadie".split()
 REPORTING = "said says say called calls wrote writes quoted sagte sagt nannte schrieb zitierte dit disait appelé écrit cité dijo dice llamó escribió citó".split()
-THREATS = "kill hurt beat destroy shoot töten schlagen verletzen erschießen tuer frapper blesser détruire matar golpear herir destruir".split()
+#: Threats are known by these stems and any of the endings, so that inflected forms count.
+THREATS = ("kill hurt beat destroy shoot stab strangl töt schlag verletz erschieß erschlag umbring tuer tuerai tuera frapp bless détrui étrangl "
+           "matar mataré golpe herir destru estrangul").split()
+ENDINGS = ["", *("s ed ing ting er e en t est st es ez ons ent ai as a ons rai ra re ir ar ear aré eré iré é ó ando iendo ren".split())]
 
 OTHER, INSULT, THREAT, TARGET, NEGATION, REPORT, END = range(7)
-_TOKEN = re.compile(r"[^\W\d_]+|[.!?;:\n]+")
+#: Words, clause ends, and the contracted "not" of English, which is a word of its own.
+_TOKEN = re.compile(r"n['’]t\b|[^\W\d_]+?(?=n['’]t\b)|[^\W\d_]+|[.!?;:\n]+")
 _CACHE = 500_000
 
 
@@ -61,6 +67,9 @@ def grammar() -> tuple[np.ndarray, np.ndarray, list[tuple[str, bool, bool, bool]
 
 
 _NEXT, _PATTERN, PATTERNS = grammar()
+#: A word's pattern from those read forward and backward: denied only by what came before, reported or aimed at somebody by either.
+_BOTH = {(i, j): PATTERNS.index((kind, denied, reported or PATTERNS[j][2], aimed or PATTERNS[j][3]))
+         for i, (kind, denied, reported, aimed) in enumerate(PATTERNS) if i for j in range(len(PATTERNS)) if PATTERNS[j][0] == kind}
 
 
 class Lexicon(dict):
@@ -69,17 +78,20 @@ class Lexicon(dict):
     def __init__(self, stems: frozenset[str]):
         super().__init__()
         self.stems = stems
-        self.fixed = {w: c for c, words in ((TARGET, TARGETS), (NEGATION, NEGATIONS), (REPORT, REPORTING), (THREAT, THREATS)) for w in words}
+        threats = [stem + ending for stem in THREATS for ending in ENDINGS]
+        self.fixed = {w: c for c, words in ((THREAT, threats), (TARGET, TARGETS), (NEGATION, [*NEGATIONS, "n't", "n’t"]), (REPORT, REPORTING)) for w in words}
 
     def __missing__(self, token: str) -> int:
         if len(self) >= _CACHE:
             self.clear()
         if not token[0].isalpha():
             value = END
+        elif token in self.fixed:
+            value = self.fixed[token]
         elif any(token[:n] in self.stems for n in STEM_LENGTHS if n <= len(token)):
             value = INSULT
         else:
-            value = self.fixed.get(token, OTHER)
+            value = OTHER
         self[token] = value
         return value
 
@@ -92,14 +104,23 @@ def clause_patterns(text: str | None, lexicon: Lexicon) -> np.ndarray:
     ends = np.r_[-1, np.flatnonzero(classes == END), len(classes)]
     matched = np.flatnonzero((classes == INSULT) | (classes == THREAT))
     for clause in np.unique(np.searchsorted(ends, matched)):
-        state = 0
-        for word in classes[ends[clause - 1] + 1:ends[clause]].tolist():
-            counts[_PATTERN[state, word]] += 1
-            state = _NEXT[state, word]
-    counts[0] = 0
+        words = classes[ends[clause - 1] + 1:ends[clause]].tolist()
+        before, after = _read(words), _read(words[::-1])[::-1]
+        for one, other in zip(before, after, strict=True):
+            if one:
+                counts[_BOTH[one, other]] += 1
     return counts
 
 
+def _read(words: list[int]) -> list[int]:
+    """The pattern of each word, given those before it."""
+    state, out = 0, []
+    for word in words:
+        out.append(int(_PATTERN[state, word]))
+        state = _NEXT[state, word]
+    return out
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     stems: frozenset[str]
