@@ -52,6 +52,18 @@ def test_restart_neither_loses_nor_repeats(spark, small):
     same(S.read_row_counts(spark, out + "/counts"), brute.stream_row_counts(small))
 
 
+def test_an_alert_is_queued_once(spark, small, tmp_path):
+    rows = spark.read.parquet(f"{small}/run_summaries.parquet")
+    out, tables = str(tmp_path / "out"), tmp_path / "tables"
+    tables.mkdir()
+    for _ in range(2):  # the same summaries arrive again under new ids
+        rows = rows.withColumn("summary_id", rows.summary_id + 1_000_000)
+        rows.write.mode("append").parquet(str(tables / "run_summaries.parquet"))
+        S.run_stream_alerts(spark, str(tables), out)
+        outbox = spark.read.parquet(f"{out}/outbox")
+        assert outbox.count() == outbox.select("run_id", "source").distinct().count() == len(brute.stream_alerts(small)) > 0
+
+
 def test_files_in_any_order_and_files_added_later(spark, small, tmp_path):
     """A table stored as a folder, newest responses first, whose oldest file arrives between two runs."""
     rows = spark.read.parquet(f"{small}/api_responses.parquet")

@@ -303,6 +303,35 @@ def preceding_counts(spark: SparkSession, path: str, schema: StructType, grid: D
                               .withColumn("_nth", nth).filter(F.col("_nth") <= LOOKBACK).select(*recent.columns))
 
 
+def rebuild_runs(spark: SparkSession, out: str, grid: DataFrame, specs: list[DatasetSpec], checks: list[CheckSpec]) -> None:
+    """Write the bronze rows of the runs and sources in ``grid`` anew from their landed pages."""
+    pages = covered_rows(read_landing(spark, f"{out}/landing"), grid)
+    write_bronze(wide_bronze(pages, specs, extra_fields_for_checks(specs, checks)), f"{out}/bronze", grid)
+
+
+def check_runs(spark: SparkSession, out: str, grid: DataFrame, specs: list[DatasetSpec], checks: list[CheckSpec]) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Check the written bronze rows of the runs and sources in ``grid`` and replace their results in the quality history.
+
+    Returns these results as stored, the labelled row counts and the plain ones.
+    """
+    datasets = [s.dataset for s in specs]
+    wide = covered_rows(read_wide(spark, f"{out}/bronze", specs, extra_fields_for_checks(specs, checks)), grid)
+    results, raw_counts = C.run_checks(wide, grid, specs, checks, with_counts=True)
+    history_schema = StructType([StructField("run_id", StringType()), StructField("source", StringType()), StructField("dataset", StringType()),
+                                 StructField("check_name", StringType()), StructField("total_rows", LongType())])
+    checkpoint_root(spark)
+    earlier = preceding_counts(spark, f"{out}/quality_history", history_schema, grid, datasets).checkpoint()  # its files may be replaced below
+    counts = label_new_counts(raw_counts, earlier, specs, lookback=LOOKBACK)
+    history = (results.select(*C.RESULT_COLUMNS).unionByName(
+        counts.select("run_id", "source", "dataset", F.lit("row_count").alias("check_name"),
+                      F.lit(None).cast("string").alias("column_name"), F.col("row_count").alias("total_rows"),
+                      F.when(F.col("passed"), 0).otherwise(1).cast("bigint").alias("failed_rows"),
+                      F.col("row_count").cast("double").alias("observed"),
+                      F.lit(None).cast("double").alias("threshold"), "passed"))
+        .withColumn("written_at", F.current_timestamp()))
+    return written_runs(history, f"{out}/quality_history", grid), counts, raw_counts
+
+
 def daily_quality_run(spark: SparkSession, tables_dir: str, out: Optional[str] = None,
                       recipients: Optional[list[str]] = None) -> DataFrame:
     """The daily job per source: land, bronze, checks, history, run log, report, alerts.
@@ -319,30 +348,14 @@ def daily_quality_run(spark: SparkSession, tables_dir: str, out: Optional[str] =
     specs, checks = inp.specs, inp.checks
     datasets = [s.dataset for s in specs]
     grid = R.runs(inp.responses)
-    extra = extra_fields_for_checks(specs, checks)
     stage = "land"
     try:
         write_landing(landed_pages(inp.chosen(), specs), f"{out}/landing", grid)
         stage = "bronze"
-        write_bronze(wide_bronze(covered_rows(read_landing(spark, f"{out}/landing"), grid), specs, extra), f"{out}/bronze", grid)
-        wide = covered_rows(read_wide(spark, f"{out}/bronze", specs, extra), grid)
+        rebuild_runs(spark, out, grid, specs, checks)
         stage = "checks"
-        results, raw_counts = C.run_checks(wide, grid, specs, checks, with_counts=True)
-        history_schema = StructType([StructField("run_id", StringType()), StructField("source", StringType()), StructField("dataset", StringType()),
-                                     StructField("check_name", StringType()), StructField("total_rows", LongType())])
-        checkpoint_root(spark)
-        earlier = preceding_counts(spark, f"{out}/quality_history", history_schema, grid, datasets).checkpoint()  # its files may be replaced below
-        counts = label_new_counts(raw_counts, earlier, specs, lookback=LOOKBACK)
-        history = (results.select(*C.RESULT_COLUMNS).unionByName(
-            counts.select("run_id", "source", "dataset", F.lit("row_count").alias("check_name"),
-                          F.lit(None).cast("string").alias("column_name"), F.col("row_count").alias("total_rows"),
-                          F.when(F.col("passed"), 0).otherwise(1).cast("bigint").alias("failed_rows"),
-                          F.col("row_count").cast("double").alias("observed"),
-                          F.lit(None).cast("double").alias("threshold"), "passed"))
-            .withColumn("written_at", F.current_timestamp()))
-        write_runs(history, f"{out}/quality_history", covers=grid)
+        hist, counts, raw_counts = check_runs(spark, out, grid, specs, checks)
         stage = "report"
-        hist = covered_rows(read_runs(spark, f"{out}/quality_history", history.schema), grid)
         failed_checks = hist.filter((F.col("check_name") != "row_count") & ~F.col("passed"))
         failed_counts = counts.filter(~F.col("passed"))
         report = RP.quality_report(grid, RP.report_lines(failed_checks, failed_counts), datasets)

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from tidewater.operators import checks as C
 from tidewater.operators import profile as P
 from tidewater.operators import report as RP
+from tidewater.operators.proposals import as_check_specs
+from tidewater.operators.proposals import suggest_checks as suggested
 from tidewater.operators.row_count import label_row_counts, row_counts
 from tidewater.plans.inputs import Inputs
 from tidewater.sources import responses as R
-from tidewater.session import work_dir
+from tidewater.session import checkpoint_root, work_dir
 from tidewater.sources.sinks import written_runs
 
 
@@ -186,3 +188,15 @@ def record_value_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean and median of every numeric bronze column per run, with the change since the previous run."""
     inp = Inputs(spark, tables_dir)
     return P.value_drift(inp.wide(), inp.specs)
+
+
+def suggest_checks(spark: SparkSession, tables_dir: str, out: Optional[str] = None) -> DataFrame:
+    """Checks proposed from all past runs, with limits that the feeds' usual defects keep.
+
+    Also written as declared checks under ``out``, all as warnings.
+    """
+    inp = Inputs(spark, tables_dir)
+    checkpoint_root(spark)
+    proposals = suggested(inp.wide(), inp.specs).checkpoint()  # a row for each column and kind
+    as_check_specs(proposals).write.mode("overwrite").parquet(out or f"{work_dir(spark, 'suggested_checks')}/check_specs")
+    return proposals

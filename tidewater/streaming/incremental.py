@@ -6,8 +6,9 @@ so a restart resumes where it stopped without losing or repeating rows:
 * Streams hold no state, so they need no limit on how late or in what order
   files arrive: each row is reduced to what it adds and appended, and exact
   copies of a landing are dropped by ``response_id``.
-* Incremental bronze checks each micro-batch against the runs it touches; a
-  replayed batch overwrites its own folder.
+* Incremental bronze checks each micro-batch against the runs it touches, and
+  alerts are checked against those already queued; a replayed batch
+  overwrites its own folder.
 * The other jobs append with Spark's exactly-once file sink and combine the
   appended rows when they are read.
 * Counts leave out responses requested from 00:00 UTC of the fourth day after
@@ -28,6 +29,7 @@ from tidewater.plans.inputs import Inputs
 from tidewater.plans.summaries import DEFAULT_RECIPIENTS
 from tidewater.session import work_dir
 from tidewater.sources.envelopes import explode_records, parse_envelopes, typed_columns, typed_records
+from tidewater.sources.sinks import path_exists
 from tidewater.specs import DatasetSpec
 
 LATE_DAYS = 4
@@ -149,15 +151,35 @@ def stream_check_missing(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum("rows").alias("rows"), F.sum("missing").alias("missing"))
 
 
-def run_stream_alerts(spark: SparkSession, tables_dir: str, out: str) -> None:
-    """Append the summaries that carry the issue tag as they arrive."""
+def run_stream_alerts(spark: SparkSession, tables_dir: str, out: str, recipients: Optional[list[str]] = None) -> None:
+    """Queue one message per run and source as soon as a summary carries the issue tag.
+
+    ``out/outbox`` gets a run's message once, however many of its summaries
+    arrive later, and a restart repeats none: each micro-batch leaves out what
+    earlier ones queued and overwrites its own folder if it is run again.
+    ``out/rows`` keeps all flagged summaries.
+    """
     flagged = stream_table(spark, tables_dir, "run_summaries").filter(alert_flag(F.col("summary")))
-    _append(flagged.select("run_id", "source", "created_at", "summary_id", "summary"), out, "stream_alerts")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select("run_id", "source", "created_at", "summary_id", "summary")
+        rows.write.mode("overwrite").parquet(f"{out}/rows/batch_id={batch_id}")
+        messages = _messages(rows, recipients)
+        if path_exists(batch.sparkSession, f"{out}/outbox"):
+            schema = StructType([*messages.schema, StructField("batch_id", LongType())])
+            queued = batch.sparkSession.read.schema(schema).parquet(f"{out}/outbox").filter(F.col("batch_id") != batch_id)
+            messages = messages.join(queued.select("run_id", "source"), ["run_id", "source"], "left_anti")
+        messages.write.mode("overwrite").parquet(f"{out}/outbox/batch_id={batch_id}")
+
+    _run(flagged.writeStream.foreachBatch(write), f"{out}/_checkpoint", "stream_alerts")
 
 
 def read_alerts(spark: SparkSession, out: str, recipients: Optional[list[str]] = None) -> DataFrame:
-    """The outbox: one message per run and source, of its earliest summary with the tag."""
-    rows = _appended(spark, out, "run_id string, source string, created_at timestamp, summary_id long, summary string")
+    """One message per run and source, of its earliest summary with the tag, whatever order they arrived in."""
+    return _messages(_appended(spark, out, "run_id string, source string, created_at timestamp, summary_id long, summary string"), recipients)
+
+
+def _messages(rows: DataFrame, recipients: Optional[list[str]]) -> DataFrame:
     first = (rows.groupBy("run_id", "source").agg(F.min(F.struct("created_at", "summary_id", "summary")).alias("s"))
              .select("run_id", "source", "s.summary_id", "s.summary"))
     messages = alert_messages(first, list(recipients or DEFAULT_RECIPIENTS))
