@@ -28,7 +28,6 @@ FANOUT = 8
 #: Levels that one task raises, so FANOUT ** LEVELS nodes are in one task at most.
 LEVELS = 4
 BLOCK = FANOUT ** LEVELS
-_DIGEST = 64
 
 
 def row_digest(*columns: Column) -> Column:
@@ -155,9 +154,14 @@ def _checked(leaves: pa.Table, above: pa.Table) -> pa.Table:
 
 
 def _in_blocks(nodes: DataFrame) -> DataFrame:
-    """Add each node's block, and the number of blocks of its group."""
-    last = nodes.groupBy("grp").agg(F.max("nth").alias("last"))  # one row per group
-    return nodes.join(last, "grp").select(*nodes.columns, F.expr(f"nth div {BLOCK}").alias("block"), F.expr(f"last div {BLOCK} + 1").alias("blocks"))
+    """Add each node's block, and the number of blocks of its group.
+
+    Nodes meet that number by group and block, so the rows of a large group stay apart.
+    """
+    dealt = nodes.withColumn("block", F.expr(f"nth div {BLOCK}"))
+    blocks = dealt.select("grp", "block").distinct()
+    counts = blocks.groupBy("grp").agg(F.count("*").alias("blocks"))
+    return dealt.join(blocks.join(counts, "grp"), ["grp", "block"]).select(*nodes.columns, "block", "blocks")
 
 
 _NODES = "grp string, nth long, digest string"
