@@ -40,3 +40,11 @@ def test_fractions_without_places_are_doubles(spark):
     values = {"10.0": "double", "10": "bigint", "1.5": "double", "9223372036854775808": "bigint", "null": "null", '"x"': "string"}
     rows = spark.createDataFrame([(v,) for v in values], "text string").selectExpr("text", "parse_json(text) v")
     assert {r[0]: r[1] for r in rows.select("text", bronze._kind_of(rows.v)).collect()} == values
+
+
+def test_a_repeated_key_inside_a_record_costs_nothing(spark, small):
+    specs = Inputs(spark, small).specs
+    body = '{"carts": [{"id": 1, "note": {"a": 1, "a": 2}, "note": 3}], "total": 1}'
+    rows = spark.createDataFrame([("r", "a", "orders", 0, 1, "2026", 200, body)],
+                                 "run_id string, source string, dataset string, page long, response_id long, requested_at string, http_status int, body string")
+    assert {r["field"]: r["inferred_type"] for r in bronze.inferred_fields(rows, specs).collect()} == {"id": "bigint", "note": "bigint"}

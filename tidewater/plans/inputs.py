@@ -19,6 +19,8 @@ class Inputs:
 
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.spark = spark
+        # Of a key repeated within a JSON object the last value counts; by default such a document has no values at all.
+        spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
         self.tables_dir = tables_dir
 
     def table(self, name: str) -> DataFrame:
