@@ -108,6 +108,13 @@ def _kind_of(v):
             .otherwise("string"))
 
 
+def _last_entries(record):
+    """The entries of a record read as a map; of a repeated key the last one counts, as in any other reader."""
+    keys = F.map_keys(record)
+    last = F.filter(F.map_entries(record), lambda e, i: F.size(keys) - F.array_position(F.reverse(keys), e["key"]) == i)
+    return F.when(F.size(F.array_distinct(keys)) == F.size(keys), F.map_entries(record)).otherwise(last)
+
+
 def inferred_fields(responses: DataFrame, specs) -> DataFrame:
     """(run_id, source, dataset, field, inferred_type, present, nulls) from every record key.
 
@@ -121,7 +128,7 @@ def inferred_fields(responses: DataFrame, specs) -> DataFrame:
     from pyspark.sql import Window
     parsed = parse_envelopes(R.successful(responses), specs, records_as_maps=True)
     kinds = F.transform(F.filter(F.col("records"), lambda r: r.isNotNull()),
-                        lambda r: F.transform(F.map_entries(r), lambda e: F.struct(
+                        lambda r: F.transform(_last_entries(r), lambda e: F.struct(
                             e["key"].alias("field"), _kind_of(e["value"]).alias("kind"))))
     slim = parsed.select(*R.PAGE_KEY, "response_id", "requested_at", kinds.alias("_k"))
     w = Window.partitionBy(*R.PAGE_KEY).orderBy(F.col("requested_at").desc(), F.col("response_id").desc())
