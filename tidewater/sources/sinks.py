@@ -37,27 +37,31 @@ def write_runs(df: DataFrame, path: str, fmt: str = "parquet", partition_by: tup
     if covers is not None and path_exists(df.sparkSession, path):
         run_ids = [r["run_id"] for r in covers.select("run_id").distinct().collect()]
         written = read_runs(df.sparkSession, path, df.schema, fmt, run_ids)
-        before = _partition_files(written, partition_by)
+        before = partition_files(written, partition_by)
         if before:
             df = df.unionByName(written.join(covers, ["run_id", "source"], "left_anti").select(*df.columns))
     out = df.coalesce(1) if single_file else df.hint("rebalance", *partition_by)
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).format(fmt).save(path))
     if before:
-        after = _partition_files(read_runs(df.sparkSession, path, df.schema, fmt, run_ids), partition_by)
+        after = partition_files(read_runs(df.sparkSession, path, df.schema, fmt, run_ids), partition_by)
         # a partition that still has its old files got no rows, so nothing is left of it
         for partition, file in before.items():
             if after.get(partition) == file:
-                empty = df.sparkSession.createDataFrame([], df.drop(*partition_by).schema)
-                empty.write.mode("overwrite").format(fmt).save(unquote(file.rsplit("/", 1)[0]))
+                empty_partition(df.drop(*partition_by), file, fmt)
 
 
-def _partition_files(written: DataFrame, partition_by: tuple[str, ...]) -> dict[tuple, str]:
+def partition_files(written: DataFrame, partition_by: tuple[str, ...]) -> dict[tuple, str]:
     """One file of each partition that has rows; a rewritten partition has new file names."""
     files = written.groupBy(*partition_by).agg(F.min("_metadata.file_path").alias("file")).collect()
     return {tuple(r[c] for c in partition_by): r["file"] for r in files}
 
 
+def empty_partition(df: DataFrame, file: str, fmt: str = "parquet") -> None:
+    """Leave the partition that ``file`` lies in without rows; ``df`` has the table's columns but those it is partitioned by."""
+    df.sparkSession.createDataFrame([], df.schema).write.mode("overwrite").format(fmt).save(unquote(file.rsplit("/", 1)[0]))
+
+
 def replace_run(df: DataFrame, path: str, run_id: str, fmt: str = "parquet",
                 partition_column: str = "run_id", single_file: bool = False) -> None:
     """Replace one run's folder ``<path>/<partition_column>=<run_id>`` with ``df``'s rows of that run."""
