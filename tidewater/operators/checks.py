@@ -274,11 +274,11 @@ def failure_examples(wide: DataFrame, specs: list[DatasetSpec], checks: list[Che
     uniq_ids = [c.spec_id for c in single if c.kind == "unique"]
     is_u = F.col("spec_id").isin(uniq_ids) if uniq_ids else F.lit(False)
     g = g.withColumn("fail_n", F.when(is_u, F.when(F.col("n") > 1, F.col("n")).otherwise(0)).otherwise(F.col("n")))
-    # Three consumers read g; a reliable checkpoint (small: failing ids and
-    # per-run totals) keeps the landed bodies to a single scan.
+    # Three consumers read g; a reliable checkpoint of the failing ids and
+    # per-run totals keeps the landed bodies to a single scan.
     from tidewater.session import checkpoint_root
     checkpoint_root(g.sparkSession)
-    g = g.checkpoint(eager=True)
+    g = g.filter("fail_n > 0").checkpoint(eager=True)
     if other:
         extra = failing_record_ids(wide, specs, other)
         extra_g = (extra.groupBy("run_id", "source", "spec_id", F.col("record_id").alias("key"))
@@ -295,7 +295,7 @@ def failure_examples(wide: DataFrame, specs: list[DatasetSpec], checks: list[Che
                .withColumn("observed", safe_rate(F.col("failed_rows"), F.col("total_rows")))
                .filter(F.col("observed") > F.element_at(rate_of, F.col("spec_id"))))
     w = Window.partitionBy("run_id", "source", "spec_id").orderBy("key")
-    top = (g.filter((F.col("spec_id") != -1) & F.col("key").isNotNull() & (F.col("fail_n") > 0))
+    top = (g.filter((F.col("spec_id") != -1) & F.col("key").isNotNull())
            .select("run_id", "source", "spec_id", "key")
            .withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= n)
            .groupBy("run_id", "source", "spec_id").agg(F.array_sort(F.collect_list("key")).alias("examples")))
