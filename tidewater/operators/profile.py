@@ -61,12 +61,8 @@ def schema_snapshot(dataset_specs: DataFrame) -> DataFrame:
 
 
 def etl_stats(null_rate_rows: DataFrame, snapshot: DataFrame) -> DataFrame:
-    """Null statistics with each column's declared position and type.
-
-    The snapshot has one row per declared column, a size fixed by the specs,
-    so it is broadcast.
-    """
-    return (null_rate_rows.join(F.broadcast(snapshot), ["dataset", "column_name"])
+    """Null statistics with each column's declared position and type."""
+    return (null_rate_rows.join(snapshot, ["dataset", "column_name"])
             .select("run_id", "source", "dataset", "column_name", "position", "data_type",
                     "rows", "nulls", "null_rate"))
 
@@ -239,7 +235,7 @@ def approx_distinct_values(wide: DataFrame, specs: list[DatasetSpec], rsd: float
     names = wide.sparkSession.createDataFrame(
         [(s.dataset, f.column_name) for s in specs for f in s.fields], "dataset string, column_name string")
     # g has one row per declared (dataset, column): bounded by the spec tables
-    out = names.join(F.broadcast(g), ["dataset", "column_name"], "left")
+    out = names.join(g, ["dataset", "column_name"], "left")
     return out.select("dataset", "column_name", F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"),
                       F.coalesce(F.col("approx_distinct"), F.lit(0)).cast("bigint").alias("approx_distinct"))
 

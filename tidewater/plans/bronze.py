@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.plans.inputs import Inputs
+from tidewater.session import checkpoint_root
 from tidewater.sources import responses as R
 from tidewater.sources.envelopes import bronze_of, misfit_fields, parse_envelopes
 
@@ -181,4 +182,5 @@ def drift(inferred: DataFrame) -> DataFrame:
 def schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Record fields whose inferred type changed, appeared or disappeared since the previous run."""
     inp = Inputs(spark, tables_dir)
-    return drift(inferred_fields(inp.responses, inp.specs))
+    checkpoint_root(spark)
+    return drift(inferred_fields(inp.responses, inp.specs).checkpoint())  # few rows, read three times

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from tidewater.operators import fetch_log as FL
 from tidewater.plans.inputs import Inputs
+from tidewater.session import checkpoint_root
 from tidewater.sources import responses as R
+from tidewater.sources.envelopes import parse_envelopes
 
 PAGE_SIZE = 30
 #: Needed pages are listed in blocks of this many, so that no feed becomes one huge array.
@@ -53,20 +55,19 @@ def paging_gaps(spark: SparkSession, tables_dir: str, page_size: int = PAGE_SIZE
     """Pages a run needed (from the envelope total) but has no parsed response for, and why.
 
     Needed pages are generated per (run, source, dataset), first their
-    blocks, then the pages of each block; what each page has is one keyed
-    aggregation over the fetch log.
+    blocks, then the pages of each block.  One keyed aggregation over the
+    fetch log tells each page's total and state; it is saved, since both the
+    expected totals and the pages read it.
     """
     inp = Inputs(spark, tables_dir)
-    chosen = inp.chosen_envelopes().select(*R.PAGE_KEY, "parsed", "total")
-    expected = (chosen.filter("parsed").groupBy("run_id", "source", "dataset")
-                .agg(F.max("total").alias("expected")).filter(F.col("expected").isNotNull()))
-    needed = needed_pages(expected, page_size)
+    checkpoint_root(spark)
     ok = F.col("http_status") == 200
-    status = (inp.responses.select(*R.PAGE_KEY, "http_status")
-              .groupBy(*R.PAGE_KEY)
-              .agg(F.count("*").alias("n"), F.bool_or(ok).alias("any_ok")))
-    landed = chosen.filter("parsed").select(*R.PAGE_KEY)
-    gaps = needed.join(landed, R.PAGE_KEY, "left_anti").join(status, R.PAGE_KEY, "left")
-    reason = (F.when(F.coalesce(F.col("any_ok"), F.lit(False)), "unparsable")
-              .when(F.col("n").isNotNull(), "failed").otherwise("not_requested"))
+    parsed = parse_envelopes(inp.responses.withColumn("body", F.when(ok, F.col("body"))), inp.specs)
+    latest = F.max_by(F.struct("parsed", "total"), F.when(ok, F.struct("requested_at", "response_id")))
+    pages = (parsed.select(*R.PAGE_KEY, "http_status", "requested_at", "response_id", "parsed", "total").groupBy(*R.PAGE_KEY)
+             .agg(latest.alias("latest"), F.coalesce(F.bool_or(ok), F.lit(False)).alias("any_ok"))
+             .select(*R.PAGE_KEY, F.coalesce("latest.parsed", F.lit(False)).alias("parsed"), "latest.total", "any_ok").checkpoint())
+    expected = pages.filter("parsed").groupBy("run_id", "source", "dataset").agg(F.max("total").alias("expected"))
+    gaps = needed_pages(expected, page_size).join(pages, R.PAGE_KEY, "left").filter("parsed is null or not parsed")
+    reason = F.when(F.col("any_ok"), "unparsable").when(F.col("parsed").isNotNull(), "failed").otherwise("not_requested")
     return gaps.select(*R.PAGE_KEY, reason.alias("reason"))

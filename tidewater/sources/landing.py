@@ -10,6 +10,7 @@ unchanged.  Bronze can be rebuilt from this folder without refetching.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from typing import Optional
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +29,7 @@ LANDING_SCHEMA = StructType([
 
 def landed_pages(chosen: DataFrame, specs: list[DatasetSpec]) -> DataFrame:
     """(run_id, source, dataset, page, response_id, records, body) of each page's chosen response."""
-    parsed = parse_envelopes(chosen, specs)
+    parsed = parse_envelopes(chosen, [replace(s, fields=s.fields[:1]) for s in specs])  # only the number of records is needed
     body = F.when(F.col("parsed"), F.regexp_replace("body", "[\\r\\n]+", "")).otherwise(F.col("body"))
     records = F.when(F.col("parsed"), F.size("records"))
     return parsed.select("run_id", "source", "dataset", "page", "response_id",
