@@ -6,7 +6,7 @@ import shutil
 import pytest
 
 from tidewater.functions.json_text import edit_records, parts
-from tidewater.plans.erase import erase_users
+from tidewater.plans.erase import erase_users, recorded_attempts
 from tidewater.sources import rewrite
 from tidewater.sources.landing import LANDING_SCHEMA
 from tidewater.sources.rewrite import StoredTable, finish, replace_partitions
@@ -45,19 +45,21 @@ def test_a_stopped_replacement_is_finished_without_loss(spark, tmp_path, monkeyp
     assert spark.read.parquet(f"{journal}/rows").isEmpty()
 
 
-@pytest.mark.parametrize("by", [("run_id",), ()])
-def test_recorded_attempts_stay_without_the_users(spark, tmp_path, by):
+@pytest.mark.parametrize("by, folder", [(("run_id",), "attempts/first"), ((), "repairs/0/first")])
+def test_recorded_attempts_stay_without_the_users(spark, tmp_path, by, folder):
     bodies = ['{"users":[{"id":3,"email":"c@example.org"},{"id":4}]}', "<html>c@example.org</html>", None, '{"users":[{"id":"3"}]}']
     attempts = [("r", "s", "users", n, 1, b) for n, b in enumerate(bodies)] + [("r", "other", "users", 0, 1, bodies[0]), ("r", "s", "products", 0, 1, "<html>")]
     schema = "run_id string, source string, dataset string, page long, attempt int, body string"
     writer = spark.createDataFrame(attempts, schema).coalesce(1).write
-    (writer.partitionBy(*by) if by else writer).parquet(str(tmp_path / "attempts"))
+    (writer.partitionBy(*by) if by else writer).parquet(str(tmp_path / folder))
+    spark.createDataFrame([], schema).write.partitionBy("run_id").parquet(str(tmp_path / "attempts/further"))
     landing = [("s", 0, None, 2, bodies[0], None, "users", "r")]
     spark.createDataFrame(landing, LANDING_SCHEMA).write.partitionBy("dataset", "run_id").json(str(tmp_path / "landing"))
     users = spark.createDataFrame([("s", 3), ("s", 3), ("s", 9)], "source string, user_id long")
-    done = erase_users(spark, users, list(PRESETS.values()), str(tmp_path / "landing"), str(tmp_path / "journal"), [StoredTable(str(tmp_path / "attempts"), by)])
+    done = erase_users(spark, users, list(PRESETS.values()), str(tmp_path / "landing"), str(tmp_path / "journal"),
+                       recorded_attempts(spark, str(tmp_path)), {"users": [StoredTable(str(tmp_path / "never written"))]})
     assert [tuple(r) for r in done.collect()] == [("r", "s", "users", 1, 0, 1, 0)]
-    left = spark.read.parquet(str(tmp_path / "attempts")).select("source", "dataset", "page", "body").collect()
+    left = spark.read.parquet(str(tmp_path / folder)).select("source", "dataset", "page", "body").collect()
     assert sorted(map(repr, map(tuple, left))) == sorted(map(repr, [
         ("s", "users", 0, '{"users":[{"id":4}]}'), ("s", "users", 1, None), ("s", "users", 2, None), ("s", "users", 3, bodies[3]),
         ("other", "users", 0, bodies[0]), ("s", "products", 0, "<html>")]))

@@ -1,7 +1,8 @@
 """Totals, sales and spending from nested lines against plain Python."""
 
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
+from itertools import combinations
 
 import brute
 import pytest
@@ -98,6 +99,20 @@ def test_product_sales(spark, request, which, tmp_path):
         assert brute.norm_rows([*r[:7], round(r[7], 4)] for r in got.collect()) == brute.norm_rows([*r[:7], round(r[7], 4)] for r in want)
 
 
+@pytest.mark.parametrize("which", ["odd", "medium"])
+def test_basket_pairs(spark, request, which):
+    d, feeds = request.getfixturevalue(which), defaultdict(list)
+    for row in counted(d):
+        feeds[row["run_id"], row["source"]].append({line["id"] for line in row["lines"] or [] if line and line["id"] is not None})
+    want = []
+    for feed, baskets in feeds.items():
+        single, pairs = Counter(p for b in baskets for p in b), Counter(pair for b in baskets for pair in combinations(sorted(b), 2))
+        best = sorted((-n, pair) for pair, n in pairs.items() if n >= 3)[:20]
+        want += [(*feed, i, *pair, -n, round(-n * len(baskets) / (single[pair[0]] * single[pair[1]]), 6)) for i, (n, pair) in enumerate(best, 1)]
+    got = gold.basket_pairs(spark, d).collect()
+    assert want and brute.norm_rows([*r[:6], round(r[6], 6)] for r in got) == brute.norm_rows(want)
+
+
 @pytest.mark.parametrize("which", ["small", "odd"])
 def test_customer_spending(spark, request, which):
     d = request.getfixturevalue(which)

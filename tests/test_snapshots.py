@@ -8,6 +8,7 @@ import brute
 import pytest
 from pyspark.sql import functions as F
 
+from tidewater.operators.snapshots import price_shifts
 from tidewater.plans import history as history_jobs
 from tidewater.plans import snapshots
 from tidewater.sources.buckets import read_buckets, update_buckets
@@ -174,3 +175,18 @@ def test_trailing_statistics(spark, odd, tmp_path):
                     else:
                         assert value is None
     assert not got
+
+
+def test_price_shifts(spark):
+    """Made-up prices: source a switches currency in r2 and back in r4, b reprices each product by another factor, c changes nothing."""
+    rows = []
+    for i in range(1, 41):
+        for run, factor in (("r1", 1), ("r2", 0.9), ("r3", 0.9), ("r4", 1)):
+            rows.append((run, "a", i, None if i == 7 else math.nan if i == 8 and run == "r2" else 5.0 if i == 9 else round(i * 10.0 * factor, 2)))
+            rows.append((run, "b", i, i * 10.0 * (1 + i / 100 if run == "r2" else 1)))
+            rows.append((run, "c", i, i * 10.0))
+    rows.append(("r1", "d", None, 1.0))
+    products = spark.createDataFrame(rows, "run_id string, source string, product_id long, price double")
+    got = sorted((r["run_id"], r["source"], r["products"], round(r["factor"], 3)) for r in price_shifts(products).collect())
+    assert got == [("r2", "a", 38, 0.9), ("r4", "a", 39, 1.111)]
+    assert price_shifts(products.limit(0)).isEmpty()

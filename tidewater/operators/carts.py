@@ -6,7 +6,7 @@ checks on them need no row per line.  Only the sales table explodes them.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.values import typed_value
@@ -112,3 +112,27 @@ def customer_spending(carts: DataFrame, users: DataFrame, users_spec: DatasetSpe
              .select("run_id", "source", "user_id", "first_name", "last_name", F.lit(True).alias("in_users")))
     return (spent.join(known, ["run_id", "source", "user_id"], "full_outer").na.fill(0, ["carts", *sums])
             .select("run_id", "source", "user_id", F.coalesce("in_users", F.lit(False)).alias("in_users"), "first_name", "last_name", "carts", *sums))
+
+
+def basket_pairs(carts: DataFrame, top: int = 20, min_carts: int = 3) -> DataFrame:
+    """The ``top`` pairs of products that most carts of a run and source hold together, with their lift.
+
+    A lift over 1 means that the two are bought together more often than if
+    chosen independently.  Products in fewer than ``min_carts`` carts can't
+    be part of a pair that reaches this number, so they are left out before
+    pairs are formed: a huge cart of rare products gives none.
+    """
+    feed = ["run_id", "source"]
+    held = (carts.select(*feed, "cart_id", F.explode(F.array_distinct(F.transform("lines", lambda line: line["product_id"]))).alias("product"))
+            .filter("product is not null"))
+    counts = held.groupBy(*feed, "product").agg(F.count("*").alias("n")).filter(F.col("n") >= min_carts)
+    baskets = (held.join(counts, [*feed, "product"]).groupBy(*feed, "cart_id")
+               .agg(F.sort_array(F.collect_list(F.struct("product", "n"))).alias("items")))
+    first = baskets.select(*feed, "items", F.posexplode("items").alias("pos", "a"))
+    pairs = (first.select(*feed, "a", F.explode(F.expr("slice(items, pos + 2, size(items))")).alias("b"))
+             .groupBy(*feed, "a", "b").agg(F.count("*").alias("carts")).filter(F.col("carts") >= min_carts))
+    order = Window.partitionBy(*feed).orderBy(F.desc("carts"), "a.product", "b.product")
+    best = pairs.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= top)
+    total = carts.groupBy(*feed).agg(F.count("*").alias("total"))
+    return (best.join(total, feed).select(*feed, F.col("rank").cast("bigint"), F.col("a.product").alias("product_id"), F.col("b.product").alias("other_product_id"),
+                                          "carts", (F.col("carts") * F.col("total") / (F.col("a.n") * F.col("b.n"))).alias("lift")))

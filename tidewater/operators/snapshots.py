@@ -122,3 +122,22 @@ def failure_changes(wide: DataFrame, run_grid: DataFrame, specs: list[DatasetSpe
     counts = ["failing", "appeared", "broken", "lasting", "fixed"]
     return (run_grid.select("run_id", "source", F.inline(each)).join(counted, ["run_id", *SERIES, "spec_id"], "left").na.fill(0, counts)
             .select("run_id", *SERIES, "check_name", *counts))
+
+
+def price_shifts(products: DataFrame, same: float = 0.01, least: float = 0.02) -> DataFrame:
+    """Runs in which nine tenths of a source's prices changed by one factor since each product's previous run.
+
+    That is a change of currency or unit, not ordinary repricing, which moves
+    prices apart.  Factors within ``same`` of their median count as one; a
+    median within ``least`` of 1 is no change.  ``products`` has one row per
+    run, source and product; prices that are NULL, NaN or not positive are
+    passed over.
+    """
+    order = Window.partitionBy("source", "product_id").orderBy("run_id")
+    priced = products.filter("product_id is not null and price > 0 and not isnan(price)")
+    factors = priced.select("run_id", "source", (F.col("price") / F.lag("price").over(order)).alias("factor")).filter("factor is not null")
+    middle = F.percentile_approx("factor", F.array(F.lit(0.05), F.lit(0.5), F.lit(0.95))).alias("f")
+    low, factor, high = (F.col("f")[i] for i in range(3))
+    return (factors.groupBy("run_id", "source").agg(F.count("*").alias("products"), middle)
+            .filter((low >= factor * (1 - same)) & (high <= factor * (1 + same)) & (F.abs(factor - 1) > least))
+            .select("run_id", "source", "products", factor.alias("factor")))

@@ -15,7 +15,8 @@ from tidewater.functions.values import typed_value
 from tidewater.session import checkpoint_root
 from tidewater.sources.envelopes import parse_envelopes
 from tidewater.sources.landing import LANDING_SCHEMA
-from tidewater.sources.rewrite import StoredTable, finish, in_partitions, read_stored, replace_partitions
+from tidewater.sources.rewrite import StoredTable, finish, has_files, in_partitions, read_stored, replace_partitions
+from tidewater.sources.sinks import child_names
 from tidewater.specs import DatasetSpec, spec_for
 
 USERS = "users"
@@ -103,6 +104,13 @@ def _erase_records(spark: SparkSession, table: StoredTable, dataset: str, listed
         replace_partitions(part.select(*rows.columns), before, table, journal)
 
 
+def recorded_attempts(spark: SparkSession, out: str) -> list[StoredTable]:
+    """Where ingestion and repairs under ``out`` keep the documents they fetched."""
+    repairs = [f"{out}/repairs/{repair}/{part}" for repair in child_names(spark, f"{out}/repairs") for part in child_names(spark, f"{out}/repairs/{repair}")]
+    return ([StoredTable(f"{out}/attempts/{part}", ("run_id",)) for part in child_names(spark, f"{out}/attempts")]
+            + [StoredTable(path) for path in repairs])
+
+
 def erase_users(spark: SparkSession, users: DataFrame, specs: list[DatasetSpec], landing: str, journal: str,
                 attempts: Iterable[StoredTable] = (), records: Mapping[str, Iterable[StoredTable]] = {}) -> DataFrame:
     """Erase the given users, pairs of source and user_id, from everything that is stored.
@@ -112,6 +120,7 @@ def erase_users(spark: SparkSession, users: DataFrame, specs: list[DatasetSpec],
     the user's id becomes null; all else keeps its text.  A document that may
     name a user but isn't valid JSON is deleted.  ``records`` lists, by
     dataset, the bronze, silver and quarantine tables of typed records.
+    Tables that were never written, or are empty, are passed over.
 
     Only partitions that hold a listed user are written anew, so a table
     rebuilt from the landing stays free of them.  New rows first go to
@@ -124,9 +133,9 @@ def erase_users(spark: SparkSession, users: DataFrame, specs: list[DatasetSpec],
     checkpoint_root(spark)
     finish(spark, journal)
     listed = users.groupBy("source").agg(F.collect_set("user_id").alias("ids"))
-    for table in attempts:
+    for table in filter(lambda t: has_files(spark, t), attempts):
         _erase_documents(spark, table, listed, specs, journal)
     for dataset, tables in records.items():
-        for table in tables:
+        for table in filter(lambda t: has_files(spark, t), tables):
             _erase_records(spark, table, dataset, listed, specs, journal)
     return _erase_documents(spark, StoredTable(landing, ("dataset", "run_id"), "json"), listed, specs, journal, LANDING_SCHEMA)

@@ -39,3 +39,8 @@ def gold_customer_spending(spark: SparkSession, tables_dir: str, out: Optional[s
     spec = inp.spec("users")
     spending = K.customer_spending(_counted_carts(inp), bronze_of(inp.wide(["users"]), spec), spec)
     return written_runs(spending, out or work_dir(spark, "gold_customer_spending"), R.runs(inp.responses))
+
+
+def basket_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products most often bought together, per run and source."""
+    return K.basket_pairs(_counted_carts(Inputs(spark, tables_dir)))

@@ -15,6 +15,7 @@ from tidewater.plans.silver import usable_rows
 from tidewater.session import work_dir
 from tidewater.sources import responses as R
 from tidewater.sources.buckets import update_buckets
+from tidewater.sources.envelopes import bronze_of
 from tidewater.sources.sinks import read_runs, stored_runs, write_runs
 
 
@@ -36,6 +37,13 @@ def failure_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return V.failure_changes(inp.wide(with_check_columns=True), R.runs(inp.responses), inp.specs, inp.checks)
 
 
+def currency_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs in which nearly all prices of a source changed by one factor, as a switch of currency or unit does."""
+    inp = Inputs(spark, tables_dir)
+    spec = inp.spec("products")
+    return V.price_shifts(dedup_per_run(bronze_of(inp.wide(["products"]), spec), spec))
+
+
 def product_history(spark: SparkSession, tables_dir: str, out: Optional[str] = None) -> DataFrame:
     """Every version of each product with the runs it held for, merged into the history at ``out``.
 

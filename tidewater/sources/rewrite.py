@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tidewater.sources.sinks import empty_partition, partition_files, path_exists
+from tidewater.sources.sinks import child_names, empty_partition, partition_files, path_exists
 
 
 @dataclass(frozen=True)
@@ -27,6 +27,11 @@ class StoredTable:
     fmt: str = "parquet"
 
 
+def has_files(spark: SparkSession, table: StoredTable) -> bool:
+    """Whether the table was written and any file or partition of it is left."""
+    return any(not name.startswith(("_", ".")) for name in child_names(spark, table.path))
+
+
 def read_stored(spark: SparkSession, table: StoredTable, schema: Optional[StructType] = None) -> DataFrame:
     """The table with all columns that any of its files has; partition columns are strings."""
     if schema is None:
