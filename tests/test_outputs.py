@@ -1,5 +1,6 @@
 """Sinks, reruns, silver merges and verdict strings."""
 
+import gzip
 import json
 import os
 import tempfile
@@ -12,6 +13,7 @@ from tidewater.functions.values import alert_flag, html_escape, verdict_flag
 from tidewater.operators import silver as S
 from tidewater.plans import jobs
 from tidewater.plans.inputs import Inputs
+from tidewater.sources import responses as R
 from tidewater.sources.envelopes import bronze_of
 from tidewater.sources.landing import landed_pages, read_landing, write_landing
 from tidewater.sources.sinks import read_runs, replace_run, write_runs
@@ -74,19 +76,31 @@ def test_parquet_runs_rerun_and_empty_rerun(spark, small):
     assert back.columns == ["run_id", "source", "user_id", "first_name", "last_name", "email", "age"]
 
 
+def test_landing_takes_a_fraction_of_its_text(spark, small, tmp_path):
+    inp = Inputs(spark, small)
+    pages = landed_pages(inp.chosen(), inp.specs)
+    for _ in range(2):  # also when pages are replaced
+        write_landing(pages, str(tmp_path), R.runs(inp.responses))
+        size = sum(f.stat().st_size for f in tmp_path.rglob("part-*"))
+        assert 0 < size < pages.agg(F.sum(F.length("body"))).first()[0] / 2
+
+
 def test_landing_is_one_line_per_page_and_rebuilds_bronze(spark, odd):
     inp = Inputs(spark, odd)
     root = _scratch()
     write_landing(landed_pages(inp.chosen(), inp.specs), f"{root}/landing")
+    lines = 0
     for dirpath, _, files in os.walk(f"{root}/landing"):
         for f in files:
-            if f.endswith(".json"):
-                with open(os.path.join(dirpath, f), encoding="utf-8") as fh:
+            if f.endswith(".json.gz"):
+                with gzip.open(os.path.join(dirpath, f), "rt", encoding="utf-8") as fh:
                     for line in fh:
                         doc = json.loads(line)
                         body = doc.get("body")
                         assert body is None or "\n" not in body or brute.parse(body) is None
+                        lines += 1
     pages = read_landing(spark, f"{root}/landing")
+    assert lines == pages.count() > 0
     chosen = {r["response_id"]: r["body"] for r in inp.chosen().collect()}
     for r in pages.collect():
         original = brute.parse(chosen[r["response_id"]])

@@ -14,7 +14,7 @@ from tidewater.functions.json_text import edit_records
 from tidewater.functions.values import typed_value
 from tidewater.session import checkpoint_root
 from tidewater.sources.envelopes import parse_envelopes
-from tidewater.sources.landing import LANDING_SCHEMA
+from tidewater.sources.landing import LANDING_CODEC, LANDING_SCHEMA
 from tidewater.sources.rewrite import StoredTable, finish, has_files, in_partitions, read_stored, replace_partitions
 from tidewater.sources.sinks import child_names
 from tidewater.specs import DatasetSpec, spec_for
@@ -138,4 +138,4 @@ def erase_users(spark: SparkSession, users: DataFrame, specs: list[DatasetSpec],
     for dataset, tables in records.items():
         for table in filter(lambda t: has_files(spark, t), tables):
             _erase_records(spark, table, dataset, listed, specs, journal)
-    return _erase_documents(spark, StoredTable(landing, ("dataset", "run_id"), "json"), listed, specs, journal, LANDING_SCHEMA)
+    return _erase_documents(spark, StoredTable(landing, ("dataset", "run_id"), "json", LANDING_CODEC), listed, specs, journal, LANDING_SCHEMA)

@@ -43,7 +43,7 @@ def repair_runs(spark: SparkSession, out: str, feeds: DataFrame, specs: list[Dat
         address = F.concat("url", F.lit(f"?limit={page_size}&skip="), F.col("page") * page_size)
         requests = pages.join(feeds, FEED).select(*PAGE, address.alias("url"))
         attempts = fetch_pages(prepare(requests) if prepare else requests, transport, **fetch_options)
-        attempts.write.parquet(f"{folder}/{name}")
+        attempts.write.parquet(f"{folder}/{name}", compression="zstd")
         return spark.read.schema(attempts.schema).parquet(f"{folder}/{name}").filter("error is null")
 
     run_ids = [r["run_id"] for r in feeds.select("run_id").distinct().collect()]

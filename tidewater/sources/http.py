@@ -147,7 +147,7 @@ def record_attempts(requests: DataFrame, path: str, transport: Transport = urlli
         earlier = recorded.join(recorded.filter("error is null").select(*page), page, "left_semi")
         requests = requests.join(earlier.select(*page).distinct(), page, "left_anti")
     attempts = fetch_pages(requests, transport, keep=keep, **fetch_options)
-    write_runs(attempts if earlier is None else attempts.unionByName(earlier), path, covers=feeds)
+    write_runs(attempts if earlier is None else attempts.unionByName(earlier), path, covers=feeds, compression="zstd")
     run_ids = [r["run_id"] for r in feeds.select("run_id").distinct().collect()]
     if not path_exists(spark, path):  # nothing was requested
         return spark.createDataFrame([], attempts.schema)

@@ -5,7 +5,8 @@ Each line is ``{"source", "page", "response_id", "records", "body"}``, and
 page's body as a string field, so even a body that is not valid JSON (kept
 unchanged) stays on one line.  Valid bodies are made compact by removing raw
 CR/LF characters, which JSON only allows between tokens, so the value is
-unchanged.  Bronze can be rebuilt from this folder without refetching.
+unchanged.  Files are compressed, to about a sixth.  Bronze can be rebuilt
+from this folder without refetching.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from tidewater.sources.envelopes import parse_envelopes
 from tidewater.sources.sinks import write_runs
 from tidewater.specs import DatasetSpec
 
+#: Bodies repeat their keys in every record, so plain text would fill the disk several times over.
+LANDING_CODEC = "gzip"
 LANDING_SCHEMA = StructType([
     StructField("source", StringType()), StructField("page", LongType()),
     StructField("response_id", LongType()), StructField("records", LongType()),
@@ -40,7 +43,7 @@ def write_landing(pages: DataFrame, path: str, covers: Optional[DataFrame] = Non
     """Write pages as JSON Lines under ``dataset=<d>/run_id=<r>``; a rerun replaces only what it ``covers``."""
     refetched = F.col("refetched") if "refetched" in pages.columns else F.lit(None).cast("boolean")
     write_runs(pages.select("source", "page", "response_id", "records", "body", refetched.alias("refetched"), "dataset", "run_id"),
-               path, fmt="json", partition_by=("dataset", "run_id"), covers=covers)
+               path, fmt="json", partition_by=("dataset", "run_id"), covers=covers, compression=LANDING_CODEC)
 
 
 def read_landing(spark: SparkSession, path: str, run_ids: Optional[list[str]] = None, marked: bool = False) -> DataFrame:

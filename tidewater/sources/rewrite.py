@@ -15,16 +15,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tidewater.sources.sinks import child_names, empty_partition, partition_files, path_exists
+from tidewater.sources.sinks import child_names, codec, empty_partition, partition_files, path_exists
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """Where a table lies, what it is partitioned by, and its format."""
+    """Where a table lies, what it is partitioned by, its format, and the codec of new files if not the format's own."""
 
     path: str
     partition_by: tuple[str, ...] = ()
     fmt: str = "parquet"
+    compression: Optional[str] = None
 
 
 def has_files(spark: SparkSession, table: StoredTable) -> bool:
@@ -51,7 +52,7 @@ def replace_partitions(new_rows: DataFrame, before: dict[tuple, str], table: Sto
     ``before`` names one present file of each partition (see ``partition_files``).
     """
     spark = new_rows.sparkSession
-    new_rows.write.mode("overwrite").parquet(f"{journal}/rows")
+    new_rows.write.mode("overwrite").parquet(f"{journal}/rows", compression="zstd")
     _note(spark, journal, asdict(table) | {"schema": new_rows.schema.json(), "before": [[list(p), f] for p, f in before.items()]})
     finish(spark, journal)
 
@@ -76,7 +77,7 @@ def finish(spark: SparkSession, journal: str) -> None:
 
 
 def _replace(spark: SparkSession, rows_path: str, state: dict) -> None:
-    table = StoredTable(state["path"], tuple(state["partition_by"]), state["fmt"])
+    table = StoredTable(state["path"], tuple(state["partition_by"]), state["fmt"], state.get("compression"))
     schema = StructType.fromJson(json.loads(state["schema"]))
     by, rows = table.partition_by, spark.read.schema(schema).parquet(rows_path)
     noted = [tuple(p) for p, _ in state["before"]]
@@ -86,7 +87,7 @@ def _replace(spark: SparkSession, rows_path: str, state: dict) -> None:
         return
     rows = in_partitions(rows, by, open_files)
     filled = {tuple(r) for r in rows.select(*by).distinct().collect()} if by else {()}
-    writer = rows.hint("rebalance", *by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").format(table.fmt)
+    writer = rows.hint("rebalance", *by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").options(**codec(table.compression)).format(table.fmt)
     (writer.partitionBy(*by) if by else writer).save(table.path)
     for partition, file in open_files.items():
         if partition not in filled:
