@@ -213,3 +213,13 @@ def test_record_value_drift(spark, request, which):
             assert r["p50"] in vals
         prev = sorted(x[0] for x in series if x[1:] == k[1:] and x[0] < k[0])
         assert r["previous_run"] == (prev[-1] if prev else None)
+
+
+def test_a_profile_of_more_pages_takes_more_tasks(spark, small, monkeypatch):
+    from tidewater.plans import quality
+    n = spark.read.parquet(f"{small}/api_responses.parquet").count()
+    usual = {tuple(r)[:7] for r in quality.column_profile(spark, small).collect()}
+    monkeypatch.setattr(quality, "PROFILED_PAGES", 10)
+    profile = quality.column_profile(spark, small)
+    assert f", {n // 10 + 1}), REPARTITION_BY_NUM" in profile._jdf.queryExecution().executedPlan().toString()
+    assert {tuple(r)[:7] for r in profile.collect()} == usual

@@ -15,6 +15,7 @@ from tidewater.operators.proposals import suggest_checks as suggested
 from tidewater.operators.row_count import label_row_counts, row_counts
 from tidewater.plans.inputs import Inputs
 from tidewater.sources import responses as R
+from tidewater.sources.envelopes import bronze_from_responses
 from tidewater.session import checkpoint_root, work_dir
 from tidewater.sources.sinks import written_runs
 
@@ -148,10 +149,18 @@ def etl_stats(spark: SparkSession, tables_dir: str, log_path: Optional[str] = No
     return written_runs(stats, f"{log_path or work_dir(spark, 'run_log')}/column_stats", R.runs(inp.responses))
 
 
+#: A task counts the values of about so many pages, which it holds in memory.
+PROFILED_PAGES = 5000
+
+
 def column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Counts, distinct values, numeric range and mean, and string lengths per column and run."""
+    """Counts, distinct values, numeric range and mean, and string lengths per column and run.
+
+    The number of tasks grows with that of pages, so a task's memory doesn't.
+    """
     inp = Inputs(spark, tables_dir)
-    return P.column_profile(inp.wide(), inp.specs)
+    parts = max(spark.sparkContext.defaultParallelism, inp.responses.count() // PROFILED_PAGES + 1)
+    return P.column_profile(bronze_from_responses(inp.responses, inp.specs, parts=parts), inp.specs)
 
 
 def top_values(spark: SparkSession, tables_dir: str) -> DataFrame:
