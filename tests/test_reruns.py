@@ -112,3 +112,19 @@ def test_needed_pages(spark):
         F.count("*").alias("n"), F.countDistinct("page").alias("ids"), F.max("page").alias("last")).collect()}
     assert got == {"a": (3, 3, 2), "c": (250_000, 250_000, 249_999)}
     assert len(pages.filter("source = 'd'").limit(20_000).collect()) == 20_000
+
+
+def test_runs_are_sent_to_the_documents(spark, small):
+    """The list of runs is small however large the table is that it comes from, so documents aren't dealt out to join it."""
+    from tidewater.plans.inputs import Inputs
+    from tidewater.sources.sinks import covered_rows
+    inp, key = Inputs(spark, small), "spark.sql.autoBroadcastJoinThreshold"
+    usual = spark.conf.get(key)
+    spark.conf.set(key, "8k")
+    try:
+        documents = covered_rows(inp.responses, inp.runs)
+        plan = documents._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(key, usual)
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+    assert documents.count() == inp.responses.count()

@@ -25,7 +25,7 @@ from tidewater.session import checkpoint_root, work_dir
 from tidewater.sources import responses as R
 from tidewater.sources.envelopes import bronze_from_responses, bronze_of, column_types, wide_bronze
 from tidewater.sources.landing import landed_pages, read_landing, write_landing
-from tidewater.sources.sinks import covered_rows, read_runs, read_runs_or_empty, replace_run, stored_runs, write_runs, written_runs
+from tidewater.sources.sinks import covered_rows, read_runs, read_runs_or_empty, replace_run, saved, stored_runs, write_runs, written_runs
 from tidewater.specs import CheckSpec, DatasetSpec
 
 _TYPES = {"bigint": LongType(), "double": DoubleType(), "string": StringType()}
@@ -101,7 +101,7 @@ def transform_to_bronze(spark: SparkSession, responses: DataFrame, specs: list[D
     the error is raised.
     """
     datasets = [s.dataset for s in specs]
-    grid = R.runs(responses)
+    grid = saved(R.runs(responses), "runs")
     try:
         wide = bronze_from_responses(responses, specs, extra_fields_for_checks(specs, checks))
         write_bronze(wide, f"{out}/bronze", grid)
@@ -123,7 +123,7 @@ def raw_to_bronze(spark: SparkSession, tables_dir: str, out: Optional[str] = Non
 def land_raw_pages(spark: SparkSession, tables_dir: str, out: Optional[str] = None) -> DataFrame:
     """Land each page's chosen successful response as one compact JSON line, by dataset and run."""
     inp = Inputs(spark, tables_dir)
-    path, grid = out or work_dir(spark, "landing"), R.runs(inp.responses)
+    path, grid = out or work_dir(spark, "landing"), inp.runs
     write_landing(landed_pages(inp.chosen(), inp.specs), path, grid)
     return covered_rows(read_landing(spark, path), grid).select("run_id", "source", "dataset", "page", "records", "body")
 
@@ -148,7 +148,7 @@ def rebuild_bronze(spark: SparkSession, tables_dir: str, run_ids: Optional[list[
     """Land the raw pages, then rebuild bronze for the chosen runs from that landing alone."""
     inp = Inputs(spark, tables_dir)
     root = out or work_dir(spark, "rebuild")
-    write_landing(landed_pages(inp.chosen(), inp.specs), f"{root}/landing", R.runs(inp.responses))
+    write_landing(landed_pages(inp.chosen(), inp.specs), f"{root}/landing", inp.runs)
     return rebuild_from_landing(spark, f"{root}/landing", f"{root}/bronze", inp.specs, run_ids)
 
 
@@ -159,14 +159,14 @@ def bronze_json_sink(spark: SparkSession, tables_dir: str, single_file: bool = F
     """
     inp = Inputs(spark, tables_dir)
     spec = inp.spec("orders")
-    return written_runs(bronze_of(inp.wide(["orders"]), spec), out or work_dir(spark, "bronze_orders_json"), R.runs(inp.responses),
+    return written_runs(bronze_of(inp.wide(["orders"]), spec), out or work_dir(spark, "bronze_orders_json"), inp.runs,
                         fmt="json", single_file=single_file)
 
 
 def bronze_parquet_sink(spark: SparkSession, tables_dir: str, out: Optional[str] = None) -> DataFrame:
     """Bronze orders, products and users written as Parquet by run, and counted back; a rerun replaces its own runs and sources."""
     inp = Inputs(spark, tables_dir)
-    root, grid = out or work_dir(spark, "bronze_parquet"), R.runs(inp.responses)
+    root, grid = out or work_dir(spark, "bronze_parquet"), inp.runs
     write_bronze(inp.wide(), root, grid)
     counts = covered_rows(bronze_counts(spark, root, inp.specs), grid)
     return counts.select("dataset", "run_id", "source", F.col("rows").cast("bigint"))
@@ -179,7 +179,7 @@ def empty_run(spark: SparkSession, bronze_root: str, spec: DatasetSpec, run_id:
 
 def corrupt_records(spark: SparkSession, tables_dir: str, out: Optional[str] = None) -> DataFrame:
     """Quarantine unparsable or mistyped successful responses; the rest still load."""
-    return written_runs(corrupt_responses(spark, tables_dir), out or work_dir(spark, "quarantine_responses"), R.runs(Inputs(spark, tables_dir).responses))
+    return written_runs(corrupt_responses(spark, tables_dir), out or work_dir(spark, "quarantine_responses"), Inputs(spark, tables_dir).runs)
 
 
 def send_alerts(spark: SparkSession, tables_dir: str, recipients: Optional[list[str]] = None,
@@ -266,7 +266,7 @@ def audit_run(spark: SparkSession, tables_dir: str,
     else:
         log = _run_log_of(inp) if run_log_path is None else stored_run_log(spark, run_log_path, inp)
         summaries = summarize(RP.audit_prompts(log, [s.dataset for s in inp.specs]), complete, model)
-    return written_runs(summaries, out or work_dir(spark, "summaries"), R.runs(inp.responses))
+    return written_runs(summaries, out or work_dir(spark, "summaries"), inp.runs)
 
 
 #: Earlier runs that a row count is compared with.
@@ -347,7 +347,7 @@ def daily_quality_run(spark: SparkSession, tables_dir: str, out: Optional[str] =
     out = out or work_dir(spark, "daily")
     specs, checks = inp.specs, inp.checks
     datasets = [s.dataset for s in specs]
-    grid = R.runs(inp.responses)
+    grid = inp.runs
     stage = "land"
     try:
         write_landing(landed_pages(inp.chosen(), specs), f"{out}/landing", grid)

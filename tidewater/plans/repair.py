@@ -14,6 +14,7 @@ from tidewater.session import checkpoint_root
 from tidewater.sources.envelopes import parse_envelopes
 from tidewater.sources.http import Transport, fetch_pages, urllib_transport
 from tidewater.sources.landing import landed_pages, read_landing, write_landing
+from tidewater.sources.sinks import saved
 from tidewater.specs import CheckSpec, DatasetSpec
 
 FEED = ["run_id", "source", "dataset"]
@@ -47,6 +48,7 @@ def repair_runs(spark: SparkSession, out: str, feeds: DataFrame, specs: list[Dat
         return spark.read.schema(attempts.schema).parquet(f"{folder}/{name}").filter("error is null")
 
     run_ids = [r["run_id"] for r in feeds.select("run_id").distinct().collect()]
+    feeds = saved(feeds, "feeds")
     landed = read_landing(spark, f"{out}/landing", run_ids).join(feeds.select(*FEED), FEED, "left_semi")
     there = parse_envelopes(landed, specs).filter("parsed").select(*PAGE, "total", "records").withColumn("records", F.greatest(F.coalesce(F.size("records"), F.lit(0)), F.lit(0)))
     there = there.checkpoint()  # numbers only; the landing is rewritten below
@@ -63,10 +65,10 @@ def repair_runs(spark: SparkSession, out: str, feeds: DataFrame, specs: list[Dat
     back = first.join(lost.select(*PAGE), PAGE, "left_semi").unionByName(further)
 
     new = landed_pages(back.withColumn("response_id", F.lit(None).cast("bigint")), specs).withColumn("refetched", F.lit(True)).checkpoint()
-    repaired = new.select("run_id", "source").distinct()
+    repaired = saved(new.select("run_id", "source").distinct(), "repaired")
     if not new.isEmpty():
         # An invalid document makes way for the page that was fetched in its stead.
-        kept = read_landing(spark, f"{out}/landing", run_ids, marked=True).join(repaired, ["run_id", "source"], "left_semi").join(new, PAGE, "left_anti")
+        kept = read_landing(spark, f"{out}/landing", run_ids, marked=True).join(repaired, ["run_id", "source"], "left_semi").join(saved(new.select(*PAGE), "refetched"), PAGE, "left_anti")
         write_landing(kept.unionByName(new), f"{out}/landing", repaired)
         rebuild_runs(spark, out, repaired, specs, checks)
         check_runs(spark, out, repaired, specs, checks)
