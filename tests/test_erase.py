@@ -64,3 +64,13 @@ def test_recorded_attempts_stay_without_the_users(spark, tmp_path, by, folder):
         ("s", "users", 0, '{"users":[{"id":4}]}'), ("s", "users", 1, None), ("s", "users", 2, None), ("s", "users", 3, bodies[3]),
         ("other", "users", 0, bodies[0]), ("s", "products", 0, "<html>")]))
     assert spark.read.json(str(tmp_path / "landing")).select("records", "body").first() == (1, '{"users":[{"id":4}]}')
+
+
+def test_documents_written_anew_stay_compressed(spark, tmp_path):
+    body = json.dumps({"users": [{"id": i, "email": "made-up@example.org"} for i in range(500)]})
+    landing = spark.createDataFrame([("s", 0, None, 500, body, None, "users", "r")], LANDING_SCHEMA)
+    landing.write.partitionBy("dataset", "run_id").json(str(tmp_path / "landing"), compression="gzip")
+    users = spark.createDataFrame([("s", 3)], "source string, user_id long")
+    erase_users(spark, users, list(PRESETS.values()), str(tmp_path / "landing"), str(tmp_path / "journal"))
+    assert spark.read.json(str(tmp_path / "landing")).select("records").first()[0] == 499
+    assert sum(f.stat().st_size for f in (tmp_path / "landing").rglob("part-*")) < len(body) / 4

@@ -16,7 +16,7 @@ from tidewater.session import checkpoint_root
 from tidewater.sources.envelopes import parse_envelopes
 from tidewater.sources.landing import LANDING_CODEC, LANDING_SCHEMA
 from tidewater.sources.rewrite import StoredTable, finish, has_files, in_partitions, read_stored, replace_partitions
-from tidewater.sources.sinks import child_names
+from tidewater.sources.sinks import child_names, saved
 from tidewater.specs import DatasetSpec, spec_for
 
 USERS = "users"
@@ -132,7 +132,7 @@ def erase_users(spark: SparkSession, users: DataFrame, specs: list[DatasetSpec],
     """
     checkpoint_root(spark)
     finish(spark, journal)
-    listed = users.groupBy("source").agg(F.collect_set("user_id").alias("ids"))
+    listed = saved(users.groupBy("source").agg(F.collect_set("user_id").alias("ids")), "listed")
     for table in filter(lambda t: has_files(spark, t), attempts):
         _erase_documents(spark, table, listed, specs, journal)
     for dataset, tables in records.items():
