@@ -45,6 +45,34 @@ def test_a_stopped_replacement_is_finished_without_loss(spark, tmp_path, monkeyp
     assert spark.read.parquet(f"{journal}/rows").isEmpty()
 
 
+def test_a_table_without_partitions_survives_a_stop(spark, tmp_path, monkeypatch):
+    path, journal = str(tmp_path / "table"), str(tmp_path / "journal")
+    spark.range(9).coalesce(1).write.parquet(path)
+    rows = spark.read.parquet(path)
+    with monkeypatch.context() as m:
+        m.setattr(rewrite, "finish", lambda *a: None)
+        replace_partitions(rows.filter("id > 2"), partition_files(rows, ()), StoredTable(path), journal)
+    for file in (tmp_path / "table").glob("*part-*"):
+        file.unlink()  # as if stopped between removing the old files and writing the new ones
+    finish(spark, journal)
+    assert spark.read.parquet(path).count() == 6
+
+
+def test_replacing_partitions_reads_no_stored_row_again(spark, tmp_path, monkeypatch):
+    """The listing tells which files are still in place, also under names that need escapes."""
+    path = str(tmp_path / "a table")
+    rows = spark.createDataFrame([(i, f"r {i % 3}:%") for i in range(30)], "n int, run_id string")
+    rows.write.partitionBy("run_id").parquet(path)
+    before = {k: v for k, v in partition_files(read_runs(spark, path, rows.schema), ("run_id",)).items() if k != ("r 2:%",)}
+
+    def unwanted(*_):
+        raise AssertionError("stored rows were read for the names of their files")
+    monkeypatch.setattr(rewrite, "partition_files", unwanted)
+    replace_partitions(read_runs(spark, path, rows.schema).filter("run_id = 'r 0:%' and n > 9"), before, StoredTable(path, ("run_id",)), str(tmp_path / "journal"))
+    left = sorted(tuple(r) for r in read_runs(spark, path, rows.schema).collect())
+    assert left == sorted([(n, "r 0:%") for n in range(12, 30, 3)] + [(n, "r 2:%") for n in range(2, 30, 3)])
+
+
 @pytest.mark.parametrize("by, folder", [(("run_id",), "attempts/first"), ((), "repairs/0/first")])
 def test_recorded_attempts_stay_without_the_users(spark, tmp_path, by, folder):
     bodies = ['{"users":[{"id":3,"email":"c@example.org"},{"id":4}]}', "<html>c@example.org</html>", None, '{"users":[{"id":"3"}]}']

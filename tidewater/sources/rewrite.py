@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 from dataclasses import asdict, dataclass
 from typing import Iterable, Optional
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,15 +81,22 @@ def _replace(spark: SparkSession, rows_path: str, state: dict) -> None:
     table = StoredTable(state["path"], tuple(state["partition_by"]), state["fmt"], state.get("compression"))
     schema = StructType.fromJson(json.loads(state["schema"]))
     by, rows = table.partition_by, spark.read.schema(schema).parquet(rows_path)
-    noted = [tuple(p) for p, _ in state["before"]]
-    now = partition_files(in_partitions(read_stored(spark, table, schema), by, noted), by) if path_exists(spark, table.path) else {}
-    open_files = {tuple(p): file for p, file in state["before"] if now.get(tuple(p)) in (None, file)}
+    open_files = {tuple(p): file for p, file in state["before"]}
+    there = _files(spark, table, schema)
+    if gone := [p for p, file in open_files.items() if urlsplit(file).path not in there]:  # only after a stop
+        now = partition_files(in_partitions(read_stored(spark, table, schema), by, gone), by) if there else {}
+        open_files = {p: file for p, file in open_files.items() if now.get(p) is None}
     if not open_files:
         return
     rows = in_partitions(rows, by, open_files)
-    filled = {tuple(r) for r in rows.select(*by).distinct().collect()} if by else {()}
     writer = rows.hint("rebalance", *by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").options(**codec(table.compression)).format(table.fmt)
     (writer.partitionBy(*by) if by else writer).save(table.path)
-    for partition, file in open_files.items():
-        if partition not in filled:
+    there = _files(spark, table, schema)
+    for file in open_files.values():
+        if urlsplit(file).path in there:  # no new rows came, so the old ones are still in place
             empty_partition(rows.drop(*by), file, table.fmt)
+
+
+def _files(spark: SparkSession, table: StoredTable, schema: StructType) -> set[str]:
+    """The paths of the table's files, from its listing alone."""
+    return {urlsplit(f).path for f in read_stored(spark, table, schema).inputFiles()} if path_exists(spark, table.path) else set()
