@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators.row_count import label_new_counts, label_row_counts
 from tidewater.plans import fetch, jobs
+from tidewater.sources import sinks
 from tidewater.sources.sinks import read_runs, write_runs
 from tidewater.specs import PRESETS
 
@@ -128,3 +129,20 @@ def test_runs_are_sent_to_the_documents(spark, small):
         spark.conf.set(key, usual)
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
     assert documents.count() == inp.responses.count()
+
+
+def test_a_rerun_takes_the_names_of_stored_files_from_their_listing(spark, monkeypatch):
+    """No stored row is read for them; runs may have names that need escapes."""
+    path, pairs = f"{_scratch()}/a table", "run_id string, source string"
+    first = [("a", 1, "orders", "r 1:%"), ("b", 2, "orders", "r 1:%"), ("a", 3, "users", "r 1:%"), ("a", 4, "orders", "r2"), ("a", 5, "orders", None)]
+    write_runs(spark.createDataFrame(first, SCHEMA), path, partition_by=("dataset", "run_id"))
+
+    def unwanted(*_):
+        raise AssertionError("stored rows were read for the names of their files")
+    monkeypatch.setattr(sinks, "partition_files", unwanted)
+    for _ in range(2):  # the second time, the users' partition is empty already
+        write_runs(spark.createDataFrame([("a", 9, "orders", "r 1:%")], SCHEMA), path, partition_by=("dataset", "run_id"),
+                   covers=spark.createDataFrame([("r 1:%", "a"), (None, "a")], pairs))
+        left = read_runs(spark, path, spark.createDataFrame([], SCHEMA).schema).collect()
+        assert sorted((r["source"], r["v"], r["dataset"], r["run_id"]) for r in left if r["run_id"]) == [("a", 4, "orders", "r2"), ("a", 9, "orders", "r 1:%"), ("b", 2, "orders", "r 1:%")]
+        assert [r["v"] for r in left if r["run_id"] is None] == [5]

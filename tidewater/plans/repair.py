repair_runs: read the raw documents once when lost pages join them

Symptom: A repair read all raw documents and all bronze rows of its runs several times to add a few pages.
Evidence: The rewritten documents were read twice, once for the repaired feeds and once for the others. Before and after each write, all stored rows were read again only for the names of their files.
Fix: Documents are read once, in the partitions that get a page back; the others stay as they are. Names of stored files come from the file listing.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2017 -> 1997 s, shuffle 5.61 -> 4.96 GB, spill 0.00 -> 0.00 GB, read 6.37 -> 4.44 GB, longest task 20 -> 36 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 7996 -> 7848 s, shuffle 33.81 -> 29.91 GB, spill 1.11 -> 0.92 GB, read 38.47 -> 26.79 GB, longest task 38 -> 44 s, peak JVM execution memory of a task 2080 -> 1447 MB; with hot keys, at 1 GB of input CPU 2061 -> 1830 s, shuffle 5.61 -> 4.96 GB, spill 0.00 -> 0.00 GB, read 6.37 -> 4.44 GB, longest task 21 -> 23 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -14,6 +14,7 @@ from tidewater.session import checkpoint_root
 from tidewater.sources.envelopes import parse_envelopes
 from tidewater.sources.http import Transport, fetch_pages, urllib_transport
 from tidewater.sources.landing import landed_pages, read_landing, write_landing
+from tidewater.sources.rewrite import in_partitions
 from tidewater.sources.sinks import saved
 from tidewater.specs import CheckSpec, DatasetSpec
 
@@ -67,9 +68,11 @@ def repair_runs(spark: SparkSession, out: str, feeds: DataFrame, specs: list[Dat
     new = landed_pages(back.withColumn("response_id", F.lit(None).cast("bigint")), specs).withColumn("refetched", F.lit(True)).checkpoint()
     repaired = saved(new.select("run_id", "source").distinct(), "repaired")
     if not new.isEmpty():
-        # An invalid document makes way for the page that was fetched in its stead.
-        kept = read_landing(spark, f"{out}/landing", run_ids, marked=True).join(repaired, ["run_id", "source"], "left_semi").join(saved(new.select(*PAGE), "refetched"), PAGE, "left_anti")
-        write_landing(kept.unionByName(new), f"{out}/landing", repaired)
+        # An invalid document makes way for the page that was fetched in its stead.  Only partitions with a new page are written, so none is left empty.
+        by = ("dataset", "run_id")
+        changed = [tuple(r) for r in new.select(*by).distinct().collect()]
+        kept = in_partitions(read_landing(spark, f"{out}/landing", marked=True), by, changed).join(saved(new.select(*PAGE), "refetched"), PAGE, "left_anti")
+        write_landing(kept.unionByName(new), f"{out}/landing")
         rebuild_runs(spark, out, repaired, specs, checks)
         check_runs(spark, out, repaired, specs, checks)
     counts = new.groupBy(*FEED).agg(F.count("*").alias("refetched_pages"), F.sum(F.coalesce("records", F.lit(0))).alias("added"))

@@ -36,22 +36,28 @@ def write_runs(df: DataFrame, path: str, fmt: str = "parquet", partition_by: tup
 
     ``compression`` is a codec of the format, by default the format's own.
     """
-    before = {}
+    before = set()
     if covers is not None and path_exists(df.sparkSession, path):
-        run_ids = [r["run_id"] for r in covers.select("run_id").distinct().collect()]
-        written = read_runs(df.sparkSession, path, df.schema, fmt, run_ids)
-        before = partition_files(written, partition_by)
+        run_ids = {r["run_id"] for r in covers.select("run_id").distinct().collect()}
+        written = read_runs(df.sparkSession, path, df.schema, fmt, list(run_ids))
+        before = {f for f in written.inputFiles() if _run_of(f) in run_ids}
         if before:
             df = df.unionByName(written.join(covers, ["run_id", "source"], "left_anti").select(*df.columns))
     out = df.coalesce(1) if single_file else df.hint("rebalance", *partition_by)
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").options(**codec(compression))
      .partitionBy(*partition_by).format(fmt).save(path))
     if before:
-        after = partition_files(read_runs(df.sparkSession, path, df.schema, fmt, run_ids), partition_by)
         # a partition that still has its old files got no rows, so nothing is left of it
-        for partition, file in before.items():
-            if after.get(partition) == file:
-                empty_partition(df.drop(*partition_by), file, fmt)
+        kept = before & set(read_runs(df.sparkSession, path, df.schema, fmt).inputFiles())
+        rows = df.drop(*partition_by)
+        for file in {f.rsplit("/", 1)[0]: f for f in kept}.values():
+            if not df.sparkSession.read.schema(rows.schema).format(fmt).load(partition_folder(file)).isEmpty():
+                empty_partition(rows, file, fmt)
+
+
+def _run_of(file: str) -> str:
+    """The run that a listed file belongs to: Spark escapes a folder's value, and a listing the whole path."""
+    return unquote(unquote(file.rsplit("/run_id=", 1)[-1].split("/", 1)[0]))
 
 
 def codec(compression: Optional[str]) -> dict[str, str]:
@@ -65,9 +71,14 @@ def partition_files(written: DataFrame, partition_by: tuple[str, ...]) -> dict[t
     return {tuple(r[c] for c in partition_by): r["file"] for r in files}
 
 
+def partition_folder(file: str) -> str:
+    """The folder of a file as listings and ``_metadata.file_path`` name it."""
+    return unquote(file.rsplit("/", 1)[0])
+
+
 def empty_partition(df: DataFrame, file: str, fmt: str = "parquet") -> None:
     """Leave the partition that ``file`` lies in without rows; ``df`` has the table's columns but those it is partitioned by."""
-    df.sparkSession.createDataFrame([], df.schema).write.mode("overwrite").format(fmt).save(unquote(file.rsplit("/", 1)[0]))
+    df.sparkSession.createDataFrame([], df.schema).write.mode("overwrite").format(fmt).save(partition_folder(file))
 
 
 def replace_run(df: DataFrame, path: str, run_id: str, fmt: str = "parquet",
