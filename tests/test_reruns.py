@@ -2,6 +2,7 @@
 
 import os
 import tempfile
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -146,3 +147,22 @@ def test_a_rerun_takes_the_names_of_stored_files_from_their_listing(spark, monke
         left = read_runs(spark, path, spark.createDataFrame([], SCHEMA).schema).collect()
         assert sorted((r["source"], r["v"], r["dataset"], r["run_id"]) for r in left if r["run_id"]) == [("a", 4, "orders", "r2"), ("a", 9, "orders", "r 1:%"), ("b", 2, "orders", "r 1:%")]
         assert [r["v"] for r in left if r["run_id"] is None] == [5]
+
+
+def test_bronze_is_written_where_its_pages_are_read(spark, small, monkeypatch):
+    """The landing has the same partitions, so a first load deals no record out again and gives no more files than there."""
+    from tidewater.plans.inputs import Inputs
+    from tidewater.sources.landing import landed_pages, write_landing
+    inp, out, hints = Inputs(spark, small), _scratch(), []
+    write_landing(landed_pages(inp.chosen(), inp.specs), f"{out}/landing", inp.runs)
+    frame = type(spark.range(1))
+    hint = frame.hint
+    monkeypatch.setattr(frame, "hint", lambda self, *a: hints.append(a) or hint(self, *a))
+
+    def files(table):
+        return Counter(folder.split(f"/{table}/")[1] for folder, _, names in os.walk(f"{out.removeprefix('file:')}/{table}") for n in names if n.startswith("part-"))
+    jobs.rebuild_runs(spark, out, inp.runs, inp.specs, inp.checks)
+    assert not hints and files("bronze") and all(n <= files("landing")[folder] for folder, n in files("bronze").items())
+    rows = jobs.bronze_counts(spark, f"{out}/bronze", inp.specs).collect()
+    jobs.rebuild_runs(spark, out, inp.runs, inp.specs, inp.checks)
+    assert hints and sorted(jobs.bronze_counts(spark, f"{out}/bronze", inp.specs).collect()) == sorted(rows)

@@ -44,7 +44,7 @@ def wide_schema(specs: list[DatasetSpec], extra=None) -> StructType:
                       + [StructField("dataset", StringType()), StructField("run_id", StringType())])
 
 
-def write_bronze(wide: DataFrame, root: str, covers: Optional[DataFrame] = None) -> None:
+def write_bronze(wide: DataFrame, root: str, covers: Optional[DataFrame] = None, arranged: bool = False) -> None:
     """Write every dataset's bronze rows in one pass: ``root/dataset=<d>/run_id=<r>``.
 
     One scan of the landed bodies feeds all tables; ``root/dataset=<d>`` is
@@ -52,7 +52,7 @@ def write_bronze(wide: DataFrame, root: str, covers: Optional[DataFrame] = None)
     ``covers`` are replaced, or, without it, the run partitions present.
     """
     cols = [c for c in wide.columns if c not in ("dataset", "run_id", "source", "page", "response_id", "pos")]
-    write_runs(wide.select("source", *cols, "dataset", "run_id"), root, partition_by=("dataset", "run_id"), covers=covers)
+    write_runs(wide.select("source", *cols, "dataset", "run_id"), root, partition_by=("dataset", "run_id"), covers=covers, arranged=arranged)
 
 
 def read_bronze(spark: SparkSession, root: str, spec: DatasetSpec, run_ids: Optional[list[str]] = None) -> DataFrame:
@@ -306,7 +306,7 @@ def preceding_counts(spark: SparkSession, path: str, schema: StructType, grid: D
 def rebuild_runs(spark: SparkSession, out: str, grid: DataFrame, specs: list[DatasetSpec], checks: list[CheckSpec]) -> None:
     """Write the bronze rows of the runs and sources in ``grid`` anew from their landed pages."""
     pages = covered_rows(read_landing(spark, f"{out}/landing"), grid)
-    write_bronze(wide_bronze(pages, specs, extra_fields_for_checks(specs, checks)), f"{out}/bronze", grid)
+    write_bronze(wide_bronze(pages, specs, extra_fields_for_checks(specs, checks)), f"{out}/bronze", grid, arranged=True)
 
 
 def check_runs(spark: SparkSession, out: str, grid: DataFrame, specs: list[DatasetSpec], checks: list[CheckSpec]) -> tuple[DataFrame, DataFrame, DataFrame]:
